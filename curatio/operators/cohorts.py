@@ -63,7 +63,7 @@ def chi2_contributions(cohort_long: DataFrame, min_totals: Mapping[str, int] = C
     contrib = (
         m.expected_cells().join(ok, DIM, "left_semi")
         .groupBy(DIM, "category")
-        .agg((F.sum(F.pow("n", 2) / F.col("E")) - F.first("C")).alias("contribution"))
+        .agg((F.sum(F.pow("n", 2) / F.col("expected_n")) - F.first("col_total")).alias("contribution"))
     )
     w = Window.partitionBy(DIM).orderBy(F.desc(F.round("contribution", 9)), F.asc("category"))
     return contrib.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top_n).select(
@@ -87,7 +87,9 @@ def js_divergence(
     totals = kept.groupBy(DIM).agg(F.sum("_u").alias("_user_total"), F.sum("_a").alias("_algo_total"), F.count(F.lit(1)).alias("n_categories"))
     # one row per dimension: a bounded broadcast
     p = kept.join(F.broadcast(totals), DIM).select(
-        DIM, (F.col("_u") / F.col("_user_total")).alias("_p"), (F.col("_a") / F.col("_algo_total")).alias("_q")
+        DIM,
+        F.coalesce(F.try_divide("_u", "_user_total"), F.lit(0.0)).alias("_p"),
+        F.coalesce(F.try_divide("_a", "_algo_total"), F.lit(0.0)).alias("_q"),
     )
     mid = (F.col("_p") + F.col("_q")) / 2
     terms = F.when(F.col("_p") > 0, F.col("_p") * F.log2(F.col("_p") / mid)).otherwise(F.lit(0.0)) + F.when(

@@ -65,37 +65,37 @@ class Margins:
 
     def __init__(self, cells: DataFrame, row: str, col: str):
         self.cells, self.row, self.col = cells, row, col
-        self.cols = cells.groupBy(DIM, col).agg(F.sum("n").cast("double").alias("C"))
+        self.cols = cells.groupBy(DIM, col).agg(F.sum("n").cast("double").alias("col_total"))
         with_c = cells.join(self.cols, [DIM, col])
         self.rows = with_c.groupBy(DIM, row).agg(
-            F.sum("n").cast("double").alias("R"),
-            F.sum(F.col("n").cast("double") * F.col("n") / F.col("C")).alias("_t"),
+            F.sum("n").cast("double").alias("row_total"),
+            F.sum(F.col("n").cast("double") * F.col("n") / F.col("col_total")).alias("_t"),
         )
         row_stats = self.rows.groupBy(DIM).agg(
-            F.sum("R").alias("grand_total"), F.count(F.lit(1)).alias("n_rows"), F.min("R").alias("_min_r"),
-            F.sum(F.sqrt("R")).alias("_sum_sqrt_r"), F.sum(F.col("_t") / F.col("R")).alias("_q_per_n"),
+            F.sum("row_total").alias("grand_total"), F.count(F.lit(1)).alias("n_rows"), F.min("row_total").alias("_min_r"),
+            F.sum(F.sqrt("row_total")).alias("_sum_sqrt_r"), F.sum(F.col("_t") / F.col("row_total")).alias("_q_per_n"),
         )
-        col_stats = self.cols.groupBy(DIM).agg(F.count(F.lit(1)).alias("n_cols"), F.min("C").alias("_min_c"))
+        col_stats = self.cols.groupBy(DIM).agg(F.count(F.lit(1)).alias("n_cols"), F.min("col_total").alias("_min_c"))
         self.sizes = row_stats.join(col_stats, DIM)
 
     def expected_cells(self) -> DataFrame:
         """Stored cells with O, R, C, N and E."""
         return (
-            self.cells.join(self.rows.select(DIM, self.row, "R"), [DIM, self.row])
+            self.cells.join(self.rows.select(DIM, self.row, "row_total"), [DIM, self.row])
             .join(self.cols, [DIM, self.col])
             .join(self.sizes.select(DIM, "grand_total"), DIM)
-            .withColumn("E", F.col("R") * F.col("C") / F.col("grand_total"))
+            .withColumn("expected_n", F.col("row_total") * F.col("col_total") / F.col("grand_total"))
         )
 
     def yates_two_by_two(self) -> DataFrame:
         """(dimension, _yates): corrected chi2 over all four cells of each 2x2 dimension."""
         small = self.sizes.filter((F.col("n_rows") == 2) & (F.col("n_cols") == 2)).select(DIM, "grand_total")
-        r = self.rows.select(DIM, self.row, "R").join(small, DIM, "left_semi")
+        r = self.rows.select(DIM, self.row, "row_total").join(small, DIM, "left_semi")
         c = self.cols.join(small, DIM, "left_semi")
         # at most 2 x 2 cells per dimension
         grid = r.join(c, DIM).join(small, DIM)
         grid = grid.join(self.cells, [DIM, self.row, self.col], "left").withColumn("O", F.coalesce("n", F.lit(0)))
-        e = F.col("R") * F.col("C") / F.col("grand_total")
+        e = F.col("row_total") * F.col("col_total") / F.col("grand_total")
         term = F.pow(F.greatest(F.abs(F.col("O") - e) - F.lit(0.5), F.lit(0.0)), 2) / e
         return grid.groupBy(DIM).agg(F.sum(term).alias("_yates"))
 
@@ -164,8 +164,8 @@ def stored_cell_residuals(cells: DataFrame, row: str, col: str = "category") ->
     sizes = m.sizes.filter((F.col("n_rows") >= 2) & (F.col("n_cols") >= 2)).select(DIM)
     e = m.expected_cells().join(sizes, DIM, "left_semi")
     return e.select(
-        DIM, row, col, F.col("n").cast("long").alias("observed"), F.col("E").alias("expected"),
-        ((F.col("n") - F.col("E")) / F.sqrt("E")).alias("residual"),
+        DIM, row, col, F.col("n").cast("long").alias("observed"), F.col("expected_n").alias("expected"),
+        ((F.col("n") - F.col("expected_n")) / F.sqrt("expected_n")).alias("residual"),
     )
 
 
@@ -175,11 +175,11 @@ def residual_drivers(long: DataFrame, min_totals: Mapping[str, int] = HETEROGENE
     m = Margins(contingency_table(long, min_totals), row, col)
     ok = m.sizes.filter((F.col("n_rows") >= 2) & (F.col("n_cols") >= 2)).select(DIM, "grand_total", "_sum_sqrt_r")
     stored = m.expected_cells().join(ok.select(DIM), DIM, "left_semi").groupBy(DIM, col).agg(
-        F.sum(F.abs(F.col("n") - F.col("E")) / F.sqrt("E") - F.sqrt("E")).alias("_stored")
+        F.sum(F.abs(F.col("n") - F.col("expected_n")) / F.sqrt("expected_n") - F.sqrt("expected_n")).alias("_stored")
     )
     total = (
         stored.join(m.cols, [DIM, col]).join(ok, DIM)
-        .select(DIM, col, (F.col("_stored") + F.sqrt(F.col("C") / F.col("grand_total")) * F.col("_sum_sqrt_r")).alias("abs_residual_sum"))
+        .select(DIM, col, (F.col("_stored") + F.sqrt(F.col("col_total") / F.col("grand_total")) * F.col("_sum_sqrt_r")).alias("abs_residual_sum"))
     )
     w = Window.partitionBy(DIM).orderBy(F.desc(F.round("abs_residual_sum", 9)), F.asc(col))
     return (
