@@ -169,6 +169,32 @@ def stored_cell_residuals(cells: DataFrame, row: str, col: str = "category") ->
     )
 
 
+def pearson_residuals(cells: DataFrame, row: str, col: str = "category", blocks: int = 64) -> DataFrame:
+    """Pearson residual (O - E)/sqrt(E) of every row x column cell, zero cells included.
+
+    The output is dense by definition (rows x kept columns per dimension).  It is
+    built without a single-group cross join: each column is hashed into one of
+    ``blocks`` blocks, every row is copied once per block, and rows meet the columns
+    of a block in an equi-join on (dimension, block), so the pairs are produced by
+    ``blocks`` tasks per dimension instead of one.  Stored counts are then attached
+    with an equi-join on the cell key; absent cells get O = 0.
+    """
+    m = Margins(cells, row, col)
+    ok = m.sizes.filter((F.col("n_rows") >= 2) & (F.col("n_cols") >= 2)).select(DIM, "grand_total")
+    cols = m.cols.join(ok, DIM).withColumn("_blk", F.pmod(F.xxhash64(col), F.lit(blocks)))
+    rows = (
+        m.rows.select(DIM, row, "row_total").join(ok.select(DIM), DIM, "left_semi")
+        .withColumn("_blk", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>")))
+    )
+    grid = rows.join(cols, [DIM, "_blk"]).drop("_blk")
+    grid = grid.join(cells.select(DIM, row, col, "n"), [DIM, row, col], "left")
+    e = F.col("row_total") * F.col("col_total") / F.col("grand_total")
+    o = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    return grid.select(
+        DIM, row, col, o.alias("observed"), e.alias("expected"), ((o - e) / F.sqrt(e)).alias("residual"),
+    )
+
+
 def residual_drivers(long: DataFrame, min_totals: Mapping[str, int] = HETEROGENEITY_MIN_TOTALS, top_n: int = 15) -> DataFrame:
     """Categories with the largest sum of |Pearson residual| over all playlists, zero cells included."""
     row, col = "spotify_playlist_id", "category"

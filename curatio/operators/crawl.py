@@ -120,12 +120,12 @@ def _with_artist_set(items: DataFrame) -> DataFrame:
     return items.withColumn("artist_set", F.array_sort(F.array_distinct("artist_id_list")))
 
 
-def track_extract(pages: DataFrame, lookups: DataFrame) -> DataFrame:
+def track_extract(pages: DataFrame, lookups: DataFrame, with_fetched_at: bool = False) -> DataFrame:
     """The flat track extract: items of the latest page fetches with their artists' genres.
 
     Genres are resolved once per distinct set of artist ids (not per item): the
     sets are few compared with items, and a star artist's many appearances share
-    one lookup.
+    one lookup.  ``with_fetched_at`` keeps the kept fetch's time (for upserts).
     """
     items = _with_artist_set(flatten_playlist_items(latest_page_fetches(pages)))
     sets = items.select("artist_set").distinct()
@@ -134,6 +134,7 @@ def track_extract(pages: DataFrame, lookups: DataFrame) -> DataFrame:
         "playlist_id", "page_no", "position", "track_id", "track_name", "track_uri", "spotify_url",
         "artist_ids", "artist_names", "album_id", "album_name", "release_date", "playlist_name",
         F.coalesce("genres", F.lit(UNKNOWN_GENRES)).alias("genres"),
+        *(["fetched_at"] if with_fetched_at else []),
     )
 
 

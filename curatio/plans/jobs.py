@@ -470,6 +470,16 @@ def stored_cell_residuals(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.stored_cell_residuals(cells, "spotify_playlist_id")
 
 
+def pearson_residuals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pearson residuals of every playlist x kept category cell, zero cells included."""
+    cells = X.contingency_table(_long(spark, source_dir))
+    return X.pearson_residuals(cells, "spotify_playlist_id", blocks=_blocks(spark))
+
+
+def _blocks(spark: SparkSession) -> int:
+    return max(8, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
 def residual_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.residual_drivers(_long(spark, source_dir))
 

@@ -1,0 +1,98 @@
+"""Keyed upserts of micro-batches into a bucketed Parquet table.
+
+A maintained table lives under ``<table>/data`` as Parquet partitioned by a hash
+bucket of its key.  Each micro-batch rewrites only the buckets its rows touch:
+
+1. the touched buckets' current rows and the batch rows are merged with a rule
+   that picks, per key, the winning version (``first``: smallest version,
+   ``latest``: largest version);
+2. the merged buckets are written to ``<table>/_stage/<batch_id>``;
+3. those buckets of ``data`` are replaced from the stage with a dynamic
+   partition overwrite.
+
+The merge is idempotent (merging a batch twice equals merging it once) and does
+not depend on arrival order, so a micro-batch that Structured Streaming replays
+after a failure gives the same table; a replay that finds a complete stage skips
+straight to step 3.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from curatio.sources import store
+
+BUCKET = "_bucket"
+DEFAULT_BUCKETS = 64
+
+
+def data_path(table: str) -> str:
+    return f"{table.rstrip('/')}/data"
+
+
+def read_maintained(spark, table: str) -> DataFrame:
+    """The current rows of a maintained table (bucket column dropped)."""
+    return spark.read.parquet(data_path(table)).drop(BUCKET)
+
+
+def _version(cols: Sequence[str]):
+    return F.struct(*[F.col(c) for c in cols])
+
+
+def first_row_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Per key (nulls grouped together), the one row with the smallest version.
+
+    ``min_by`` aggregates map-side, so a key with very many rows is combined in
+    every task before the shuffle.
+    """
+    rest = [c for c in rows.columns if c not in key]
+    best = F.min_by(F.struct(*[F.col(c) for c in rest]), _version(version))
+    return rows.groupBy(*key).agg(best.alias("_w")).select(*key, *[F.col(f"_w.{c}").alias(c) for c in rest])
+
+
+def latest_group_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Per key, all rows that carry the key's largest version (e.g. every item of a page's latest fetch)."""
+    best = rows.groupBy(*key).agg(F.max(_version(version)).alias("_v"))
+    cond = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(best[k]) for k in key]) & (_version(version) == best["_v"])
+    return rows.join(best, cond, "left_semi")
+
+
+RULES = {"first": first_row_per_key, "latest": latest_group_per_key}
+
+
+def upsert(
+    batch_rows: DataFrame,
+    table: str,
+    key: Sequence[str],
+    version: Sequence[str],
+    rule: str,
+    batch_id: int,
+    buckets: int = DEFAULT_BUCKETS,
+) -> None:
+    """Merge ``batch_rows`` into the maintained ``table`` (see the module docstring)."""
+    spark = batch_rows.sparkSession
+    data = data_path(table)
+    stage = f"{table.rstrip('/')}/_stage/{batch_id}"
+    if not store.exists(spark, f"{stage}/_SUCCESS"):
+        incoming = batch_rows.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int"))
+        # at most ``buckets`` small integers
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        rows = incoming
+        if store.exists(spark, data):
+            current = spark.read.parquet(data).filter(F.col(BUCKET).isin(touched))
+            rows = current.unionByName(incoming)
+        merged = RULES[rule](rows, key, version)
+        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
+    (
+        spark.read.parquet(stage)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(data)
+    )

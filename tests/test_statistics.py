@@ -197,3 +197,30 @@ def test_cohort_shares_computed_before_selection(golden):
 def test_plans_have_no_python_udfs(golden):
     plan = X.chi2_heterogeneity(golden)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_pearson_residuals_dense_grid_matches_brute_force(golden):
+    cells = X.cells_of(golden, "spotify_playlist_id")
+    got = {(r.spotify_playlist_id, r.category): r for r in X.pearson_residuals(cells, "spotify_playlist_id", blocks=3).collect()}
+    dense = {p: cats for p, _, cats in GOLDEN}
+    cats = sorted({c for _, _, cs in GOLDEN for c in cs})
+    n = sum(sum(cs.values()) for cs in dense.values())
+    assert len(got) == len(dense) * len(cats)
+    for p, cs in dense.items():
+        r_tot = sum(cs.values())
+        for c in cats:
+            c_tot = sum(d.get(c, 0) for d in dense.values())
+            e = r_tot * c_tot / n
+            o = cs.get(c, 0)
+            row = got[(p, c)]
+            assert row.observed == o
+            assert row.expected == pytest.approx(e)
+            assert row.residual == pytest.approx((o - e) / math.sqrt(e))
+    # the residuals' squares add up to the uncorrected chi-square
+    assert sum(r.residual ** 2 for r in got.values()) == pytest.approx(22.350649, abs=1e-6)
+
+
+def test_pearson_residuals_need_two_by_two(spark):
+    schema = "dimension string, spotify_playlist_id string, category string, n long"
+    one_row = spark.createDataFrame([("genre", "p", "a", 3), ("genre", "p", "b", 1)], schema)
+    assert X.pearson_residuals(one_row, "spotify_playlist_id").count() == 0
