@@ -17,7 +17,8 @@ the bridges that reference them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,44 +106,71 @@ def _bridge_with_ids(ms: ModelStore, bridge: str, natural: DataFrame) -> DataFra
     return natural.join(left, b1).join(right, b2).select(id1, id2, *M.BRIDGE_KEYS[bridge])
 
 
+def in_parallel(tasks: Sequence[Callable[[], None]]) -> None:
+    """Run independent table writes as concurrent Spark jobs; re-raise the first failure.
+
+    The writes of one load step (the four entity tables, then the five bridges)
+    do not read each other, so their jobs can share the cluster instead of
+    queueing one after another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        for f in [pool.submit(t) for t in tasks]:
+            f.result()
+
+
+def load_static(ms: ModelStore, raw_playlists: DataFrame, countries: DataFrame) -> None:
+    """Insert the entities that do not come from raw_tracks: playlists and nationalities."""
+    in_parallel(
+        [
+            lambda: ms.append_new("playlists", M.build_playlists(raw_playlists), M.ENTITY_KEYS["playlists"], ENTITY_IDS["playlists"]),
+            lambda: ms.append_new("nationalities", M.build_nationalities(countries), M.ENTITY_KEYS["nationalities"], ENTITY_IDS["nationalities"]),
+        ]
+    )
+
+
 def load_batch(
     ms: ModelStore,
     batch_no: int,
     rows: DataFrame,
-    earlier: DataFrame | None,
-    raw_playlists: DataFrame,
     raw_artist_nationalities: DataFrame,
-    countries: DataFrame,
     order: Sequence[str],
 ) -> None:
-    """Insert one batch of raw track rows (and the static inputs) into the model.
+    """Insert one batch of raw track rows into the model (static entities must be loaded).
 
-    ``earlier`` are the raw rows of batches already loaded; those whose
-    (track_name, artist_name) pair receives its canonical id only now are
-    re-linked, as they would be in a single load of all rows.
+    A row whose (track_name, artist_name) pair has no track id yet is kept in
+    ``_unresolved``; when a later batch brings the pair's first id, those rows are
+    re-linked and staged with that batch, as a single load of all rows would link
+    them.  Only the unresolved rows are re-read, never the earlier batches.
     """
     spark = ms.spark
-    # static entities first: playlists and nationalities
-    ms.append_new("playlists", M.build_playlists(raw_playlists), M.ENTITY_KEYS["playlists"], ENTITY_IDS["playlists"])
-    ms.append_new("nationalities", M.build_nationalities(countries), M.ENTITY_KEYS["nationalities"], ENTITY_IDS["nationalities"])
-
     clean = M.clean_tracks(rows)
     keys = M.track_keys(clean, order).withColumn("loaded_in", F.lit(batch_no).cast("long"))
     ms.append_new("track_keys", keys, ["track_name", "artist_name"])
     all_keys = ms.read("track_keys").select("track_name", "artist_name", "canonical_track_id")
     resolved = M.attach_canonical_ids(clean, all_keys)
-    if earlier is not None:
+    unresolved_root = ms.path("_unresolved")
+    if batch_no != FULL_LOAD and store.exists(spark, unresolved_root):
         fresh = ms.read("track_keys").filter(F.col("loaded_in") == batch_no).select("track_name", "artist_name")
-        relinked = M.clean_tracks(earlier).join(fresh, ["track_name", "artist_name"], "left_semi")
+        waiting = spark.read.parquet(unresolved_root).filter(F.col("b") < batch_no).drop("b")
+        relinked = waiting.join(fresh, ["track_name", "artist_name"], "left_semi")
         resolved = resolved.unionByName(M.attach_canonical_ids(relinked, all_keys))
     staged_path = ms.path(f"_staged/b={batch_no}")
     resolved.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-
-    ms.append_new("tracks", M.build_tracks(staged, order), M.ENTITY_KEYS["tracks"], ENTITY_IDS["tracks"])
-    ms.append_new("albums", M.build_albums(staged, order), M.ENTITY_KEYS["albums"], ENTITY_IDS["albums"])
-    ms.append_new("artists", M.build_artists(staged, order), M.ENTITY_KEYS["artists"], ENTITY_IDS["artists"])
-    ms.append_new("genres", M.build_genres(staged), M.ENTITY_KEYS["genres"], ENTITY_IDS["genres"])
+    if batch_no != FULL_LOAD:
+        own = staged.join(clean.select("src_pos"), "src_pos", "left_semi")
+        pending = own.filter(
+            F.col("canonical_track_id").isNull() & F.col("track_name").isNotNull() & F.col("artist_name").isNotNull()
+        ).drop("canonical_track_id")
+        pending.write.mode("overwrite").parquet(f"{unresolved_root}/b={batch_no}")
+
+    entities = {
+        "tracks": M.build_tracks(staged, order),
+        "albums": M.build_albums(staged, order),
+        "artists": M.build_artists(staged, order),
+        "genres": M.build_genres(staged),
+    }
+    in_parallel([lambda t=t, df=df: ms.append_new(t, df, M.ENTITY_KEYS[t], ENTITY_IDS[t]) for t, df in entities.items()])
 
     playlists = ms.read("playlists")
     artists = ms.read("artists")
@@ -153,22 +181,25 @@ def load_batch(
         "album_playlist": M.bridge_album_playlist(staged, playlists),
         "artist_nationalities": M.bridge_artist_nationalities(raw_artist_nationalities, artists, ms.read("nationalities")),
     }
-    for name, natural in bridges.items():
+
+    def append_bridge(name: str, natural: DataFrame) -> None:
         keyed = M.BRIDGE_KEYS[name]
         if ms.has(name):
             natural = natural.join(ms.read(name).select(*keyed), keyed, "left_anti")
         _bridge_with_ids(ms, name, natural).write.mode("append").parquet(ms.path(name))
 
+    in_parallel([lambda n=n, df=df: append_bridge(n, df) for n, df in bridges.items()])
+
 
 def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {name: read_source(spark, source_dir, name) for name in MODEL_SOURCES}
 
 
-def load_warehouse(spark: SparkSession, source_dir: str, root: str) -> ModelStore:
-    """Load every raw row into the model at ``root`` ('first' = lowest src_pos); rejects too."""
-    ms = ModelStore(spark, root)
-    src = _sources(spark, source_dir)
-    load_batch(ms, FULL_LOAD, src["raw_tracks"], None, src["raw_playlists"], src["raw_artist_nationalities"], src["countries"], M.SRC_ORDER)
+def load_full(ms: ModelStore, src: dict[str, DataFrame]) -> ModelStore:
+    """Load every raw row of ``src`` into the model of ``ms`` ('first' = lowest src_pos); rejects too."""
+    spark = ms.spark
+    load_static(ms, src["raw_playlists"], src["countries"])
+    load_batch(ms, FULL_LOAD, src["raw_tracks"], src["raw_artist_nationalities"], M.SRC_ORDER)
     staged = spark.read.parquet(ms.path(f"_staged/b={FULL_LOAD}"))
     rejects = M.constraint_rejects(staged, ms.read("playlists"), ms.read("artists"))
     rejects.write.mode("overwrite").parquet(ms.path("rejects"))
@@ -176,6 +207,11 @@ def load_warehouse(spark: SparkSession, source_dir: str, root: str) -> ModelStor
     return ms
 
 
+def load_warehouse(spark: SparkSession, source_dir: str, root: str) -> ModelStore:
+    """Load every raw row into the model at ``root`` ('first' = lowest src_pos); rejects too."""
+    return load_full(ModelStore(spark, root), _sources(spark, source_dir))
+
+
 def load_batches_incremental(
     spark: SparkSession, source_dir: str, root: str, max_batches: int | None = None
 ) -> ModelStore:
@@ -184,19 +220,24 @@ def load_batches_incremental(
     'First' is ordered by (batch_no, src_pos).  Each batch is recorded once all its
     tables are written; a stop before that re-runs the batch, which adds only what
     is missing.  ``max_batches`` stops after that many batches (to resume later).
+    The raw rows are first split by batch_no into ``_inbox`` (one pass), so each
+    batch reads only its own rows.
     """
     ms = ModelStore(spark, root)
     src = _sources(spark, source_dir)
-    raw = src["raw_tracks"]
+    inbox = ms.path("_inbox")
+    if not store.exists(spark, f"{inbox}/_SUCCESS"):
+        src["raw_tracks"].write.mode("overwrite").partitionBy("batch_no").parquet(inbox)
+    raw = spark.read.schema(src["raw_tracks"].schema).parquet(inbox).select(*src["raw_tracks"].columns)
+    # one small integer per batch
     batches = sorted(r[0] for r in raw.select("batch_no").distinct().collect())
+    load_static(ms, src["raw_playlists"], src["countries"])
     done = ms.committed_batches()
     todo = [b for b in batches if b not in done]
     if max_batches is not None:
         todo = todo[:max_batches]
     for b in todo:
-        rows = raw.filter(F.col("batch_no") == b)
-        earlier = raw.filter(F.col("batch_no") < b) if b != batches[0] else None
-        load_batch(ms, b, rows, earlier, src["raw_playlists"], src["raw_artist_nationalities"], src["countries"], M.BATCH_ORDER)
+        load_batch(ms, b, raw.filter(F.col("batch_no") == b), src["raw_artist_nationalities"], M.BATCH_ORDER)
         ms.commit_batch(b)
     return ms
 

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curatio.operators import model as M
 from curatio.plans import warehouse as W
 from curatio.sources import store
 from curatio.streaming.upsert import DEFAULT_BUCKETS, data_path, read_maintained, upsert
@@ -67,11 +66,13 @@ def maintain_model(
             return
         ms = W.ModelStore(spark, f"{root.rstrip('/')}/v={batch_id}")
         if not ms.complete():
-            rows = read_maintained(spark, landed)
-            W.load_batch(ms, W.FULL_LOAD, rows, None, raw_playlists, raw_artist_nationalities, countries, M.SRC_ORDER)
-            staged = spark.read.parquet(ms.path(f"_staged/b={W.FULL_LOAD}"))
-            M.constraint_rejects(staged, ms.read("playlists"), ms.read("artists")).write.mode("overwrite").parquet(ms.path("rejects"))
-            store.write_marker(spark, f"{ms.root}/_complete", f"micro-batch {batch_id}")
+            sources = {
+                "raw_tracks": read_maintained(spark, landed),
+                "raw_playlists": raw_playlists,
+                "raw_artist_nationalities": raw_artist_nationalities,
+                "countries": countries,
+            }
+            W.load_full(ms, sources)
         if current_version(spark, root) != batch_id:
             spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(_versions_path(root))
 
