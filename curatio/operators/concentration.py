@@ -44,15 +44,22 @@ def top_k_share(long: DataFrame, k: int = 10, playlist_name: str | None = None)
     return ranked.select(DIM, "rank", "category", "track_count", share.cast("double").alias("share"))
 
 
+def _top_k_total(df: DataFrame, k: int, *group: str) -> DataFrame:
+    """Per group, the sum of its k largest track_count values.
+
+    The ``row_number <= k`` filter lets Spark keep only k rows per group in every
+    task before the shuffle, so no task ever sorts a whole group.
+    """
+    ranked = df.withColumn("_rank", F.row_number().over(_by_count_desc(*group))).filter(F.col("_rank") <= k)
+    return ranked.groupBy(*group).agg(F.sum("track_count").cast("long").alias("top_total"))
+
+
 def concentration_ratio(long: DataFrame, k: int = 10) -> DataFrame:
     """Expected CRk per dimension: the k largest category totals over the grand total (0 if that is 0)."""
-    ranked = _category_totals(long).withColumn("_rank", F.row_number().over(_by_count_desc(DIM)))
-    agg = ranked.groupBy(DIM).agg(
-        F.sum(F.when(F.col("_rank") <= k, F.col("track_count")).otherwise(F.lit(0))).cast("long").alias("top_total"),
-        F.sum("track_count").cast("long").alias("total"),
-    )
+    totals = _category_totals(long)
+    agg = totals.groupBy(DIM).agg(F.sum("track_count").cast("long").alias("total")).join(_top_k_total(totals, k, DIM), DIM, "left")
     return agg.select(
-        DIM, F.lit(k).cast("int").alias("k"), "top_total", "total",
+        DIM, F.lit(k).cast("int").alias("k"), F.coalesce("top_total", F.lit(0)).cast("long").alias("top_total"), "total",
         F.coalesce(safe_ratio(F.col("top_total"), F.col("total")), F.lit(0.0)).alias("cr"),
     )
 
@@ -60,12 +67,10 @@ def concentration_ratio(long: DataFrame, k: int = 10) -> DataFrame:
 def concentration_by_playlist(long: DataFrame, k: int = 10, expected: DataFrame | None = None) -> DataFrame:
     """Per (dimension, playlist): observed CRk over all its rows (null category included) vs the expected CRk."""
     expected = expected if expected is not None else concentration_ratio(long, k)
-    ranked = long.withColumn("_rank", F.row_number().over(_by_count_desc(DIM, PL)))
-    per = ranked.groupBy(DIM, PL).agg(
+    per = long.groupBy(DIM, PL).agg(
         F.first("playlist_name").alias("playlist_name"),
         F.sum("track_count").cast("long").alias("total"),
-        F.sum(F.when(F.col("_rank") <= k, F.col("track_count")).otherwise(F.lit(0))).cast("long").alias("top_total"),
-    )
+    ).join(_top_k_total(long, k, DIM, PL), [DIM, PL], "left")
     # one row per dimension: a bounded broadcast
     exp = F.broadcast(expected.select(DIM, F.col("cr").alias("expected")))
     observed = safe_ratio(F.col("top_total"), F.col("total"))

@@ -22,10 +22,12 @@ def _count(df: DataFrame, name: str) -> DataFrame:
 
 
 def _one_row(*parts: DataFrame) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.crossJoin(p)
-    return out
+    """Side by side columns of one-row aggregates (each part has exactly one row)."""
+    keyed = [p.withColumn("_one", F.lit(1)) for p in parts]
+    out = keyed[0]
+    for p in keyed[1:]:
+        out = out.join(p, "_one")
+    return out.drop("_one")
 
 
 def entity_counts(model: Model) -> DataFrame:
