@@ -157,12 +157,6 @@ def load_batch(
     staged_path = ms.path(f"_staged/b={batch_no}")
     resolved.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    if batch_no != FULL_LOAD:
-        own = staged.join(clean.select("src_pos"), "src_pos", "left_semi")
-        pending = own.filter(
-            F.col("canonical_track_id").isNull() & F.col("track_name").isNotNull() & F.col("artist_name").isNotNull()
-        ).drop("canonical_track_id")
-        pending.write.mode("overwrite").parquet(f"{unresolved_root}/b={batch_no}")
 
     entities = {
         "tracks": M.build_tracks(staged, order),
@@ -170,7 +164,14 @@ def load_batch(
         "artists": M.build_artists(staged, order),
         "genres": M.build_genres(staged),
     }
-    in_parallel([lambda t=t, df=df: ms.append_new(t, df, M.ENTITY_KEYS[t], ENTITY_IDS[t]) for t, df in entities.items()])
+    writes = [lambda t=t, df=df: ms.append_new(t, df, M.ENTITY_KEYS[t], ENTITY_IDS[t]) for t, df in entities.items()]
+    if batch_no != FULL_LOAD:
+        own = staged.join(clean.select("src_pos"), "src_pos", "left_semi")
+        pending = own.filter(
+            F.col("canonical_track_id").isNull() & F.col("track_name").isNotNull() & F.col("artist_name").isNotNull()
+        ).drop("canonical_track_id")
+        writes.append(lambda: pending.write.mode("overwrite").parquet(f"{unresolved_root}/b={batch_no}"))
+    in_parallel(writes)
 
     playlists = ms.read("playlists")
     artists = ms.read("artists")
