@@ -51,3 +51,24 @@ def test_explode_genres(spark):
     df = spark.createDataFrame([(0, "Afropop,GQOM, "), (1, "Coupé Décalé , ,afropop,afropop"), (2, None), (3, "Unknown")], "src_pos long, genre_name string")
     rows = [(r.src_pos, r.token_no, r.genre_name) for r in C.explode_genres(df).orderBy("src_pos", "token_no").collect()]
     assert rows == [(0, 0, "afropop"), (0, 1, "gqom"), (1, 0, "coupé décalé"), (1, 1, "afropop"), (1, 2, "afropop"), (3, 0, "unknown")]
+
+
+def _py_strip(s):
+    # the Unicode White_Space characters (Python's str.isspace adds four ASCII separators that are not among them)
+    return s.strip("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_artist_names_and_nationality_tokens_match_python_rules(spark, data_dir, folder):
+    raw = spark.read.parquet(f"{data_dir}/{folder}/raw_artist_nationalities.parquet")
+    inputs = {r.src_pos: (r.artist_name, r.nationality) for r in raw.collect()}
+    names = {r.src_pos: r.artist_name for r in C.normalize_artist_names(raw).collect()}
+    tokens = sorted(tuple(r) for r in C.explode_nationalities(raw).collect())
+    want_tokens = []
+    for pos, (name, nat) in inputs.items():
+        stripped = _py_strip(name) if name is not None else ""
+        want_name = stripped.title() if stripped else None
+        assert names[pos] == want_name, (name, names[pos])
+        kept = [t for t in (_py_strip(x) for x in (nat or "").split("/")) if t]
+        want_tokens += [(pos, i, want_name, t) for i, t in enumerate(kept)]
+    assert tokens == sorted(want_tokens)
