@@ -44,6 +44,19 @@ def top_k_share(long: DataFrame, k: int = 10, playlist_name: str | None = None)
     return ranked.select(DIM, "rank", "category", "track_count", share.cast("double").alias("share"))
 
 
+def top_k_share_by_playlist(long: DataFrame, k: int = 10) -> DataFrame:
+    """For every user playlist name at once: its k most exposed non-null categories, each as a share of those k.
+
+    The per-name selection of the bias page evaluated for all names in one plan;
+    playlists sharing a name are pooled, as when one name is selected.
+    """
+    rows = long.filter(F.col("category").isNotNull() & F.col("playlist_name").isNotNull())
+    totals = rows.groupBy(DIM, "playlist_name", "category").agg(F.sum("track_count").alias("track_count"))
+    ranked = totals.withColumn("rank", F.row_number().over(_by_count_desc(DIM, "playlist_name"))).filter(F.col("rank") <= k)
+    share = F.col("track_count") / F.sum("track_count").over(Window.partitionBy(DIM, "playlist_name"))
+    return ranked.select(DIM, "playlist_name", "rank", "category", F.col("track_count").cast("long").alias("track_count"), share.cast("double").alias("share"))
+
+
 def _top_k_total(df: DataFrame, k: int, *group: str) -> DataFrame:
     """Per group, the sum of its k largest track_count values.
 

@@ -416,6 +416,10 @@ def top_k_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.top_k_share(_long(spark, source_dir), k=10)
 
 
+def top_k_share_by_playlist(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.top_k_share_by_playlist(_long(spark, source_dir), k=10)
+
+
 def concentration_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.concentration_ratio(_long(spark, source_dir), k=10)
 
