@@ -47,7 +47,7 @@ def source_dir(spark):
 def natural(ms_or_tables, table):
     df = ms_or_tables.read(table) if hasattr(ms_or_tables, "read") else ms_or_tables[table]
     cols = [c for c in df.columns if not c.endswith("_id") or c in ("canonical_track_id", "spotify_playlist_id", "spotify_album_id")]
-    return sorted(tuple(r) for r in df.select(*sorted(cols)).collect())
+    return sorted((tuple(r) for r in df.select(*sorted(cols)).collect()), key=repr)
 
 
 def expected_tables(spark, source_dir):
