@@ -5,8 +5,8 @@ Storage layout under a model folder ``root``:
                   canonical id of each (track_name, artist_name) pair)
   rejects/        raw track rows that break a rule, with the reason
   _staged/b=<n>/  cleaned raw rows of a batch with canonical ids (cuts lineage)
-  _batches/       one row per committed batch
-  _complete/      marker written when a full load has finished
+  _batches/<n>    marker file of each committed batch
+  _complete       marker file written when a full load has finished
 
 Every insert is "insert if absent": new rows are those whose natural key the
 table lacks, the first in the load order wins, and ids continue after the
@@ -88,15 +88,14 @@ class ModelStore:
         return Model(loader=self.read)
 
     def committed_batches(self) -> set[int]:
-        if not self.has("_batches"):
-            return set()
-        return {r[0] for r in self.read("_batches").select("batch_no").distinct().collect()}
+        return {int(n) for n in store.list_names(self.spark, self.path("_batches")) if n.lstrip("-").isdigit()}
 
     def commit_batch(self, batch_no: int) -> None:
-        self.spark.createDataFrame([(batch_no,)], "batch_no long").write.mode("append").parquet(self.path("_batches"))
+        """Record a batch whose tables are all written (a marker file, created once its writes are done)."""
+        store.write_marker(self.spark, self.path(f"_batches/{batch_no}"), "committed")
 
     def complete(self) -> bool:
-        return store.exists(self.spark, f"{self.root}/_complete/_SUCCESS")
+        return store.exists(self.spark, f"{self.root}/_complete")
 
 
 def _bridge_with_ids(ms: ModelStore, bridge: str, natural: DataFrame) -> DataFrame:
@@ -143,19 +142,31 @@ def load_batch(
     them.  Only the unresolved rows are re-read, never the earlier batches.
     """
     spark = ms.spark
+    names = ["track_name", "artist_name"]
     clean = M.clean_tracks(rows)
-    keys = M.track_keys(clean, order).withColumn("loaded_in", F.lit(batch_no).cast("long"))
-    ms.append_new("track_keys", keys, ["track_name", "artist_name"])
-    all_keys = ms.read("track_keys").select("track_name", "artist_name", "canonical_track_id")
+    batch_keys = M.track_keys(clean, order)
+    if ms.has("track_keys"):
+        # the file listing is taken here, so the keys appended below are not read back by this batch
+        existing = ms.read("track_keys")
+        new_keys = batch_keys.join(existing.select(*names), names, "left_anti")
+        all_keys = existing.select(*names, "canonical_track_id").unionByName(new_keys)
+        # keys this batch brings; after a stop half way some may already be stored with its number
+        fresh = existing.filter(F.col("loaded_in") == batch_no).select(*names).unionByName(new_keys.select(*names))
+    else:
+        new_keys, all_keys, fresh = batch_keys, batch_keys, batch_keys.select(*names)
     resolved = M.attach_canonical_ids(clean, all_keys)
     unresolved_root = ms.path("_unresolved")
     if batch_no != FULL_LOAD and store.exists(spark, unresolved_root):
-        fresh = ms.read("track_keys").filter(F.col("loaded_in") == batch_no).select("track_name", "artist_name")
         waiting = spark.read.parquet(unresolved_root).filter(F.col("b") < batch_no).drop("b")
-        relinked = waiting.join(fresh, ["track_name", "artist_name"], "left_semi")
+        relinked = waiting.join(fresh, names, "left_semi")
         resolved = resolved.unionByName(M.attach_canonical_ids(relinked, all_keys))
     staged_path = ms.path(f"_staged/b={batch_no}")
-    resolved.write.mode("overwrite").parquet(staged_path)
+    in_parallel(
+        [
+            lambda: new_keys.withColumn("loaded_in", F.lit(batch_no).cast("long")).write.mode("append").parquet(ms.path("track_keys")),
+            lambda: resolved.write.mode("overwrite").parquet(staged_path),
+        ]
+    )
     staged = spark.read.parquet(staged_path)
 
     entities = {
@@ -164,32 +175,44 @@ def load_batch(
         "artists": M.build_artists(staged, order),
         "genres": M.build_genres(staged),
     }
-    writes = [lambda t=t, df=df: ms.append_new(t, df, M.ENTITY_KEYS[t], ENTITY_IDS[t]) for t, df in entities.items()]
-    if batch_no != FULL_LOAD:
-        own = staged.join(clean.select("src_pos"), "src_pos", "left_semi")
-        pending = own.filter(
-            F.col("canonical_track_id").isNull() & F.col("track_name").isNotNull() & F.col("artist_name").isNotNull()
-        ).drop("canonical_track_id")
-        writes.append(lambda: pending.write.mode("overwrite").parquet(f"{unresolved_root}/b={batch_no}"))
-    in_parallel(writes)
-
-    playlists = ms.read("playlists")
-    artists = ms.read("artists")
     bridges = {
-        "artist_tracks": M.bridge_artist_tracks(M.track_artist_pairs(staged), artists),
-        "playlist_tracks": M.bridge_playlist_tracks(staged, playlists),
-        "track_genres": M.bridge_track_genres(staged),
-        "album_playlist": M.bridge_album_playlist(staged, playlists),
-        "artist_nationalities": M.bridge_artist_nationalities(raw_artist_nationalities, artists, ms.read("nationalities")),
+        "artist_tracks": lambda: M.bridge_artist_tracks(M.track_artist_pairs(staged), ms.read("artists")),
+        "playlist_tracks": lambda: M.bridge_playlist_tracks(staged, ms.read("playlists")),
+        "track_genres": lambda: M.bridge_track_genres(staged),
+        "album_playlist": lambda: M.bridge_album_playlist(staged, ms.read("playlists")),
+        "artist_nationalities": lambda: M.bridge_artist_nationalities(
+            raw_artist_nationalities, ms.read("artists"), ms.read("nationalities")
+        ),
     }
 
-    def append_bridge(name: str, natural: DataFrame) -> None:
+    def append_bridge(name: str) -> None:
         keyed = M.BRIDGE_KEYS[name]
+        natural = bridges[name]()
         if ms.has(name):
             natural = natural.join(ms.read(name).select(*keyed), keyed, "left_anti")
         _bridge_with_ids(ms, name, natural).write.mode("append").parquet(ms.path(name))
 
-    in_parallel([lambda n=n, df=df: append_bridge(n, df) for n, df in bridges.items()])
+    # entity tables, then each bridge as soon as the entity tables it references are written
+    with ThreadPoolExecutor(max_workers=len(entities) + len(bridges) + 1) as pool:
+        written = {t: pool.submit(ms.append_new, t, df, M.ENTITY_KEYS[t], ENTITY_IDS[t]) for t, df in entities.items()}
+        started = []
+        if batch_no != FULL_LOAD:
+            own = staged.join(clean.select("src_pos"), "src_pos", "left_semi")
+            pending = own.filter(
+                F.col("canonical_track_id").isNull() & F.col("track_name").isNotNull() & F.col("artist_name").isNotNull()
+            ).drop("canonical_track_id")
+            started.append(pool.submit(lambda: pending.write.mode("overwrite").parquet(f"{unresolved_root}/b={batch_no}")))
+
+        def after(deps: Sequence[str], name: str) -> None:
+            for d in deps:
+                written[d].result()
+            append_bridge(name)
+
+        for name in bridges:
+            deps = [side[0] for side in BRIDGE_SIDES[name] if side[0] in written]
+            started.append(pool.submit(after, deps, name))
+        for f in [*written.values(), *started]:
+            f.result()
 
 
 def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

@@ -82,5 +82,16 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_marker(spark: SparkSession, path: str, note: str = "") -> None:
-    """Write a small completion marker (a one-row table) at ``path``."""
-    spark.createDataFrame([(note,)], "note string").coalesce(1).write.mode("overwrite").json(path)
+    """Write a small completion marker file at ``path`` (no Spark job; the note is its content)."""
+    fs, p = _hadoop_fs(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(note.encode()))
+    out.close()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    fs, p = _hadoop_fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
