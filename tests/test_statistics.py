@@ -224,3 +224,10 @@ def test_pearson_residuals_need_two_by_two(spark):
     schema = "dimension string, spotify_playlist_id string, category string, n long"
     one_row = spark.createDataFrame([("genre", "p", "a", 3), ("genre", "p", "b", 1)], schema)
     assert X.pearson_residuals(one_row, "spotify_playlist_id").count() == 0
+
+
+def test_pearson_residuals_do_not_depend_on_blocks(golden):
+    cells = X.cells_of(golden, "spotify_playlist_id")
+    one = sorted(tuple(r) for r in X.pearson_residuals(cells, "spotify_playlist_id", blocks=1).collect())
+    many = sorted(tuple(r) for r in X.pearson_residuals(cells, "spotify_playlist_id", blocks=7).collect())
+    assert one == many

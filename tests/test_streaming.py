@@ -86,3 +86,26 @@ def test_playlist_items_stream_equals_batch_extract(spark, sf0001):
     want = R.track_extract(read_source(spark, sf0001, "playlist_item_pages"), lookups)
     got = SX.playlist_items_table(spark, f"{base}/table")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_upsert_of_shuffled_batches_equals_one_grouped_pass(spark):
+    import random
+
+    rng = random.Random(11)
+    # keys repeat across batches, one key is hot, and some keys are null
+    rows = [
+        (rng.choice(["hot"] * 5 + ["a", "b", "c", None]), rng.randrange(3), rng.randrange(4), i, f"v{i}")
+        for i in range(60)
+    ]
+    schema = "url string, batch_no long, page_no int, position int, value string"
+    version = ["batch_no", "page_no", "position"]
+    want = {(r.url, r.value) for r in R.dedup_playlist_hits(spark.createDataFrame(rows, schema)).collect()}
+    for trial in range(2):
+        rng.shuffle(rows)
+        cuts = sorted(rng.sample(range(1, len(rows)), 3))
+        batches = [rows[i:j] for i, j in zip([0, *cuts], [*cuts, len(rows)])]
+        table = os.path.join(tempfile.mkdtemp(prefix="curatio-upsert-"), "t")
+        for batch_id, batch in enumerate(batches):
+            upsert(spark.createDataFrame(batch, schema), table, ["url"], version, "first", batch_id, buckets=3)
+        got = {(r.url, r.value) for r in read_maintained(spark, table).collect()}
+        assert got == want, trial
