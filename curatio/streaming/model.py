@@ -11,6 +11,9 @@ micro-batch therefore:
    new version folder ``v=<batch_id>``, entities before bridges, with rejects;
 3. commits the version by appending it to ``_versions``.
 
+Steps 2 and 3 run after every micro-batch of a continuously running query, or
+once after a catch-up run (:func:`refresh_model`).
+
 Readers use the newest committed version, so a failure mid-build never exposes
 a half-written model, and a restart resumes at the first uncommitted
 micro-batch from the query's checkpoint.
@@ -46,6 +49,43 @@ def current_model(spark: SparkSession, root: str) -> W.ModelStore:
     return W.ModelStore(spark, f"{root.rstrip('/')}/v={version}")
 
 
+def _landed(root: str) -> str:
+    return f"{root.rstrip('/')}/landed"
+
+
+def latest_landed(spark: SparkSession, root: str) -> int | None:
+    """The id of the newest micro-batch whose rows are fully landed, or None."""
+    ids = [int(n) for n in store.list_names(spark, f"{_landed(root)}/_batches") if n.isdigit()]
+    return max(ids) if ids else None
+
+
+def build_version(
+    spark: SparkSession, root: str, version: int, raw_playlists: DataFrame, raw_artist_nationalities: DataFrame, countries: DataFrame
+) -> None:
+    """Build the model of all rows landed so far as version ``version`` and commit it."""
+    ms = W.ModelStore(spark, f"{root.rstrip('/')}/v={version}")
+    if not ms.complete():
+        sources = {
+            "raw_tracks": read_maintained(spark, _landed(root)),
+            "raw_playlists": raw_playlists,
+            "raw_artist_nationalities": raw_artist_nationalities,
+            "countries": countries,
+        }
+        W.load_full(ms, sources)
+    if current_version(spark, root) != version:
+        spark.createDataFrame([(version,)], "batch_id long").write.mode("append").parquet(_versions_path(root))
+
+
+def refresh_model(
+    spark: SparkSession, root: str, raw_playlists: DataFrame, raw_artist_nationalities: DataFrame, countries: DataFrame
+) -> W.ModelStore:
+    """Bring the model up to the newest landed rows (no work when it already is) and return it."""
+    landed = latest_landed(spark, root)
+    if landed is not None and current_version(spark, root) != landed:
+        build_version(spark, root, landed, raw_playlists, raw_artist_nationalities, countries)
+    return current_model(spark, root)
+
+
 def maintain_model(
     raw_tracks: DataFrame,
     raw_playlists: DataFrame,
@@ -55,26 +95,26 @@ def maintain_model(
     checkpoint: str,
     trigger: dict | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    rebuild_each_batch: bool = True,
 ) -> StreamingQuery:
-    """Start keeping the model at ``root`` current from a stream of raw track rows."""
-    landed = f"{root.rstrip('/')}/landed"
+    """Start keeping the model at ``root`` current from a stream of raw track rows.
+
+    Every micro-batch lands its rows.  With ``rebuild_each_batch`` the model is
+    rebuilt after each micro-batch (a continuously running query); without it,
+    a catch-up run (``availableNow``) only lands rows and the caller rebuilds once
+    with :func:`refresh_model` after the run, so a backlog of many micro-batches
+    costs one rebuild.
+    """
+    landed = _landed(root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         upsert(batch, landed, ["src_pos"], ["src_pos"], "first", batch_id, buckets)
         if not store.exists(spark, data_path(landed)):
             return
-        ms = W.ModelStore(spark, f"{root.rstrip('/')}/v={batch_id}")
-        if not ms.complete():
-            sources = {
-                "raw_tracks": read_maintained(spark, landed),
-                "raw_playlists": raw_playlists,
-                "raw_artist_nationalities": raw_artist_nationalities,
-                "countries": countries,
-            }
-            W.load_full(ms, sources)
-        if current_version(spark, root) != batch_id:
-            spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(_versions_path(root))
+        store.write_marker(spark, f"{landed}/_batches/{batch_id}", "landed")
+        if rebuild_each_batch:
+            build_version(spark, root, batch_id, raw_playlists, raw_artist_nationalities, countries)
 
     writer = raw_tracks.writeStream.queryName("model").foreachBatch(merge).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

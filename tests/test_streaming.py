@@ -1,9 +1,10 @@
-"""Keyed upserts and the streaming extracts: order-independent, idempotent under replay, equal to batch."""
+"""Keyed upserts and the streaming jobs: order-independent, idempotent under replay, equal to their batch results."""
 
 import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from curatio.operators import crawl as R
@@ -109,3 +110,22 @@ def test_upsert_of_shuffled_batches_equals_one_grouped_pass(spark):
             upsert(spark.createDataFrame(batch, schema), table, ["url"], version, "first", batch_id, buckets=3)
         got = {(r.url, r.value) for r in read_maintained(spark, table).collect()}
         assert got == want, trial
+
+
+@pytest.mark.parametrize("each_batch", [True, False])
+def test_model_stream_equals_full_load(spark, sf0001, each_batch):
+    from curatio.plans import warehouse as W
+    from curatio.streaming import model as SM
+
+    statics = tuple(read_source(spark, sf0001, n) for n in ("raw_playlists", "raw_artist_nationalities", "countries"))
+    base = tempfile.mkdtemp(prefix="curatio-stream-model-")
+
+    def start(pattern):
+        rows = SX.read_file_stream(spark, pattern, "raw_tracks", files_per_trigger=2)
+        return SM.maintain_model(rows, *statics, f"{base}/model", f"{base}/checkpoint", buckets=4, rebuild_each_batch=each_batch)
+
+    run_in_two_waves(spark, sf0001, "raw_tracks", start)
+    model = SM.refresh_model(spark, f"{base}/model", *statics)
+    full = W.load_warehouse(spark, sf0001, f"{base}/full")
+    sizes = lambda ms: sorted(tuple(r) for r in W.table_sizes(ms).collect())
+    assert sizes(model) == sizes(full)
