@@ -1,6 +1,7 @@
 """Toxicity scores by a factorization machine over hashed terms.
 
-Terms are lower-cased runs of letters and digits.  The labelled sample decides which hashed
+Terms are lower-cased runs of letters and digits, and their first four and six bytes, which
+inflected forms share.  The labelled sample decides which hashed
 terms tell toxic from other texts; the machine learns a weight for each and a short vector
 whose products weigh pairs of terms, so that two terms can count together as they don't alone.
 """
@@ -21,14 +22,20 @@ from curatio.llm.words import LOWER, NOT_TERMS, find_words, hash_words, text_byt
 SAMPLE_ROWS = 20_000
 #: Hashed terms in the machine, at most.
 TERMS = 512
+#: Bytes of the word beginnings that are terms too.
+PREFIXES = (4, 6)
 
 
 def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every term of every text, and each text's first term (one more than texts)."""
+    """The hashes of the terms of every text, three to a word, and each text's first (one more than texts)."""
     data, at = text_bytes(texts)
     data = LOWER[data]
     starts, ends, first = find_words(data, at, NOT_TERMS)
-    return hash_words(data, starts, ends).view(np.int64), first
+    hashes = np.empty((len(starts), 1 + len(PREFIXES)), np.uint64)
+    hashes[:, 0] = hash_words(data, starts, ends)
+    for i, length in enumerate(PREFIXES, 1):
+        hashes[:, i] = hash_words(data, starts, np.minimum(ends, starts + length)) ^ np.uint64(i)
+    return hashes.ravel().view(np.int64), first * hashes.shape[1]
 
 
 @dataclass
@@ -55,7 +62,7 @@ class FactorizationMachine:
         return self.probability(x).astype(np.float64)
 
 
-def fit(terms: np.ndarray, x: np.ndarray, y: np.ndarray, factors: int = 4, steps: int = 300, decay: float = 1e-4) -> FactorizationMachine:
+def fit(terms: np.ndarray, x: np.ndarray, y: np.ndarray, factors: int = 4, steps: int = 400, decay: float = 1e-5) -> FactorizationMachine:
     """Logistic loss with weight decay, minimised over all rows at once (Adam)."""
     share = (y.sum() + 1) / (len(y) + 2)
     vectors = np.random.default_rng(9).normal(0, 0.01, (x.shape[1], factors)).astype(np.float32)
