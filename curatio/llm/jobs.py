@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curatio.llm import exact, mixing, simhash, toxicity
+from curatio.llm import exact, mixing, simhash, substrings, toxicity
 from curatio.llm.frames import held_out
 
 
@@ -44,3 +44,9 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """How likely each document is toxic."""
     scored = toxicity.score_toxicity(_documents(spark, source_dir), toxicity_machine(spark, source_dir), carry=["doc_id"])
     return scored.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without word sequences that occur elsewhere."""
+    cut = substrings.remove_repeats(_documents(spark, source_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
