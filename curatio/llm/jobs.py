@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curatio.llm import exact, mixing, simhash, substrings, toxicity
-from curatio.llm.frames import held_out
+from curatio.llm import exact, languages, mixing, quality, simhash, substrings, toxicity
+from curatio.llm.frames import held_out, stored
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -50,3 +50,19 @@ def without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of each document without word sequences that occur elsewhere."""
     cut = substrings.remove_repeats(_documents(spark, source_dir))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def languages_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of each document, learned from the labelled ones outside the held-out fifth."""
+    docs = _documents(spark, source_dir)
+    profiles = languages.learn(docs.filter(~held_out("doc_id", 5, 0)))
+    return languages.identify(docs, profiles, carry=["doc_id"]).select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "lang_pred", "score")
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, with cutoffs chosen on the labelled ones."""
+    measured = stored(quality.measure(_documents(spark, source_dir), carry=["doc_id"]))
+    labels = _labels(spark, source_dir).select("doc_id", "quality")
+    cutoffs = stored(quality.choose_cutoffs(measured.join(labels, "doc_id"), F.col("quality") == 1, quality.length_band()))
+    judged = quality.apply_rules(measured, cutoffs, quality.length_band())
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
