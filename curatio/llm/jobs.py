@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curatio.llm import exact, languages, mixing, quality, simhash, substrings, toxicity
+from curatio.llm import exact, languages, mixing, pieces, quality, simhash, substrings, toxicity
 from curatio.llm.frames import held_out, stored
 
 
@@ -66,3 +68,9 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     cutoffs = stored(quality.choose_cutoffs(measured.join(labels, "doc_id"), F.col("quality") == 1, quality.length_band()))
     judged = quality.apply_rules(measured, cutoffs, quality.length_band())
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def encoded_texts(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:
+    """The piece ids of each document, and whether they decode to its text; the model defaults to the one in TOKENIZER_DIR."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode_texts(_documents(spark, source_dir), pieces.load(model_file), carry=["doc_id"])
