@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from curatio.llm import exact, jobs, mixing, simhash, toxicity
+from curatio.llm import exact, jobs, mixing, pieces, simhash, toxicity
 from curatio.llm.frames import stored
 
 
@@ -29,11 +31,18 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix_sources(docs)
 
 
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents with their piece ids, which decode to the text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode_texts(docs, pieces.load(model)).drop("text")
+
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("exact dedup", drop_exact_copies),
     ("near dedup", drop_near_copies),
     ("mixing", mix),
+    ("tokens", tokenize),
 ]
 
 
