@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curatio.llm import exact, languages, mixing, pieces, quality, simhash, substrings, toxicity
+from curatio.llm import exact, hmm, languages, mixing, pieces, quality, simhash, substrings, toxicity
 from curatio.llm.frames import held_out, stored
 
 
@@ -74,3 +74,10 @@ def encoded_texts(spark: SparkSession, source_dir: str, model_file: str | None =
     """The piece ids of each document, and whether they decode to its text; the model defaults to the one in TOKENIZER_DIR."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return pieces.encode_texts(_documents(spark, source_dir), pieces.load(model_file), carry=["doc_id"])
+
+
+def model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely a language model learned from six sevenths of the documents finds each of them."""
+    docs = _documents(spark, source_dir)
+    scored = hmm.score_texts(docs, docs.filter(~held_out("doc_id", 7, 2)))
+    return scored.withColumn("held_out", held_out("doc_id", 7, 2))
