@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curatio.llm import exact, hmm, languages, mixing, pieces, quality, simhash, substrings, toxicity
+from curatio.llm import exact, hmm, languages, mixing, pieces, quality, simhash, substrings, suffixes, toxicity
 from curatio.llm.frames import held_out, stored
 
 
@@ -81,3 +81,9 @@ def model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _documents(spark, source_dir)
     scored = hmm.score_texts(docs, docs.filter(~held_out("doc_id", 7, 2)))
     return scored.withColumn("held_out", held_out("doc_id", 7, 2))
+
+
+def without_repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without long byte sequences that occur elsewhere."""
+    cut = suffixes.remove_repeats(_documents(spark, source_dir))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
