@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Decision threshold of every hypothesis test.
@@ -29,3 +31,13 @@ def chi2_upper_tail(chi2: Column, dof: Column) -> Column:
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as double, null when den is 0 or null."""
     return F.try_divide(num.cast("double"), den.cast("double"))
+
+
+def every_dimension(figures: DataFrame, dimensions: Sequence[str] | None, absent: dict[str, object]) -> DataFrame:
+    """``figures`` (one row per dimension) with a row for each of ``dimensions``; one without data gets the values of ``absent``, else nulls."""
+    if dimensions is None:
+        return figures
+    names = figures.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, dimensions))).alias("dimension"))
+    marked = names.join(figures.withColumn("_present", F.lit(True)), "dimension", "left")
+    filled = [F.when(F.col("_present"), F.col(c)).otherwise(F.lit(absent.get(c)).cast(t)).alias(c) for c, t in figures.dtypes if c != "dimension"]
+    return marked.select("dimension", *filled)

@@ -7,11 +7,12 @@ pivoted into columns with conditional sums instead of being partitioned by.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curatio.functions.stats import every_dimension
 from curatio.functions.vocab import ALGORITHMIC, USER
 from curatio.operators.contingency import (
     DIM,
@@ -38,18 +39,19 @@ def cohort_cells(cohort_long: DataFrame) -> DataFrame:
     )
 
 
-def chi2_independence(cohort_long: DataFrame, min_totals: Mapping[str, int] = INDEPENDENCE_MIN_TOTALS) -> DataFrame:
+def chi2_independence(cohort_long: DataFrame, min_totals: Mapping[str, int] = INDEPENDENCE_MIN_TOTALS, dimensions: Sequence[str] | None = None) -> DataFrame:
     """Cohort x category chi-square test of independence with Cramer's V, per dimension."""
     cells = prune_columns(cohort_cells(cohort_long), "category", min_totals)
     st = chi2_statistics(cells, "playlist_type")
     v = F.sqrt(F.col("chi2") / (F.col("grand_total") * (F.least(F.col("n_rows"), F.col("n_cols")) - 1)))
-    return st.select(
+    out = st.select(
         DIM, "chi2", "dof", "p_value",
         F.col("n_cols").cast("long").alias("n_categories"),
         F.when(F.col("_ok"), v).alias("cramers_v"),
         decision(F.col("p_value"), "Reject independence").alias("decision"),
         "status",
     )
+    return every_dimension(out, dimensions, {"n_categories": 0, "status": INSUFFICIENT})
 
 
 def chi2_contributions(cohort_long: DataFrame, min_totals: Mapping[str, int] = CONTRIBUTION_MIN_TOTALS, top_n: int = 20) -> DataFrame:
@@ -59,7 +61,7 @@ def chi2_contributions(cohort_long: DataFrame, min_totals: Mapping[str, int] = C
     """
     cells = cohort_cells(cohort_long).filter(F.col(DIM).isin(list(min_totals)))
     m = Margins(prune_columns(cells, "category", min_totals), "playlist_type", "category")
-    ok = m.sizes.filter((F.col("n_rows") >= 2) & (F.col("n_cols") >= 2)).select(DIM)
+    ok = F.broadcast(m.sizes.filter((F.col("n_rows") >= 2) & (F.col("n_cols") >= 2)).select(DIM))
     contrib = (
         m.expected_cells().join(ok, DIM, "left_semi")
         .groupBy(DIM, "category")
@@ -76,6 +78,7 @@ def js_divergence(
     min_totals: Mapping[str, int] = INDEPENDENCE_MIN_TOTALS,
     first: str = USER,
     second: str = ALGORITHMIC,
+    dimensions: Sequence[str] | None = None,
 ) -> DataFrame:
     """Jensen-Shannon divergence (base 2, not its square root) between the two cohorts, per dimension."""
     cells = cohort_cells(cohort_long)
@@ -97,12 +100,13 @@ def js_divergence(
     ).otherwise(F.lit(0.0))
     js = p.groupBy(DIM).agg((F.lit(0.5) * F.sum(terms)).alias("_js"))
     ok = (F.col("_user_total") > 0) & (F.col("_algo_total") > 0)
-    return totals.join(js, DIM, "left").select(
+    out = totals.join(js, DIM, "left").select(
         DIM,
         F.when(ok, F.least(F.greatest(F.col("_js"), F.lit(0.0)), F.lit(1.0))).alias("js"),
         F.col("n_categories").cast("long").alias("n_categories"),
         F.when(ok, F.lit(OK)).otherwise(F.lit(INSUFFICIENT)).alias("status"),
     )
+    return every_dimension(out, dimensions, {"n_categories": 0, "status": INSUFFICIENT})
 
 
 def cohort_shares(cohort_long: DataFrame, top_n: int = 20) -> DataFrame:

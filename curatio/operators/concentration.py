@@ -8,10 +8,12 @@ which Spark evaluates with a per-partition group limit before shuffling.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curatio.functions.stats import NEAR_ZERO, safe_ratio
+from curatio.functions.stats import NEAR_ZERO, every_dimension, safe_ratio
 
 DIM = "dimension"
 PL = "spotify_playlist_id"
@@ -67,14 +69,15 @@ def _top_k_total(df: DataFrame, k: int, *group: str) -> DataFrame:
     return ranked.groupBy(*group).agg(F.sum("track_count").cast("long").alias("top_total"))
 
 
-def concentration_ratio(long: DataFrame, k: int = 10) -> DataFrame:
+def concentration_ratio(long: DataFrame, k: int = 10, dimensions: Sequence[str] | None = None) -> DataFrame:
     """Expected CRk per dimension: the k largest category totals over the grand total (0 if that is 0)."""
     totals = _category_totals(long)
     agg = totals.groupBy(DIM).agg(F.sum("track_count").cast("long").alias("total")).join(_top_k_total(totals, k, DIM), DIM, "left")
-    return agg.select(
+    out = agg.select(
         DIM, F.lit(k).cast("int").alias("k"), F.coalesce("top_total", F.lit(0)).cast("long").alias("top_total"), "total",
         F.coalesce(safe_ratio(F.col("top_total"), F.col("total")), F.lit(0.0)).alias("cr"),
     )
+    return every_dimension(out, dimensions, {"k": k, "top_total": 0, "total": 0, "cr": 0.0})
 
 
 def concentration_by_playlist(long: DataFrame, k: int = 10, expected: DataFrame | None = None) -> DataFrame:
@@ -87,7 +90,8 @@ def concentration_by_playlist(long: DataFrame, k: int = 10, expected: DataFrame
     # one row per dimension: a bounded broadcast
     exp = F.broadcast(expected.select(DIM, F.col("cr").alias("expected")))
     observed = safe_ratio(F.col("top_total"), F.col("total"))
-    return per.join(exp, DIM).select(
+    # a dimension whose categories are all null has no expected value; its share is 0
+    return per.join(exp, DIM, "left").withColumn("expected", F.coalesce("expected", F.lit(0.0))).select(
         DIM, PL, "playlist_name", "total", "top_total",
         observed.alias("observed"), "expected",
         (observed - F.col("expected")).alias("delta"),
@@ -127,10 +131,10 @@ def gini(values: DataFrame, group: list[str], value: str = "x") -> DataFrame:
     return agg.select(*group, F.col("_m").cast("long").alias("values"), g.alias("gini"))
 
 
-def gini_overall(long: DataFrame) -> DataFrame:
+def gini_overall(long: DataFrame, dimensions: Sequence[str] | None = None) -> DataFrame:
     """Gini of the non-null category totals per dimension: (dimension, categories, gini)."""
     totals = _category_totals(long).filter(F.col("track_count") >= 0).select(DIM, F.col("track_count").alias("x"))
-    return gini(totals, [DIM]).withColumnRenamed("values", "categories")
+    return every_dimension(gini(totals, [DIM]).withColumnRenamed("values", "categories"), dimensions, {"categories": 0, "gini": 0.0})
 
 
 def gini_by_playlist(long: DataFrame) -> DataFrame:

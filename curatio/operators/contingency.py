@@ -16,12 +16,12 @@ those four cells are enumerated, never a larger grid.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curatio.functions.stats import chi2_upper_tail
+from curatio.functions.stats import chi2_upper_tail, every_dimension
 
 DIM = "dimension"
 HETEROGENEITY_MIN_TOTALS = {"nationality": 5, "genre": 5, "artist": 20}
@@ -83,13 +83,14 @@ class Margins:
         return (
             self.cells.join(self.rows.select(DIM, self.row, "row_total"), [DIM, self.row])
             .join(self.cols, [DIM, self.col])
-            .join(self.sizes.select(DIM, "grand_total"), DIM)
+            .join(F.broadcast(self.sizes.select(DIM, "grand_total")), DIM)
             .withColumn("expected_n", F.col("row_total") * F.col("col_total") / F.col("grand_total"))
         )
 
     def yates_two_by_two(self) -> DataFrame:
         """(dimension, _yates): corrected chi2 over all four cells of each 2x2 dimension."""
-        small = self.sizes.filter((F.col("n_rows") == 2) & (F.col("n_cols") == 2)).select(DIM, "grand_total")
+        # one row per dimension: a bounded broadcast, so that no cells are shuffled by dimension alone
+        small = F.broadcast(self.sizes.filter((F.col("n_rows") == 2) & (F.col("n_cols") == 2)).select(DIM, "grand_total"))
         r = self.rows.select(DIM, self.row, "row_total").join(small, DIM, "left_semi")
         c = self.cols.join(small, DIM, "left_semi")
         # at most 2 x 2 cells per dimension
@@ -133,25 +134,33 @@ def contingency_table(long: DataFrame, min_totals: Mapping[str, int] = HETEROGEN
     return prune_columns(cells, "category", min_totals).select(DIM, "spotify_playlist_id", "category", "n")
 
 
-def chi2_homogeneity(long: DataFrame, min_expected: float = 1.0) -> DataFrame:
+def chi2_homogeneity(long: DataFrame, min_expected: float = 1.0, dimensions: Sequence[str] | None = None) -> DataFrame:
     """Playlist names x categories: do playlists (shared names summed) share one distribution?"""
     st = chi2_statistics(cells_of(long, "playlist_name"), "playlist_name")
-    return st.select(
+    out = st.select(
         DIM, "chi2", "dof", "p_value", "min_expected",
         F.when(F.col("_ok"), F.col("min_expected") < min_expected).alias("warning"), "status",
     )
+    return every_dimension(out, dimensions, {"status": INSUFFICIENT})
 
 
-def chi2_heterogeneity(long: DataFrame, min_totals: Mapping[str, int] = HETEROGENEITY_MIN_TOTALS) -> DataFrame:
+def chi2_heterogeneity(long: DataFrame, min_totals: Mapping[str, int] = HETEROGENEITY_MIN_TOTALS, dimensions: Sequence[str] | None = None) -> DataFrame:
     """Playlists x kept categories after pruning; rows left empty drop out before dof is computed."""
     st = chi2_statistics(contingency_table(long, min_totals), "spotify_playlist_id")
-    return st.select(
+    out = st.select(
         DIM, "chi2", "dof", "p_value",
         F.col("n_cols").cast("long").alias("n_categories"),
         F.col("n_rows").cast("long").alias("n_playlists"),
         decision(F.col("p_value"), "Reject homogeneity").alias("decision"),
         "status",
     )
+    return every_dimension(out, dimensions, {"n_categories": 0, "n_playlists": 0, "status": INSUFFICIENT})
+
+
+def matrix_totals(cells: DataFrame, row: str, col: str = "category") -> DataFrame:
+    """Row totals (margin 'playlist') and column totals (margin 'category') of a sparse table."""
+    member = F.explode(F.array(F.struct(F.lit("playlist").alias("margin"), F.col(row).alias("member")), F.struct(F.lit("category").alias("margin"), F.col(col).alias("member"))))
+    return cells.select(DIM, member.alias("_m"), "n").groupBy(DIM, "_m.margin", "_m.member").agg(F.sum("n").cast("long").alias("total"))
 
 
 def stored_cell_residuals(cells: DataFrame, row: str, col: str = "category") -> DataFrame:
@@ -161,7 +170,7 @@ def stored_cell_residuals(cells: DataFrame, row: str, col: str = "category") ->
     not emitted, so the output stays as sparse as the input.
     """
     m = Margins(cells, row, col)
-    sizes = m.sizes.filter((F.col("n_rows") >= 2) & (F.col("n_cols") >= 2)).select(DIM)
+    sizes = F.broadcast(m.sizes.filter((F.col("n_rows") >= 2) & (F.col("n_cols") >= 2)).select(DIM))
     e = m.expected_cells().join(sizes, DIM, "left_semi")
     return e.select(
         DIM, row, col, F.col("n").cast("long").alias("observed"), F.col("expected_n").alias("expected"),
@@ -199,7 +208,7 @@ def residual_drivers(long: DataFrame, min_totals: Mapping[str, int] = HETEROGENE
     """Categories with the largest sum of |Pearson residual| over all playlists, zero cells included."""
     row, col = "spotify_playlist_id", "category"
     m = Margins(contingency_table(long, min_totals), row, col)
-    ok = m.sizes.filter((F.col("n_rows") >= 2) & (F.col("n_cols") >= 2)).select(DIM, "grand_total", "_sum_sqrt_r")
+    ok = F.broadcast(m.sizes.filter((F.col("n_rows") >= 2) & (F.col("n_cols") >= 2)).select(DIM, "grand_total", "_sum_sqrt_r"))
     stored = m.expected_cells().join(ok.select(DIM), DIM, "left_semi").groupBy(DIM, col).agg(
         F.sum(F.abs(F.col("n") - F.col("expected_n")) / F.sqrt("expected_n") - F.sqrt("expected_n")).alias("_stored")
     )

@@ -272,8 +272,8 @@ def cohort_exposure(model: Model, allowed=ALLOWED_GENRES, platform: str = PLATFO
 
 
 VIEW_BUILDERS = {
-    "classify_playlists": lambda m: classify_playlists(m.playlists),
-    "user_curated_playlists": lambda m: user_curated_playlists(m.playlists),
+    "classify_playlists": lambda m: classify_playlists(m.playlists).select("spotify_playlist_id", "playlist_name", "playlist_owner", "playlist_type"),
+    "user_curated_playlists": lambda m: user_curated_playlists(m.playlists).select("spotify_playlist_id", "playlist_name", "playlist_owner"),
     "user_track_facts": user_track_facts,
     "cohort_track_facts": cohort_track_facts,
     "nationality_distribution": nationality_distribution,

@@ -205,8 +205,8 @@ def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_batches_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load raw_tracks batch by batch (resuming after the last committed batch) and report table sizes."""
-    ms = W.load_batches_incremental(spark, source_dir, W.model_root(spark, source_dir, kind="batches"))
+    """Load the raw_tracks batches not loaded yet, one by one, and report table sizes."""
+    ms = W.load_batches_incremental(spark, source_dir, W.batch_model_root(spark, source_dir))
     return W.table_sizes(ms)
 
 
@@ -421,7 +421,7 @@ def top_k_share_by_playlist(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def concentration_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.concentration_ratio(_long(spark, source_dir), k=10)
+    return S.concentration_ratio(_long(spark, source_dir), k=10, dimensions=DIMENSIONS)
 
 
 def concentration_by_playlist(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -433,7 +433,7 @@ def concentration_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gini_overall(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.gini_overall(_long(spark, source_dir))
+    return S.gini_overall(_long(spark, source_dir), DIMENSIONS)
 
 
 def gini_by_playlist(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -461,11 +461,11 @@ def contingency_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def chi2_homogeneity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return X.chi2_homogeneity(_long(spark, source_dir))
+    return X.chi2_homogeneity(_long(spark, source_dir), dimensions=DIMENSIONS)
 
 
 def chi2_heterogeneity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return X.chi2_heterogeneity(_long(spark, source_dir))
+    return X.chi2_heterogeneity(_long(spark, source_dir), dimensions=DIMENSIONS)
 
 
 def stored_cell_residuals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -484,6 +484,11 @@ def _blocks(spark: SparkSession) -> int:
     return max(8, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+def matrix_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Playlist and category totals of the pruned matrix; with them, stored cells give every expected count."""
+    return X.matrix_totals(X.contingency_table(_long(spark, source_dir)), "spotify_playlist_id")
+
+
 def residual_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.residual_drivers(_long(spark, source_dir))
 
@@ -498,8 +503,8 @@ def within_user_bias_tests(spark: SparkSession, source_dir: str) -> DataFrame:
         "mean_delta",
         "mean_ratio",
     )
-    gini = S.gini_overall(long).select("dimension", "gini")
-    het = X.chi2_heterogeneity(long).select(
+    gini = S.gini_overall(long, DIMENSIONS).select("dimension", "gini")
+    het = X.chi2_heterogeneity(long, dimensions=DIMENSIONS).select(
         "dimension", "chi2", "dof", "p_value",
         F.when(F.col("decision") == "Reject homogeneity", F.lit(1.0))
         .when(F.col("decision") == "Fail to reject", F.lit(0.0))
@@ -516,7 +521,7 @@ def within_user_bias_tests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def chi2_independence(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.chi2_independence(_cohort_long(spark, source_dir))
+    return K.chi2_independence(_cohort_long(spark, source_dir), dimensions=DIMENSIONS)
 
 
 def chi2_contributions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -526,7 +531,7 @@ def chi2_contributions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def js_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.js_divergence(_cohort_long(spark, source_dir))
+    return K.js_divergence(_cohort_long(spark, source_dir), dimensions=DIMENSIONS)
 
 
 def cohort_shares(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -540,13 +545,13 @@ def cohort_share_range(spark: SparkSession, source_dir: str) -> DataFrame:
 def cohort_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """User vs algorithmic playlists per dimension as (dimension, metric, value)."""
     cl = _cohort_long(spark, source_dir)
-    ind = K.chi2_independence(cl).select(
+    ind = K.chi2_independence(cl, dimensions=DIMENSIONS).select(
         "dimension", "chi2", "dof", "p_value", "cramers_v",
         F.when(F.col("decision") == "Reject independence", F.lit(1.0))
         .when(F.col("decision") == "Fail to reject", F.lit(0.0))
         .alias("reject"),
     )
-    js = K.js_divergence(cl).select("dimension", F.col("js").alias("js_divergence"), F.col("n_categories").alias("js_categories"))
+    js = K.js_divergence(cl, dimensions=DIMENSIONS).select("dimension", F.col("js").alias("js_divergence"), F.col("n_categories").alias("js_categories"))
     wide = ind.join(js, "dimension", "full_outer")
     metrics = ["chi2", "dof", "p_value", "cramers_v", "reject", "js_divergence", "js_categories"]
     return wide.select("dimension", *[F.col(c).cast("double").alias(c) for c in metrics]).unpivot(

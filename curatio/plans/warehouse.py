@@ -17,6 +17,8 @@ the bridges that reference them.
 
 from __future__ import annotations
 
+import hashlib
+import warnings
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -244,22 +246,31 @@ def load_batches_incremental(
     'First' is ordered by (batch_no, src_pos).  Each batch is recorded once all its
     tables are written; a stop before that re-runs the batch, which adds only what
     is missing.  ``max_batches`` stops after that many batches (to resume later).
-    The raw rows are first split by batch_no into ``_inbox`` (one pass), so each
-    batch reads only its own rows.
+    Every run looks for batches not committed yet, also ones that arrived since the
+    last run, and splits their rows by batch_no into ``_inbox`` (one pass), so each
+    batch reads only its own rows.  Rows added to a committed batch are not loaded;
+    a warning names such batches.
     """
     ms = ModelStore(spark, root)
     src = _sources(spark, source_dir)
     inbox = ms.path("_inbox")
-    if not store.exists(spark, f"{inbox}/_SUCCESS"):
-        src["raw_tracks"].write.mode("overwrite").partitionBy("batch_no").parquet(inbox)
-    raw = spark.read.schema(src["raw_tracks"].schema).parquet(inbox).select(*src["raw_tracks"].columns)
-    # one small integer per batch
-    batches = sorted(r[0] for r in raw.select("batch_no").distinct().collect())
-    load_static(ms, src["raw_playlists"], src["countries"])
+    # a number and a count per batch
+    arrived = {r.batch_no: r["count"] for r in src["raw_tracks"].groupBy("batch_no").count().collect()}
     done = ms.committed_batches()
-    todo = [b for b in batches if b not in done]
+    todo = sorted(b for b in arrived if b not in done)
     if max_batches is not None:
         todo = todo[:max_batches]
+    if done:
+        loaded = {r.batch_no: r["count"] for r in spark.read.parquet(inbox).groupBy("batch_no").count().collect()}
+        grown = sorted(b for b in done if arrived.get(b, 0) > loaded.get(b, 0))
+        if grown:
+            warnings.warn(f"rows were added to batches that are loaded already, and are left out: {grown}", stacklevel=2)
+    if not todo:
+        return ms
+    pending = src["raw_tracks"].filter(F.col("batch_no").isin(todo))
+    pending.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_no").parquet(inbox)
+    raw = spark.read.schema(src["raw_tracks"].schema).parquet(inbox).select(*src["raw_tracks"].columns)
+    load_static(ms, src["raw_playlists"], src["countries"])
     for b in todo:
         load_batch(ms, b, raw.filter(F.col("batch_no") == b), src["raw_artist_nationalities"], M.BATCH_ORDER)
         ms.commit_batch(b)
@@ -281,6 +292,11 @@ def model_root(spark: SparkSession, source_dir: str, kind: str = "model") -> str
     return f"{store.workspace(spark)}/{kind}-{store.fingerprint(spark, paths)}"
 
 
+def batch_model_root(spark: SparkSession, source_dir: str) -> str:
+    """Folder of the model that grows batch by batch from ``source_dir``; it stays the same as batches arrive."""
+    return f"{store.workspace(spark)}/batches-{hashlib.sha256(source_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def warehouse_model(spark: SparkSession, source_dir: str) -> Model:
     """The model of ``source_dir``: loaded once into the workspace, then read back."""
     ms = ModelStore(spark, model_root(spark, source_dir))

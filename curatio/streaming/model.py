@@ -8,7 +8,7 @@ micro-batch therefore:
 1. lands its rows in a ``landed`` table, upserted by ``src_pos`` (a replayed
    micro-batch lands nothing twice);
 2. builds the eleven tables from all landed rows with the batch loader into a
-   new version folder ``v=<batch_id>``, entities before bridges, with rejects;
+   new version folder ``v=<n>``, entities before bridges, with rejects;
 3. commits the version by appending it to ``_versions``.
 
 Steps 2 and 3 run after every micro-batch of a continuously running query, or
@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curatio.plans import warehouse as W
 from curatio.sources import store
-from curatio.streaming.upsert import DEFAULT_BUCKETS, data_path, read_maintained, upsert
+from curatio.streaming.upsert import DEFAULT_BUCKETS, data_path, query_id, read_maintained, upsert
 
 
 def _versions_path(root: str) -> str:
@@ -54,9 +54,14 @@ def _landed(root: str) -> str:
 
 
 def latest_landed(spark: SparkSession, root: str) -> int | None:
-    """The id of the newest micro-batch whose rows are fully landed, or None."""
-    ids = [int(n) for n in store.list_names(spark, f"{_landed(root)}/_batches") if n.isdigit()]
-    return max(ids) if ids else None
+    """The number of the newest landing of a micro-batch's rows, or None."""
+    return max(_landings(spark, root).values(), default=None)
+
+
+def _landings(spark: SparkSession, root: str) -> dict[str, int]:
+    """Landed micro-batches, named by query and number, and the order they landed in."""
+    names = [n.partition("~") for n in store.list_names(spark, f"{_landed(root)}/_batches") if "~" in n]
+    return {batch: int(order) for order, _, batch in names}
 
 
 def build_version(
@@ -112,9 +117,11 @@ def maintain_model(
         upsert(batch, landed, ["src_pos"], ["src_pos"], "first", batch_id, buckets)
         if not store.exists(spark, data_path(landed)):
             return
-        store.write_marker(spark, f"{landed}/_batches/{batch_id}", "landed")
+        landings, name = _landings(spark, root), f"{query_id(spark)}-{batch_id}"
+        version = landings.get(name, max(landings.values(), default=-1) + 1)
+        store.write_marker(spark, f"{landed}/_batches/{version}~{name}", "landed")
         if rebuild_each_batch:
-            build_version(spark, root, batch_id, raw_playlists, raw_artist_nationalities, countries)
+            build_version(spark, root, version, raw_playlists, raw_artist_nationalities, countries)
 
     writer = raw_tracks.writeStream.queryName("model").foreachBatch(merge).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

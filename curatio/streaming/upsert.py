@@ -6,7 +6,7 @@ bucket of its key.  Each micro-batch rewrites only the buckets its rows touch:
 1. the touched buckets' current rows and the batch rows are merged with a rule
    that picks, per key, the winning version (``first``: smallest version,
    ``latest``: largest version);
-2. the merged buckets are written to ``<table>/_stage/<batch_id>``;
+2. the merged buckets are written to ``<table>/_stage/<query id>-<batch_id>``;
 3. those buckets of ``data`` are replaced from the stage with a dynamic
    partition overwrite.
 
@@ -64,6 +64,11 @@ def latest_group_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[
 RULES = {"first": first_row_per_key, "latest": latest_group_per_key}
 
 
+def query_id(spark) -> str:
+    """The id of the streaming query whose micro-batch is being handled; it stays the same over restarts from one checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+
+
 def upsert(
     batch_rows: DataFrame,
     table: str,
@@ -72,11 +77,16 @@ def upsert(
     rule: str,
     batch_id: int,
     buckets: int = DEFAULT_BUCKETS,
+    query: str | None = None,
 ) -> None:
-    """Merge ``batch_rows`` into the maintained ``table`` (see the module docstring)."""
+    """Merge ``batch_rows`` into the maintained ``table`` (see the module docstring).
+
+    ``query`` (by default the running streaming query) tells micro-batches of the same
+    number apart, as a query with a new checkpoint counts from 0 again.
+    """
     spark = batch_rows.sparkSession
     data = data_path(table)
-    stage = f"{table.rstrip('/')}/_stage/{batch_id}"
+    stage = f"{table.rstrip('/')}/_stage/{query or query_id(spark)}-{batch_id}"
     if not store.exists(spark, f"{stage}/_SUCCESS"):
         incoming = batch_rows.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int"))
         # at most ``buckets`` small integers

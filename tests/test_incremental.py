@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curatio.operators import model as M
+from curatio.plans import jobs
 from curatio.plans import warehouse as W
 from curatio.sources.schemas import SOURCE_SCHEMAS
 
@@ -92,3 +93,24 @@ def test_stop_and_resume_equals_one_ordered_load(spark, source_dir):
     for table, id_col in W.ENTITY_IDS.items():
         ids = [r[0] for r in ms.read(table).select(id_col).collect()]
         assert len(ids) == len(set(ids)) and min(ids) > 0
+
+
+def test_batches_that_arrive_later_are_loaded(spark, source_dir):
+    folder = tempfile.mkdtemp(prefix="curatio-incremental-growing-")
+    for name in SOURCE_SCHEMAS:
+        if os.path.exists(f"{source_dir}/{name}.parquet") and name != "raw_tracks":
+            os.symlink(f"{source_dir}/{name}.parquet", f"{folder}/{name}.parquet")
+    raw = spark.read.parquet(f"{source_dir}/raw_tracks.parquet")
+    raw.filter("batch_no < 2").write.parquet(f"{folder}/raw_tracks.parquet")
+    jobs.load_batches_incremental(spark, folder).collect()
+    ms = W.ModelStore(spark, W.batch_model_root(spark, folder))
+    assert ms.committed_batches() == {0, 1}
+    raw.filter("batch_no = 2").write.mode("append").parquet(f"{folder}/raw_tracks.parquet")
+    jobs.load_batches_incremental(spark, folder).collect()
+    assert ms.committed_batches() == {0, 1, 2}
+    want = expected_tables(spark, source_dir)
+    for table in M.MODEL_TABLES:
+        assert natural(ms, table) == natural(want, table), table
+    raw.filter("src_pos = 20").withColumn("src_pos", F.lit(99).cast("long")).write.mode("append").parquet(f"{folder}/raw_tracks.parquet")
+    with pytest.warns(UserWarning, match=r"\[2\]"):
+        jobs.load_batches_incremental(spark, folder)

@@ -59,7 +59,30 @@ def test_gini_degenerate_inputs(spark):
     empty = spark.createDataFrame([], schema)
     assert one(S.gini_overall(zeros)).gini == 0.0
     assert one(S.gini_overall(single)).gini == 0.0
-    assert S.gini_overall(empty).count() == 0
+    nothing = one(S.gini_overall(empty, ["g"]))
+    assert (nothing.categories, nothing.gini) == (0, 0.0)
+
+
+def test_dimensions_without_usable_categories_keep_their_rows(spark):
+    schema = "dimension string, spotify_playlist_id string, playlist_name string, category string, track_count long"
+    nulls = spark.createDataFrame([("g", "p", "P", None, 3), ("g", "q", "Q", None, 1)], schema)
+    ratio = one(S.concentration_ratio(nulls, dimensions=["g"]))
+    assert (ratio.top_total, ratio.total, ratio.cr) == (0, 0, 0.0)
+    per = {r.spotify_playlist_id: (r.total, r.observed, r.expected, r.ratio) for r in S.concentration_by_playlist(nulls).collect()}
+    assert per == {"p": (3, 1.0, 0.0, None), "q": (1, 1.0, 0.0, None)}
+    for test in (X.chi2_homogeneity(nulls, dimensions=["g"]), X.chi2_heterogeneity(nulls, {"g": 5}, dimensions=["g"])):
+        r = one(test)
+        assert (r.status, r.chi2, r.p_value) == ("insufficient_data", None, None)
+    cohorts = nulls.selectExpr("'User' playlist_type", "*")
+    for test in (K.chi2_independence(cohorts, {"g": 5}, dimensions=["g"]), K.js_divergence(cohorts, {"g": 5}, dimensions=["g"])):
+        r = one(test)
+        assert (r.status, r.n_categories) == ("insufficient_data", 0)
+
+
+def test_matrix_totals(spark):
+    cells = spark.createDataFrame([("g", "p", "a", 2), ("g", "p", "b", 3), ("g", "q", "a", 4)], "dimension string, spotify_playlist_id string, category string, n long")
+    got = {(r.margin, r.member): r.total for r in X.matrix_totals(cells, "spotify_playlist_id").collect()}
+    assert got == {("playlist", "p"): 5, ("playlist", "q"): 4, ("category", "a"): 6, ("category", "b"): 3}
 
 
 def test_shannon(golden):

@@ -34,6 +34,13 @@ def test_first_rule_ignores_arrival_order_and_replays(spark):
     assert sorted(table_rows(spark, b, cols), key=repr) == sorted(want, key=repr)
 
 
+def test_a_new_checkpoint_on_an_existing_table_loses_nothing(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="curatio-upsert-"), "t")
+    for query, key in (("one", "a"), ("two", "b"), ("two", "b")):
+        upsert(spark.createDataFrame([(key, 1)], "url string, v int"), table, ["url"], ["v"], "first", 0, buckets=1, query=query)
+    assert table_rows(spark, table, ["url"]) == [("a",), ("b",)]
+
+
 def test_latest_rule_replaces_whole_page(spark):
     t0 = dt.datetime(2024, 1, 1)
     schema = "playlist_id string, page_no int, fetched_at timestamp, position int, track_id string"
