@@ -24,6 +24,8 @@ SAMPLE_ROWS = 20_000
 TERMS = 512
 #: Bytes of the word beginnings that are terms too.
 PREFIXES = (4, 6)
+#: Standard errors by which a term's toxic share must be off for it to count, so that chance finds stay out.
+TELLING = 6.0
 
 
 def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +113,7 @@ def train(labelled: DataFrame, label: str = "toxic", doc_id: str = "doc_id", tex
     p = ones / total
     counts = each.groupBy("term").agg(F.count("*").alias("n"), F.sum("y").alias("k"))
     telling = counts.filter("n >= 3").withColumn("z", F.abs(F.col("k") - F.col("n") * p) / F.sqrt(F.col("n") * p * (1 - p)))
-    best = telling.orderBy(F.desc("z"), "term").limit(terms).select("term")
+    best = telling.filter(F.col("z") >= TELLING).orderBy(F.desc("z"), "term").limit(terms).select("term")
     known_terms = np.sort(np.array([r.term for r in best.collect()], np.int64))
     labels = rows.select("row", "y").toPandas()
     marks = each.join(F.broadcast(best), "term").select("row", "term").toPandas()
