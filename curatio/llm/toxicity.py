@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curatio.llm.frames import map_texts, name, stored
@@ -24,8 +24,8 @@ SAMPLE_ROWS = 20_000
 TERMS = 512
 #: Bytes of the word beginnings that are terms too.
 PREFIXES = (4, 6)
-#: Standard errors by which a term's toxic share must be off for it to count, so that chance finds stay out.
-TELLING = 6.0
+#: The log-likelihood ratio from which a term counts as telling; chance finds among 100,000 terms stay below.
+TELLING = 28.0
 
 
 def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -109,11 +109,15 @@ def train(labelled: DataFrame, label: str = "toxic", doc_id: str = "doc_id", tex
     if not 0 < ones < total:
         return FactorizationMachine(np.zeros(0, np.int64), float(np.log((ones + 0.5) / (total + 1.5 - ones))), np.zeros(0, np.float32), np.zeros((0, 1), np.float32))
     each = rows.select("row", "y", F.explode("terms").alias("term"))
-    # how far the term's toxic share is from the sample's, in standard errors
-    p = ones / total
+    # twice the log-likelihood ratio of the term's toxic share against the sample's
+    p, n, k = ones / total, F.col("n"), F.col("k")
     counts = each.groupBy("term").agg(F.count("*").alias("n"), F.sum("y").alias("k"))
-    telling = counts.filter("n >= 3").withColumn("z", F.abs(F.col("k") - F.col("n") * p) / F.sqrt(F.col("n") * p * (1 - p)))
-    best = telling.filter(F.col("z") >= TELLING).orderBy(F.desc("z"), "term").limit(terms).select("term")
+
+    def part(hits: Column, share: float) -> Column:
+        return F.when(hits > 0, hits * F.log(hits / (n * share))).otherwise(0.0)
+
+    telling = counts.withColumn("ratio", 2 * (part(k, p) + part(n - k, 1 - p)))
+    best = telling.filter(F.col("ratio") >= TELLING).orderBy(F.desc("ratio"), "term").limit(terms).select("term")
     known_terms = np.sort(np.array([r.term for r in best.collect()], np.int64))
     labels = rows.select("row", "y").toPandas()
     marks = each.join(F.broadcast(best), "term").select("row", "term").toPandas()
