@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curatio.llm.frames import name, stored
-from curatio.llm.words import _BYTE_VALUES, run_hashes, slices, sliding, text_bytes
+from curatio.llm.words import _BYTE_VALUES, hash_words, mix, run_hashes, slices, sliding, text_bytes
 
 #: Bytes of the short strings that file a window (less for short windows).
 GRAM = 64
 #: Passage bytes sorted at once; all passages of an entry are always sorted together.
-SORTED_BYTES = 2 << 20
+SORTED_BYTES = 1 << 20
 
 
 def passages(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -129,6 +129,11 @@ def maximal_repeats(text: np.ndarray, first: np.ndarray, windows: np.ndarray, le
     return starts[order[kept[found]]], lengths[found], sizes[found]
 
 
+def passage_bytes(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all passages, joined, and their offsets."""
+    return text_bytes(rows.column("passage").cast(pa.large_binary()).view(pa.large_string()))
+
+
 def find_repeats(docs: DataFrame, length: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Occurrences of maximal repeats of ``length`` bytes or more: document (``id``), first byte, length and number of occurrences.
 
@@ -166,10 +171,22 @@ def find_repeats(docs: DataFrame, length: int, doc_id: str = "doc_id", text: str
 
         def sort_held() -> pa.RecordBatch:
             rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-            data, at = text_bytes(rows.column("passage").cast(pa.large_binary()).view(pa.large_string()))
-            start, lengths, sizes = maximal_repeats(data, at[:-1], rows.column("windows").to_numpy().astype(np.int64), length)
-            row = np.searchsorted(at, start, "right") - 1
-            first = rows.column("first").to_numpy()[row] + start - at[row]
+            data, at = passage_bytes(rows)
+            entry = rows.column("entry").to_numpy().view(np.uint64)
+            # equal passages form one group as they are; one of each goes into the suffix array, next to the different ones
+            _, one, which, copies = np.unique(mix(hash_words(data, at[:-1], at[1:]) ^ mix(entry)), return_index=True, return_inverse=True, return_counts=True)
+            equal = np.flatnonzero(copies[which] > 1)
+            _, place, different = np.unique(entry[one], return_inverse=True, return_counts=True)
+            one = one[(different[place] > 1) | (copies == 1)]
+            row, first, lengths, sizes = equal, np.zeros(len(equal), np.int64), np.diff(at)[equal], copies[which[equal]]
+            if len(one):
+                some = rows.take(pa.array(one))
+                data, starts = passage_bytes(some)
+                start, length_there, size_there = maximal_repeats(data, starts[:-1], some.column("windows").to_numpy().astype(np.int64), length)
+                within = np.searchsorted(starts, start, "right") - 1
+                row, first = np.append(row, one[within]), np.append(first, start - starts[within])
+                lengths, sizes = np.append(lengths, length_there), np.append(sizes, size_there)
+            first = rows.column("first").to_numpy()[row] + first
             return pa.RecordBatch.from_arrays([rows.column("id").take(pa.array(row)), *map(pa.array, (first, lengths, sizes))], names=found.names)
 
         last = None
