@@ -108,7 +108,7 @@ def train(labelled: DataFrame, label: str = "toxic", doc_id: str = "doc_id", tex
     ones, total = rows.agg(F.coalesce(F.sum("y"), F.lit(0)), F.count("*")).first()
     if not 0 < ones < total:
         return FactorizationMachine(np.zeros(0, np.int64), float(np.log((ones + 0.5) / (total + 1.5 - ones))), np.zeros(0, np.float32), np.zeros((0, 1), np.float32))
-    each = rows.select("row", "y", F.explode("terms").alias("term"))
+    each = rows.select("y", F.explode("terms").alias("term"))
     # twice the log-likelihood ratio of the term's toxic share against the sample's
     p, n, k = ones / total, F.col("n"), F.col("k")
     counts = each.groupBy("term").agg(F.count("*").alias("n"), F.sum("y").alias("k"))
@@ -119,12 +119,13 @@ def train(labelled: DataFrame, label: str = "toxic", doc_id: str = "doc_id", tex
     telling = counts.withColumn("ratio", 2 * (part(k, p) + part(n - k, 1 - p)))
     best = telling.filter(F.col("ratio") >= TELLING).orderBy(F.desc("ratio"), "term").limit(terms).select("term")
     known_terms = np.sort(np.array([r.term for r in best.collect()], np.int64))
-    labels = rows.select("row", "y").toPandas()
-    marks = each.join(F.broadcast(best), "term").select("row", "term").toPandas()
-    x = np.zeros((len(labels), len(known_terms)), np.float32)
-    labels = labels.sort_values("row")
-    x[np.searchsorted(labels["row"].to_numpy(), marks["row"].to_numpy()), np.searchsorted(known_terms, marks["term"].to_numpy())] = 1
-    return fit(known_terms, x, labels["y"].to_numpy(np.float32))
+    # the sample's rows with their telling terms: at most ``sample_rows`` times ``terms`` values
+    telling_terms = F.array(*map(F.lit, known_terms.tolist())).cast("array<bigint>")
+    sampled = rows.select("row", "y", F.array_intersect("terms", telling_terms).alias("marks")).toPandas().sort_values("row")
+    marks = np.concatenate([np.asarray(m, np.int64) for m in sampled["marks"]])
+    x = np.zeros((len(sampled), len(known_terms)), np.float32)
+    x[np.repeat(np.arange(len(sampled)), sampled["marks"].str.len()), np.searchsorted(known_terms, marks)] = 1
+    return fit(known_terms, x, sampled["y"].to_numpy(np.float32))
 
 
 def score_toxicity(docs: DataFrame, machine: FactorizationMachine, text: str = "text", carry: list[str] | None = None) -> DataFrame:
