@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curatio.functions.stats import NEAR_ZERO, every_dimension, safe_ratio
+from curatio.operators.model import assign_surrogate_keys
 
 DIM = "dimension"
 PL = "spotify_playlist_id"
@@ -32,10 +33,18 @@ def _by_count_desc(*partition: str) -> Window:
 
 
 def rank_within_playlist(long: DataFrame) -> DataFrame:
-    """Categories of each (dimension, playlist) ranked 1.. by track_count desc, category asc, null last."""
-    return long.select(
-        DIM, PL, "category", "track_count", F.row_number().over(_by_count_desc(DIM, PL)).alias("rank")
-    )
+    """Categories of each (dimension, playlist) ranked 1.. by track_count desc, category asc, null last.
+
+    Rows are numbered over the whole table by range partitions, and ranks count from the
+    playlist's smallest number, so no task sorts a whole playlist.
+    """
+    # the count is negated and nulls are marked, so that plain ascending order is the rank's order
+    keyed = long.select(DIM, PL, "category", "track_count", (-F.col("track_count")).alias("_less"), F.col("category").isNull().alias("_null"))
+    numbered = assign_surrogate_keys(keyed, [DIM, PL, "_less", "_null", "category"], "_place")
+    firsts = numbered.groupBy(F.col(DIM).alias("_dim"), F.col(PL).alias("_pl")).agg(F.min("_place").alias("_first"))
+    same = F.col(DIM).eqNullSafe(F.col("_dim")) & F.col(PL).eqNullSafe(F.col("_pl"))
+    rank = (F.col("_place") - F.col("_first") + 1).cast("int").alias("rank")
+    return numbered.join(firsts, same).select(DIM, PL, "category", "track_count", rank)
 
 
 def top_k_share(long: DataFrame, k: int = 10, playlist_name: str | None = None) -> DataFrame:

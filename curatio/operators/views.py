@@ -11,7 +11,7 @@ equal counting the fact rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curatio.functions.text import name_key
@@ -152,8 +152,9 @@ def _memberships(model: Model, playlists: DataFrame) -> DataFrame:
 
 
 def _share_of_playlist(df: DataFrame, rows_col: str = "_rows") -> DataFrame:
-    total = F.sum(rows_col).over(Window.partitionBy("playlist_id"))
-    return df.withColumn("proportion", F.col(rows_col).cast("double") / total)
+    """Each group's share of its playlist's rows; totals are summed map-side and joined, so no task holds a whole playlist."""
+    totals = df.groupBy("playlist_id").agg(F.sum(rows_col).alias("_total"))
+    return df.join(totals, "playlist_id").withColumn("proportion", F.col(rows_col).cast("double") / F.col("_total"))
 
 
 # ---------------------------------------------------------------- distributions

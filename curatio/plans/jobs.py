@@ -9,6 +9,8 @@ write their outputs, as noted.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +40,14 @@ def _model(spark: SparkSession, source_dir: str) -> M.Model:
     return W.warehouse_model(spark, source_dir)
 
 
-def _extract_dir(spark: SparkSession, source_dir: str, name: str, inputs: list[str]) -> str:
+def _extract(spark: SparkSession, source_dir: str, out: DataFrame, name: str, inputs: list[str]) -> DataFrame:
+    """Compute ``out`` once, into a Parquet table; write the CSV files from it and return it."""
     fp = store.fingerprint(spark, [source_path(source_dir, n) for n in inputs])
-    return f"{store.workspace(spark)}/extracts-{fp}/{name}"
+    folder = f"{store.workspace(spark)}/extracts-{fp}/{uuid.uuid4().hex}"
+    out.write.parquet(f"{folder}/{name}.parquet")
+    table = spark.read.schema(out.schema).parquet(f"{folder}/{name}.parquet")
+    write_extract(table, f"{folder}/{name}")
+    return table
 
 
 # ---------------------------------------------------------------- crawl extracts
@@ -57,14 +64,12 @@ def dedup_playlist_hits(spark: SparkSession, source_dir: str) -> DataFrame:
 def extract_playlist_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """The deduplicated search extract; also written as CSV files with a header row."""
     out = R.search_extract(flatten_playlist_search(spark, source_dir))
-    write_extract(out, _extract_dir(spark, source_dir, "playlist_search", ["playlist_search_pages"]))
-    return out
+    return _extract(spark, source_dir, out, "playlist_search", ["playlist_search_pages"])
 
 
 def extract_playlist_search_short(spark: SparkSession, source_dir: str) -> DataFrame:
     out = R.search_extract_short(flatten_playlist_search(spark, source_dir))
-    write_extract(out, _extract_dir(spark, source_dir, "playlist_search_short", ["playlist_search_pages"]))
-    return out
+    return _extract(spark, source_dir, out, "playlist_search_short", ["playlist_search_pages"])
 
 
 def flatten_playlist_items(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,8 +83,7 @@ def enrich_track_genres(spark: SparkSession, source_dir: str) -> DataFrame:
 def extract_playlist_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flat track extract of the latest page fetches; also written as CSV files with a header row."""
     out = R.track_extract(_src(spark, source_dir, "playlist_item_pages"), _src(spark, source_dir, "artist_lookups"))
-    write_extract(out, _extract_dir(spark, source_dir, "playlist_items", ["playlist_item_pages", "artist_lookups"]))
-    return out
+    return _extract(spark, source_dir, out, "playlist_items", ["playlist_item_pages", "artist_lookups"])
 
 
 # ---------------------------------------------------------------- cleaning

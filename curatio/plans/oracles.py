@@ -2,7 +2,8 @@
 
 Each ``curatio/plans/sql/<query>.sql`` file computes the result of the query of
 the same name directly from the source tables, registered as views under their
-table names, with the dense textbook formulas.  Tests compare the Spark jobs
+table names, with the dense textbook formulas; ``sql/shared/definitions.sql``
+holds the intermediate tables that many of them use.  Tests compare the Spark jobs
 with them.
 """
 
@@ -15,4 +16,5 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 def oracle_queries() -> dict[str, str]:
     """query name -> SQL text, for every reference SQL file."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    shared = (SQL_DIR / "shared" / "definitions.sql").read_text()
+    return {p.stem: f"{shared}SELECT * FROM (\n{p.read_text().rstrip().rstrip(';')}\n)" for p in sorted(SQL_DIR.glob("*.sql"))}

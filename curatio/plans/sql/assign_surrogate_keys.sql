@@ -1,9 +1,2 @@
 -- Dense ids from 1 for the genre table in genre name order.
-WITH genre_tokens AS (
-    SELECT src_pos, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS token_no, unnest(toks) AS genre_name
-    FROM (
-        SELECT src_pos, list_filter(list_transform(string_split(genre_name, ','), lambda t: lower(regexp_replace(t, '^[\t\n\v\f\r \x{85}\p{Z}]+|[\t\n\v\f\r \x{85}\p{Z}]+$', '', 'g'))), lambda t: t <> '') AS toks
-        FROM raw_tracks
-    )
-)
 SELECT genre_name, CAST(row_number() OVER (ORDER BY genre_name) AS BIGINT) AS genre_id FROM (SELECT DISTINCT genre_name FROM genre_tokens)

@@ -1,31 +1,5 @@
 -- Model artists linked to model nationalities from the slash-separated input.
-WITH clean AS (
-    SELECT src_pos,
-        CASE WHEN regexp_full_match(spotify_track_id, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE spotify_track_id END AS spotify_track_id,
-        CASE WHEN regexp_full_match(track_name, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE track_name END AS track_name,
-        CASE WHEN regexp_full_match(artist_name, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE artist_name END AS artist_name,
-        CASE WHEN regexp_full_match(album_name, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE album_name END AS album_name,
-        CASE WHEN regexp_full_match(spotify_album_id, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE spotify_album_id END AS spotify_album_id,
-        CASE WHEN regexp_full_match(release_date, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE release_date END AS release_date,
-        CASE WHEN regexp_full_match(genre_name, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE genre_name END AS genre_name,
-        CASE WHEN regexp_full_match(playlist_name, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE playlist_name END AS playlist_name,
-        CASE WHEN regexp_full_match(playlist_id_1, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE playlist_id_1 END AS playlist_id_1,
-        batch_no, fetched_at
-    FROM raw_tracks
-),
-artists AS (
-    SELECT lower(rtrim(artist_name)) AS name_key, arg_min(artist_name, src_pos) AS artist_name
-    FROM clean WHERE artist_name IS NOT NULL
-    GROUP BY 1
-),
-nationalities AS (
-    SELECT nationality, country_name, country_code FROM (
-        SELECT src_pos, CASE WHEN regexp_full_match(nationality, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE nationality END AS nationality, CASE WHEN regexp_full_match(country_name, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE country_name END AS country_name, CASE WHEN regexp_full_match(country_code, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE country_code END AS country_code
-        FROM countries
-    ) WHERE nationality IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY lower(rtrim(nationality)) ORDER BY src_pos) = 1
-),
-tokens AS (
+WITH tokens AS (
     SELECT lower(regexp_replace(artist_name, '^[\t\n\v\f\r \x{85}\p{Z}]+|[\t\n\v\f\r \x{85}\p{Z}]+$', '', 'g')) AS artist_key, unnest(list_filter(list_transform(string_split(nationality, '/'), lambda t: regexp_replace(t, '^[\t\n\v\f\r \x{85}\p{Z}]+|[\t\n\v\f\r \x{85}\p{Z}]+$', '', 'g')), lambda t: t <> '')) AS token
     FROM raw_artist_nationalities
 )

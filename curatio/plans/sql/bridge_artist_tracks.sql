@@ -1,29 +1,2 @@
 -- Canonical tracks linked to model artists by exact artist name.
-WITH clean AS (
-    SELECT src_pos,
-        CASE WHEN regexp_full_match(spotify_track_id, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE spotify_track_id END AS spotify_track_id,
-        CASE WHEN regexp_full_match(track_name, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE track_name END AS track_name,
-        CASE WHEN regexp_full_match(artist_name, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE artist_name END AS artist_name,
-        CASE WHEN regexp_full_match(album_name, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE album_name END AS album_name,
-        CASE WHEN regexp_full_match(spotify_album_id, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE spotify_album_id END AS spotify_album_id,
-        CASE WHEN regexp_full_match(release_date, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE release_date END AS release_date,
-        CASE WHEN regexp_full_match(genre_name, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE genre_name END AS genre_name,
-        CASE WHEN regexp_full_match(playlist_name, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE playlist_name END AS playlist_name,
-        CASE WHEN regexp_full_match(playlist_id_1, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE playlist_id_1 END AS playlist_id_1,
-        batch_no, fetched_at
-    FROM raw_tracks
-),
-keys AS (
-    SELECT track_name, artist_name, arg_min(spotify_track_id, src_pos) AS canonical_track_id
-    FROM clean
-    WHERE track_name IS NOT NULL AND artist_name IS NOT NULL AND spotify_track_id IS NOT NULL
-    GROUP BY track_name, artist_name
-), canon AS (
-    SELECT c.*, k.canonical_track_id FROM clean c LEFT JOIN keys k USING (track_name, artist_name)
-),
-artists AS (
-    SELECT lower(rtrim(artist_name)) AS name_key, arg_min(artist_name, src_pos) AS artist_name
-    FROM clean WHERE artist_name IS NOT NULL
-    GROUP BY 1
-)
 SELECT DISTINCT c.canonical_track_id, c.artist_name FROM canon c SEMI JOIN artists a ON c.artist_name = a.artist_name WHERE c.canonical_track_id IS NOT NULL

@@ -1,18 +1,3 @@
 -- One album per source album id from its first valid row.
-WITH clean AS (
-    SELECT src_pos,
-        CASE WHEN regexp_full_match(spotify_track_id, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE spotify_track_id END AS spotify_track_id,
-        CASE WHEN regexp_full_match(track_name, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE track_name END AS track_name,
-        CASE WHEN regexp_full_match(artist_name, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE artist_name END AS artist_name,
-        CASE WHEN regexp_full_match(album_name, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE album_name END AS album_name,
-        CASE WHEN regexp_full_match(spotify_album_id, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE spotify_album_id END AS spotify_album_id,
-        CASE WHEN regexp_full_match(release_date, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE release_date END AS release_date,
-        CASE WHEN regexp_full_match(genre_name, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE genre_name END AS genre_name,
-        CASE WHEN regexp_full_match(playlist_name, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE playlist_name END AS playlist_name,
-        CASE WHEN regexp_full_match(playlist_id_1, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE playlist_id_1 END AS playlist_id_1,
-        batch_no, fetched_at
-    FROM raw_tracks
-),
-valid AS (SELECT * FROM clean WHERE album_name IS NOT NULL AND spotify_album_id IS NOT NULL)
 SELECT spotify_album_id, album_name, CASE WHEN regexp_full_match(CASE length(regexp_replace(release_date, '^[\t\n\v\f\r \x{85}\p{Z}]+|[\t\n\v\f\r \x{85}\p{Z}]+$', '', 'g')) WHEN 4 THEN regexp_replace(release_date, '^[\t\n\v\f\r \x{85}\p{Z}]+|[\t\n\v\f\r \x{85}\p{Z}]+$', '', 'g') || '-01-01' WHEN 7 THEN regexp_replace(release_date, '^[\t\n\v\f\r \x{85}\p{Z}]+|[\t\n\v\f\r \x{85}\p{Z}]+$', '', 'g') || '-01' ELSE regexp_replace(release_date, '^[\t\n\v\f\r \x{85}\p{Z}]+|[\t\n\v\f\r \x{85}\p{Z}]+$', '', 'g') END, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND substr(CASE length(regexp_replace(release_date, '^[\t\n\v\f\r \x{85}\p{Z}]+|[\t\n\v\f\r \x{85}\p{Z}]+$', '', 'g')) WHEN 4 THEN regexp_replace(release_date, '^[\t\n\v\f\r \x{85}\p{Z}]+|[\t\n\v\f\r \x{85}\p{Z}]+$', '', 'g') || '-01-01' WHEN 7 THEN regexp_replace(release_date, '^[\t\n\v\f\r \x{85}\p{Z}]+|[\t\n\v\f\r \x{85}\p{Z}]+$', '', 'g') || '-01' ELSE regexp_replace(release_date, '^[\t\n\v\f\r \x{85}\p{Z}]+|[\t\n\v\f\r \x{85}\p{Z}]+$', '', 'g') END, 1, 4) <> '0000' THEN CAST(try_strptime(CASE length(regexp_replace(release_date, '^[\t\n\v\f\r \x{85}\p{Z}]+|[\t\n\v\f\r \x{85}\p{Z}]+$', '', 'g')) WHEN 4 THEN regexp_replace(release_date, '^[\t\n\v\f\r \x{85}\p{Z}]+|[\t\n\v\f\r \x{85}\p{Z}]+$', '', 'g') || '-01-01' WHEN 7 THEN regexp_replace(release_date, '^[\t\n\v\f\r \x{85}\p{Z}]+|[\t\n\v\f\r \x{85}\p{Z}]+$', '', 'g') || '-01' ELSE regexp_replace(release_date, '^[\t\n\v\f\r \x{85}\p{Z}]+|[\t\n\v\f\r \x{85}\p{Z}]+$', '', 'g') END, '%Y-%m-%d') AS DATE) END AS release_date FROM valid
 QUALIFY row_number() OVER (PARTITION BY spotify_album_id ORDER BY src_pos) = 1

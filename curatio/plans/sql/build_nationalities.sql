@@ -1,9 +1,2 @@
 -- One nationality per lower-cased, right-trimmed demonym from the country list.
-WITH nationalities AS (
-    SELECT nationality, country_name, country_code FROM (
-        SELECT src_pos, CASE WHEN regexp_full_match(nationality, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE nationality END AS nationality, CASE WHEN regexp_full_match(country_name, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE country_name END AS country_name, CASE WHEN regexp_full_match(country_code, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE country_code END AS country_code
-        FROM countries
-    ) WHERE nationality IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY lower(rtrim(nationality)) ORDER BY src_pos) = 1
-)
 SELECT * FROM nationalities

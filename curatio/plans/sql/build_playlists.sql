@@ -1,7 +1,2 @@
 -- One playlist per id from its lowest-src_pos record.
-WITH playlists AS (
-    SELECT CASE WHEN regexp_full_match(spotify_playlist_id, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE spotify_playlist_id END AS spotify_playlist_id, CASE WHEN regexp_full_match(playlist_name, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE playlist_name END AS playlist_name, CASE WHEN regexp_full_match(playlist_owner, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE playlist_owner END AS playlist_owner, number_of_tracks, number_of_followers, CASE WHEN regexp_full_match(spotify_playlist_url, '[\t\n\v\f\r \x{85}\p{Z}]*') THEN NULL ELSE spotify_playlist_url END AS spotify_playlist_url, is_public
-    FROM raw_playlists
-    QUALIFY row_number() OVER (PARTITION BY spotify_playlist_id ORDER BY src_pos) = 1
-)
 SELECT * FROM playlists

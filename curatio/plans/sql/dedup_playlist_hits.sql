@@ -4,7 +4,8 @@ WITH hits AS (
            CAST(generate_subscripts(playlists.items, 1) - 1 AS INTEGER) AS position,
            unnest(playlists.items) AS hit
     FROM playlist_search_pages
-), flat AS (
+),
+flat AS (
     SELECT batch_no, page_no, position,
            hit.id AS playlist_id, hit.name AS name, hit.owner.display_name AS owner,
            CAST(COALESCE(hit.tracks.total, 0) AS BIGINT) AS tracks_count,

@@ -4,7 +4,8 @@ WITH entries AS (
            CAST(generate_subscripts(items, 1) - 1 AS INTEGER) AS position,
            unnest(items) AS it
     FROM playlist_item_pages
-), flat AS (
+),
+flat AS (
     SELECT playlist_id, page_no, fetched_at, position, it.track AS t, playlist_name,
            list_filter(list_transform(it.track.artists, lambda a: a.id), lambda x: x IS NOT NULL) AS ids,
            list_filter(list_transform(it.track.artists, lambda a: a.name), lambda x: x IS NOT NULL) AS names

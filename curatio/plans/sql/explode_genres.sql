@@ -1,9 +1,2 @@
 -- One row per stripped, lower-cased, non-empty genre token.
-WITH genre_tokens AS (
-    SELECT src_pos, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS token_no, unnest(toks) AS genre_name
-    FROM (
-        SELECT src_pos, list_filter(list_transform(string_split(genre_name, ','), lambda t: lower(regexp_replace(t, '^[\t\n\v\f\r \x{85}\p{Z}]+|[\t\n\v\f\r \x{85}\p{Z}]+$', '', 'g'))), lambda t: t <> '') AS toks
-        FROM raw_tracks
-    )
-)
 SELECT src_pos, token_no, genre_name FROM genre_tokens

@@ -2,26 +2,32 @@
 WITH latest AS (
     SELECT * FROM playlist_item_pages
     QUALIFY row_number() OVER (PARTITION BY playlist_id, page_no ORDER BY fetched_at DESC) = 1
-), entries AS (
+),
+entries AS (
     SELECT playlist_id, page_no, playlist_name,
            CAST(generate_subscripts(items, 1) - 1 AS INTEGER) AS position,
            unnest(items) AS it
     FROM latest
-), rows AS (
+),
+rows AS (
     SELECT playlist_id, page_no, position, playlist_name, it.track AS t,
            list_filter(list_transform(it.track.artists, lambda a: a.id), lambda x: x IS NOT NULL) AS ids,
            list_filter(list_transform(it.track.artists, lambda a: a.name), lambda x: x IS NOT NULL) AS names
     FROM entries
     WHERE it.track IS NOT NULL
-), lookup_entries AS (
+),
+lookup_entries AS (
     SELECT unnest(artists) AS a FROM artist_lookups
-), artist_genres AS (
+),
+artist_genres AS (
     SELECT DISTINCT a.id AS artist_id, unnest(a.genres) AS genre
     FROM lookup_entries
     WHERE a IS NOT NULL AND a.id IS NOT NULL
-), item_artists AS (
+),
+item_artists AS (
     SELECT playlist_id, page_no, position, unnest(ids) AS artist_id FROM rows
-), item_genres AS (
+),
+item_genres AS (
     SELECT i.playlist_id, i.page_no, i.position, string_agg(DISTINCT g.genre, ', ' ORDER BY g.genre) AS genres
     FROM item_artists i JOIN artist_genres g ON i.artist_id = g.artist_id
     WHERE g.genre IS NOT NULL

@@ -22,8 +22,8 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_extract(spark: SparkSession, path: str, schema: StructType, fmt: str = "csv") -> DataFrame:
-    """Read a flat extract written by :func:`curatio.sources.extracts.write_extract`."""
+    """Read a flat extract written by :func:`curatio.sources.extracts.write_extract`; empty text stays apart from null."""
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.options(header=True, multiLine=True, escape='"', mode="FAILFAST")
+        reader = reader.options(header=True, multiLine=True, escape='"', nullValue="\0", mode="FAILFAST")
     return reader.load(path)

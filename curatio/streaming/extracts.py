@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curatio.operators import crawl as R
 from curatio.sources.schemas import SOURCE_SCHEMAS
-from curatio.streaming.upsert import DEFAULT_BUCKETS, read_maintained, upsert
+from curatio.streaming.upsert import Keyed, read_maintained, upsert
 
 SEARCH_COLUMNS = ["url", "playlist_id", "name", "owner", "tracks_count", "saves_count", "is_public"]
 ITEM_COLUMNS = [
@@ -30,6 +30,11 @@ ITEM_COLUMNS = [
     "artist_ids", "artist_names", "album_id", "album_name", "release_date", "playlist_name", "genres",
 ]
 
+#: Per url the hit found first.
+HITS = Keyed(("url",), tuple(R.HIT_ORDER), "first")
+#: Per page all items of its latest fetch.
+ITEMS = Keyed(("playlist_id", "page_no"), ("fetched_at",), "latest")
+
 
 def read_file_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of the Parquet files in ``folder``, read with the table's declared schema."""
@@ -44,20 +49,17 @@ def _start(stream: DataFrame, merge, checkpoint: str, trigger: dict | None, name
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def maintain_search_hits(
-    pages: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, buckets: int = DEFAULT_BUCKETS
-) -> StreamingQuery:
+def maintain_search_hits(pages: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start keeping the deduplicated search extract at ``table`` current from a stream of search pages."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        hits = R.flatten_playlist_search(batch)
-        upsert(hits, table, ["url"], list(R.HIT_ORDER), "first", batch_id, buckets)
+        upsert(R.flatten_playlist_search(batch), table, HITS, batch_id)
 
     return _start(pages, merge, checkpoint, trigger, "search_hits")
 
 
 def search_hits_table(spark: SparkSession, table: str) -> DataFrame:
-    return read_maintained(spark, table).select(*SEARCH_COLUMNS)
+    return read_maintained(spark, table, HITS).select(*SEARCH_COLUMNS)
 
 
 def maintain_playlist_items(
@@ -66,7 +68,6 @@ def maintain_playlist_items(
     table: str,
     checkpoint: str,
     trigger: dict | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Start keeping the flat track extract at ``table`` current from a stream of item pages.
 
@@ -80,10 +81,10 @@ def maintain_playlist_items(
         # one marker row per kept fetch, so a latest fetch without tracks still replaces an older one
         markers = R.latest_page_fetches(batch).select("playlist_id", "page_no", "fetched_at")
         rows = items.unionByName(markers, allowMissingColumns=True)
-        upsert(rows, table, ["playlist_id", "page_no"], ["fetched_at"], "latest", batch_id, buckets)
+        upsert(rows, table, ITEMS, batch_id)
 
     return _start(pages, merge, checkpoint, trigger, "playlist_items")
 
 
 def playlist_items_table(spark: SparkSession, table: str) -> DataFrame:
-    return read_maintained(spark, table).filter(F.col("position").isNotNull()).select(*ITEM_COLUMNS)
+    return read_maintained(spark, table, ITEMS).filter(F.col("position").isNotNull()).select(*ITEM_COLUMNS)

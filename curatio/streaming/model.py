@@ -27,7 +27,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curatio.plans import warehouse as W
 from curatio.sources import store
-from curatio.streaming.upsert import DEFAULT_BUCKETS, data_path, query_id, read_maintained, upsert
+from curatio.streaming.upsert import Keyed, last_batch, read_maintained, upsert
+
+#: Raw rows by their place in the source, so that a row landed twice counts once.
+LANDED = Keyed(("src_pos",), ("src_pos",), "first")
 
 
 def _versions_path(root: str) -> str:
@@ -53,17 +56,6 @@ def _landed(root: str) -> str:
     return f"{root.rstrip('/')}/landed"
 
 
-def latest_landed(spark: SparkSession, root: str) -> int | None:
-    """The number of the newest landing of a micro-batch's rows, or None."""
-    return max(_landings(spark, root).values(), default=None)
-
-
-def _landings(spark: SparkSession, root: str) -> dict[str, int]:
-    """Landed micro-batches, named by query and number, and the order they landed in."""
-    names = [n.partition("~") for n in store.list_names(spark, f"{_landed(root)}/_batches") if "~" in n]
-    return {batch: int(order) for order, _, batch in names}
-
-
 def build_version(
     spark: SparkSession, root: str, version: int, raw_playlists: DataFrame, raw_artist_nationalities: DataFrame, countries: DataFrame
 ) -> None:
@@ -71,7 +63,7 @@ def build_version(
     ms = W.ModelStore(spark, f"{root.rstrip('/')}/v={version}")
     if not ms.complete():
         sources = {
-            "raw_tracks": read_maintained(spark, _landed(root)),
+            "raw_tracks": read_maintained(spark, _landed(root), LANDED),
             "raw_playlists": raw_playlists,
             "raw_artist_nationalities": raw_artist_nationalities,
             "countries": countries,
@@ -85,7 +77,7 @@ def refresh_model(
     spark: SparkSession, root: str, raw_playlists: DataFrame, raw_artist_nationalities: DataFrame, countries: DataFrame
 ) -> W.ModelStore:
     """Bring the model up to the newest landed rows (no work when it already is) and return it."""
-    landed = latest_landed(spark, root)
+    landed = last_batch(spark, _landed(root))
     if landed is not None and current_version(spark, root) != landed:
         build_version(spark, root, landed, raw_playlists, raw_artist_nationalities, countries)
     return current_model(spark, root)
@@ -99,7 +91,6 @@ def maintain_model(
     root: str,
     checkpoint: str,
     trigger: dict | None = None,
-    buckets: int = DEFAULT_BUCKETS,
     rebuild_each_batch: bool = True,
 ) -> StreamingQuery:
     """Start keeping the model at ``root`` current from a stream of raw track rows.
@@ -110,18 +101,11 @@ def maintain_model(
     with :func:`refresh_model` after the run, so a backlog of many micro-batches
     costs one rebuild.
     """
-    landed = _landed(root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        upsert(batch, landed, ["src_pos"], ["src_pos"], "first", batch_id, buckets)
-        if not store.exists(spark, data_path(landed)):
-            return
-        landings, name = _landings(spark, root), f"{query_id(spark)}-{batch_id}"
-        version = landings.get(name, max(landings.values(), default=-1) + 1)
-        store.write_marker(spark, f"{landed}/_batches/{version}~{name}", "landed")
+        version = upsert(batch, _landed(root), LANDED, batch_id)
         if rebuild_each_batch:
-            build_version(spark, root, version, raw_playlists, raw_artist_nationalities, countries)
+            build_version(batch.sparkSession, root, version, raw_playlists, raw_artist_nationalities, countries)
 
     writer = raw_tracks.writeStream.queryName("model").foreachBatch(merge).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -1,42 +1,34 @@
-"""Keyed upserts of micro-batches into a bucketed Parquet table.
-
-A maintained table lives under ``<table>/data`` as Parquet partitioned by a hash
-bucket of its key.  Each micro-batch rewrites only the buckets its rows touch:
-
-1. the touched buckets' current rows and the batch rows are merged with a rule
-   that picks, per key, the winning version (``first``: smallest version,
-   ``latest``: largest version);
-2. the merged buckets are written to ``<table>/_stage/<query id>-<batch_id>``;
-3. those buckets of ``data`` are replaced from the stage with a dynamic
-   partition overwrite.
-
-The merge is idempotent (merging a batch twice equals merging it once) and does
-not depend on arrival order, so a micro-batch that Structured Streaming replays
-after a failure gives the same table; a replay that finds a complete stage skips
-straight to step 3.
+"""Keyed upserts of micro-batches into an append-only Parquet table.
+
+A maintained table is a row of parts.  Each micro-batch adds one part with its own
+rows and nothing else; readers take all parts and pick, per key, the rows that win
+(``first``: smallest version, ``latest``: largest version).  As soon as sixteen
+parts of one size end the row, they are merged into one, sixteen of those into a
+larger one, and so on: readers meet few parts, and a row is copied only once per
+size.
+
+A part counts from the moment its entry is in ``<table>/_log``.  Entries name the
+streaming query and its micro-batch, so a replayed micro-batch adds nothing, while
+a query with a new checkpoint, which numbers its micro-batches from 0 again, loses
+nothing.  Picking does not depend on the order of arrival.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
+from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curatio.sources import store
 
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
-
-
-def data_path(table: str) -> str:
-    return f"{table.rstrip('/')}/data"
-
-
-def read_maintained(spark, table: str) -> DataFrame:
-    """The current rows of a maintained table (bucket column dropped)."""
-    return spark.read.parquet(data_path(table)).drop(BUCKET)
+#: So many parts of one size are merged into one.
+MERGED_PARTS = 16
 
 
 def _version(cols: Sequence[str]):
@@ -64,45 +56,89 @@ def latest_group_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[
 RULES = {"first": first_row_per_key, "latest": latest_group_per_key}
 
 
-def query_id(spark) -> str:
+@dataclass(frozen=True)
+class Keyed:
+    """Which rows of a key a maintained table shows: those that ``rule`` picks by ``version``."""
+
+    key: tuple[str, ...]
+    version: tuple[str, ...]
+    rule: str
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        return RULES[self.rule](rows, self.key, self.version)
+
+
+class Part(NamedTuple):
+    """One part: the first and last micro-batch in it (by order of arrival), who wrote it, and its folder."""
+
+    first: int
+    last: int
+    batch: str
+    folder: str
+
+
+def _logged(spark: SparkSession, table: str) -> list[Part]:
+    entries = [n.split("~") for n in store.list_names(spark, f"{table}/_log") if "~" in n]
+    return [Part(int(first), int(last), batch, folder) for first, last, batch, folder in entries]
+
+
+def current_parts(spark: SparkSession, table: str) -> list[Part]:
+    """The parts that readers take, in order: all but those merged into larger ones."""
+    out: list[Part] = []
+    for part in sorted(_logged(spark, table), key=lambda p: (p.first, -p.last)):
+        if not out or part.first > out[-1].last:
+            out.append(part)
+    return out
+
+
+def last_batch(spark: SparkSession, table: str) -> int | None:
+    """The place of the newest micro-batch in the table, counted from 0, or None before the first."""
+    return max((p.last for p in _logged(spark, table)), default=None)
+
+
+def _read(spark: SparkSession, table: str, parts: Sequence[Part]) -> DataFrame:
+    return spark.read.parquet(*[f"{table}/data/{p.folder}" for p in parts])
+
+
+def _add(rows: DataFrame, table: str, first: int, last: int, batch: str) -> None:
+    folder = uuid.uuid4().hex
+    rows.write.parquet(f"{table}/data/{folder}")
+    store.write_marker(rows.sparkSession, f"{table}/_log/{first}~{last}~{batch}~{folder}")
+
+
+def read_maintained(spark: SparkSession, table: str, keyed: Keyed) -> DataFrame:
+    """The current rows of a maintained table."""
+    return keyed.pick(_read(spark, table, current_parts(spark, table)))
+
+
+def query_id(spark: SparkSession) -> str:
     """The id of the streaming query whose micro-batch is being handled; it stays the same over restarts from one checkpoint."""
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
 
 
-def upsert(
-    batch_rows: DataFrame,
-    table: str,
-    key: Sequence[str],
-    version: Sequence[str],
-    rule: str,
-    batch_id: int,
-    buckets: int = DEFAULT_BUCKETS,
-    query: str | None = None,
-) -> None:
-    """Merge ``batch_rows`` into the maintained ``table`` (see the module docstring).
-
-    ``query`` (by default the running streaming query) tells micro-batches of the same
-    number apart, as a query with a new checkpoint counts from 0 again.
+def upsert(batch_rows: DataFrame, table: str, keyed: Keyed, batch_id: int, query: str | None = None) -> int:
+    """Add a micro-batch to the maintained ``table`` and return its place there (see the module docstring).
+
+    ``query`` (by default the running streaming query) tells micro-batches of the same number apart.
+    A table has one writer at a time.
     """
     spark = batch_rows.sparkSession
-    data = data_path(table)
-    stage = f"{table.rstrip('/')}/_stage/{query or query_id(spark)}-{batch_id}"
-    if not store.exists(spark, f"{stage}/_SUCCESS"):
-        incoming = batch_rows.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int"))
-        # at most ``buckets`` small integers
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
+    batch = f"{query or query_id(spark)}-{batch_id}"
+    place = next((p.first for p in _logged(spark, table) if p.batch == batch), None)
+    if place is None:
+        newest = last_batch(spark, table)
+        place = 0 if newest is None else newest + 1
+        _add(keyed.pick(batch_rows), table, place, place, batch)
+    merge_parts(spark, table, keyed)
+    return place
+
+
+def merge_parts(spark: SparkSession, table: str, keyed: Keyed) -> None:
+    """Merge the last parts while enough of them have the same size."""
+    while True:
+        parts = current_parts(spark, table)
+        size = parts[-1].last - parts[-1].first
+        alike = list(takewhile(lambda p: p.last - p.first == size, reversed(parts)))[::-1][:MERGED_PARTS]
+        if len(alike) < MERGED_PARTS:
             return
-        rows = incoming
-        if store.exists(spark, data):
-            current = spark.read.parquet(data).filter(F.col(BUCKET).isin(touched))
-            rows = current.unionByName(incoming)
-        merged = RULES[rule](rows, key, version)
-        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
-    (
-        spark.read.parquet(stage)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(data)
-    )
+        _add(keyed.pick(_read(spark, table, alike)), table, alike[0].first, alike[-1].last, "merged")

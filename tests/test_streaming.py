@@ -8,37 +8,55 @@ import pytest
 from pyspark.sql import functions as F
 
 from curatio.operators import crawl as R
+from curatio.operators.model import MODEL_TABLES
 from curatio.sources.tables import read_source
 from curatio.streaming import extracts as SX
-from curatio.streaming.upsert import read_maintained, upsert
+from curatio.streaming.upsert import MERGED_PARTS, Keyed, current_parts, read_maintained, upsert
 
+FIRST_HIT = Keyed(("url",), ("batch_no", "page_no", "position"), "first")
 
-def table_rows(spark, table, cols):
-    return sorted((tuple(r) for r in read_maintained(spark, table).select(*cols).collect()), key=repr)
+
+def table_rows(spark, table, keyed, cols):
+    return sorted((tuple(r) for r in read_maintained(spark, table, keyed).select(*cols).collect()), key=repr)
 
 
 def test_first_rule_ignores_arrival_order_and_replays(spark):
     schema = "url string, batch_no long, page_no int, position int, name string"
     early = spark.createDataFrame([("u1", 2, 0, 0, "late page"), (None, 2, 0, 1, "null url b")], schema)
     late = spark.createDataFrame([("u1", 1, 3, 5, "early page"), ("u2", 1, 0, 0, "two"), (None, 1, 0, 0, "null url a")], schema)
-    version = ["batch_no", "page_no", "position"]
     a, b = (os.path.join(tempfile.mkdtemp(prefix="curatio-upsert-"), t) for t in "ab")
-    upsert(early, a, ["url"], version, "first", 0, buckets=4)
-    upsert(late, a, ["url"], version, "first", 1, buckets=4)
-    upsert(late, a, ["url"], version, "first", 1, buckets=4)  # a replayed micro-batch
-    upsert(late, b, ["url"], version, "first", 0, buckets=4)
-    upsert(early, b, ["url"], version, "first", 1, buckets=4)
+    upsert(early, a, FIRST_HIT, 0)
+    upsert(late, a, FIRST_HIT, 1)
+    upsert(late, a, FIRST_HIT, 1)  # a replayed micro-batch
+    upsert(late, b, FIRST_HIT, 0)
+    upsert(early, b, FIRST_HIT, 1)
     cols = ["url", "name"]
     want = [(None, "null url a"), ("u1", "early page"), ("u2", "two")]
-    assert sorted(table_rows(spark, a, cols), key=repr) == sorted(want, key=repr)
-    assert sorted(table_rows(spark, b, cols), key=repr) == sorted(want, key=repr)
+    assert sorted(table_rows(spark, a, FIRST_HIT, cols), key=repr) == sorted(want, key=repr)
+    assert sorted(table_rows(spark, b, FIRST_HIT, cols), key=repr) == sorted(want, key=repr)
 
 
 def test_a_new_checkpoint_on_an_existing_table_loses_nothing(spark):
     table = os.path.join(tempfile.mkdtemp(prefix="curatio-upsert-"), "t")
+    keyed = Keyed(("url",), ("v",), "latest")
     for query, key in (("one", "a"), ("two", "b"), ("two", "b")):
-        upsert(spark.createDataFrame([(key, 1)], "url string, v int"), table, ["url"], ["v"], "first", 0, buckets=1, query=query)
-    assert table_rows(spark, table, ["url"]) == [("a",), ("b",)]
+        upsert(spark.createDataFrame([(key, 1)], "url string, v int"), table, keyed, 0, query=query)
+    assert table_rows(spark, table, keyed, ["url"]) == [("a",), ("b",)]
+
+
+def test_micro_batches_write_their_own_rows_and_parts_are_merged(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="curatio-upsert-"), "t")
+    keyed = Keyed(("k",), ("v",), "latest")
+    for batch in range(MERGED_PARTS + 1):
+        upsert(spark.createDataFrame([(batch % 3, batch), (100 + batch, 0)], "k int, v int").coalesce(1), table, keyed, batch)
+        newest = current_parts(spark, table)[-1]
+        if batch != MERGED_PARTS - 1:
+            assert newest.first == newest.last == batch
+            assert spark.read.parquet(f"{table}/data/{newest.folder}").count() == 2
+    assert [(p.first, p.last) for p in current_parts(spark, table)] == [(0, MERGED_PARTS - 1), (MERGED_PARTS, MERGED_PARTS)]
+    upsert(spark.createDataFrame([(0, 99)], "k int, v int"), table, keyed, 3)  # replayed after the merge
+    want = [(0, 15), (1, 16), (2, 14), *((100 + i, 0) for i in range(MERGED_PARTS + 1))]
+    assert sorted(map(tuple, read_maintained(spark, table, keyed).collect())) == want
 
 
 def test_latest_rule_replaces_whole_page(spark):
@@ -50,20 +68,20 @@ def test_latest_rule_replaces_whole_page(spark):
         [("p", 0, t0 + dt.timedelta(hours=1), 0, "z"), ("q", 0, t0 + dt.timedelta(hours=1), None, None)], schema
     )
     table = os.path.join(tempfile.mkdtemp(prefix="curatio-upsert-"), "t")
-    upsert(refetch, table, ["playlist_id", "page_no"], ["fetched_at"], "latest", 0, buckets=2)
-    upsert(first, table, ["playlist_id", "page_no"], ["fetched_at"], "latest", 1, buckets=2)
-    got = read_maintained(spark, table).filter(F.col("position").isNotNull()).select("playlist_id", "position", "track_id")
+    upsert(refetch, table, SX.ITEMS, 0)
+    upsert(first, table, SX.ITEMS, 1)
+    got = read_maintained(spark, table, SX.ITEMS).filter(F.col("position").isNotNull()).select("playlist_id", "position", "track_id")
     assert sorted(tuple(r) for r in got.collect()) == [("p", 0, "z")]
 
 
 def run_in_two_waves(spark, source_dir, table, make_query):
     """Cut a page table into files of two arrival waves; run the stream after each wave with one checkpoint.
 
-    Rows go to the waves and files at random, so pages arrive out of order, and
-    the second run is a restart that must pick up only the new files.
+    Rows go to the waves by a hash, so pages arrive out of order, and the second run is a restart that must pick up only the new files.
     """
     folder = tempfile.mkdtemp(prefix="curatio-stream-in-")
-    df = read_source(spark, source_dir, table).withColumn("_w", (F.rand(3) < 0.5).cast("int"))
+    df = read_source(spark, source_dir, table)
+    df = df.withColumn("_w", F.pmod(F.xxhash64(*df.columns), F.lit(2)))
     for wave in (0, 1):
         df.filter(F.col("_w") == wave).drop("_w").repartition(3).write.parquet(f"{folder}/w{wave}")
         make_query(f"{folder}/w*").awaitTermination()
@@ -74,7 +92,7 @@ def test_search_hits_stream_equals_batch_extract(spark, sf0001):
 
     def start(pattern):
         pages = SX.read_file_stream(spark, pattern, "playlist_search_pages", files_per_trigger=1)
-        return SX.maintain_search_hits(pages, f"{base}/table", f"{base}/checkpoint", buckets=4)
+        return SX.maintain_search_hits(pages, f"{base}/table", f"{base}/checkpoint")
 
     run_in_two_waves(spark, sf0001, "playlist_search_pages", start)
     want = R.search_extract(R.flatten_playlist_search(read_source(spark, sf0001, "playlist_search_pages")))
@@ -88,7 +106,7 @@ def test_playlist_items_stream_equals_batch_extract(spark, sf0001):
 
     def start(pattern):
         pages = SX.read_file_stream(spark, pattern, "playlist_item_pages", files_per_trigger=2)
-        return SX.maintain_playlist_items(pages, lookups, f"{base}/table", f"{base}/checkpoint", buckets=4)
+        return SX.maintain_playlist_items(pages, lookups, f"{base}/table", f"{base}/checkpoint")
 
     run_in_two_waves(spark, sf0001, "playlist_item_pages", start)
     want = R.track_extract(read_source(spark, sf0001, "playlist_item_pages"), lookups)
@@ -106,7 +124,6 @@ def test_upsert_of_shuffled_batches_equals_one_grouped_pass(spark):
         for i in range(60)
     ]
     schema = "url string, batch_no long, page_no int, position int, value string"
-    version = ["batch_no", "page_no", "position"]
     want = {(r.url, r.value) for r in R.dedup_playlist_hits(spark.createDataFrame(rows, schema)).collect()}
     for trial in range(2):
         rng.shuffle(rows)
@@ -114,8 +131,8 @@ def test_upsert_of_shuffled_batches_equals_one_grouped_pass(spark):
         batches = [rows[i:j] for i, j in zip([0, *cuts], [*cuts, len(rows)])]
         table = os.path.join(tempfile.mkdtemp(prefix="curatio-upsert-"), "t")
         for batch_id, batch in enumerate(batches):
-            upsert(spark.createDataFrame(batch, schema), table, ["url"], version, "first", batch_id, buckets=3)
-        got = {(r.url, r.value) for r in read_maintained(spark, table).collect()}
+            upsert(spark.createDataFrame(batch, schema), table, FIRST_HIT, batch_id)
+        got = {(r.url, r.value) for r in read_maintained(spark, table, FIRST_HIT).collect()}
         assert got == want, trial
 
 
@@ -129,10 +146,11 @@ def test_model_stream_equals_full_load(spark, sf0001, each_batch):
 
     def start(pattern):
         rows = SX.read_file_stream(spark, pattern, "raw_tracks", files_per_trigger=2)
-        return SM.maintain_model(rows, *statics, f"{base}/model", f"{base}/checkpoint", buckets=4, rebuild_each_batch=each_batch)
+        return SM.maintain_model(rows, *statics, f"{base}/model", f"{base}/checkpoint", rebuild_each_batch=each_batch)
 
     run_in_two_waves(spark, sf0001, "raw_tracks", start)
     model = SM.refresh_model(spark, f"{base}/model", *statics)
     full = W.load_warehouse(spark, sf0001, f"{base}/full")
-    sizes = lambda ms: sorted(tuple(r) for r in W.table_sizes(ms).collect())
-    assert sizes(model) == sizes(full)
+    for name in MODEL_TABLES:
+        got, want = (sorted(map(tuple, getattr(m.model(), name).collect()), key=repr) for m in (model, full))
+        assert got == want, name
