@@ -46,6 +46,7 @@ class Transducer:
         self.merges = proto.trainer_spec.model_type == _BPE
         self.pieces = [p.piece.replace(SPACE, " ") for p in proto.pieces]
         self.arcs = {self.pieces[i]: (i, -p.score) for i, p in enumerate(proto.pieces) if p.type in (_NORMAL, _USER_DEFINED)}
+        self.weights = {piece: weight for piece, (_, weight) in self.arcs.items()}
         self.longest = max(map(len, self.arcs))
         # states are reached letter by letter; the empty key holds the id, weight and text of the piece that ends there
         self.start: dict = {}
@@ -73,21 +74,28 @@ class Transducer:
     def __reduce__(self):
         return _compiled, (self.model,)
 
-    def _merged(self, text: str) -> list[str]:
-        """The text's characters after merging the neighbours of best score, leftmost first, as long as any merge."""
-        parts = list(text)
-        while len(parts) > 1:
-            pairs = [self.arcs.get(a + b, (0, inf))[1] for a, b in zip(parts, parts[1:], strict=False)]
-            best = min(pairs)
-            if best == inf:
-                break
+    def _follows(self, before: str, piece: str) -> bool:
+        """Whether a path may take ``piece`` after ``before`` (empty: at the start or after bytes).
+
+        In a byte-pair model the characters of both are merged, neighbours of best score and leftmost
+        first, as long as any merge; no merge may cross from one into the other.
+        """
+        if not self.merges:
+            return True
+        weight, parts, border = self.weights.get, [*before, *piece], len(before)
+        pairs = [weight(a + b, inf) for a, b in zip(parts, parts[1:], strict=False)]
+        while pairs and (best := min(pairs)) < inf:
             i = pairs.index(best)
+            if i + 1 == border:
+                return False
+            border -= i + 1 < border
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts
-
-    def _follows(self, before: str, piece: str) -> bool:
-        """Whether a path may take ``piece`` after ``before`` (empty: at the start or after bytes)."""
-        return not self.merges or self._merged(before + piece) == ([before, piece] if before else [piece])
+            del pairs[i]
+            if i:
+                pairs[i - 1] = weight(parts[i - 1] + parts[i], inf)
+            if i < len(pairs):
+                pairs[i] = weight(parts[i] + parts[i + 1], inf)
+        return parts == ([before, piece] if before else [piece])
 
     def shortest_path(self, text: str) -> list[int]:
         """The ids along the path of least weight."""
