@@ -30,6 +30,7 @@ SPACE = "▁"
 REMEMBERED = 600_000
 _NORMAL, _UNKNOWN, _USER_DEFINED, _BYTE = 1, 2, 4, 6
 _BPE = 2
+_UNKNOWN_PENALTY = 10.0
 
 
 class Transducer:
@@ -48,13 +49,20 @@ class Transducer:
         self.arcs = {self.pieces[i]: (i, -p.score) for i, p in enumerate(proto.pieces) if p.type in (_NORMAL, _USER_DEFINED)}
         self.weights = {piece: weight for piece, (_, weight) in self.arcs.items()}
         self.longest = max(map(len, self.arcs))
-        # states are reached letter by letter; the empty key holds the id, weight and text of the piece that ends there
+        # states are reached letter by letter; the empty key holds the arcs on the way, longest first: length, id and piece
         self.start: dict = {}
-        for piece, (i, weight) in self.arcs.items():
+        for piece, (i, _) in self.arcs.items():
             state = self.start
             for letter in piece:
                 state = state.setdefault(letter, {})
-            state[""] = (i, weight, piece)
+            state[""] = (len(piece), i, piece)
+        states: list[tuple[dict, tuple]] = [(self.start, ((1, -1, ""),))]
+        while states:
+            state, shorter = states.pop()
+            if own := state.get(""):
+                shorter = (own, *shorter) if own[0] > 1 else (own,)
+            states += [(further, shorter) for letter, further in state.items() if letter]
+            state[""] = shorter
         byte_ids = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == _BYTE}
         unknown = next(i for i, p in enumerate(proto.pieces) if p.type == _UNKNOWN)
         self.byte_ids = [byte_ids.get(b, unknown) for b in range(256)]
@@ -64,10 +72,11 @@ class Transducer:
         # where no piece spans a place in any text, what stands before and after it is encoded on its own
         letters = set("".join(self.arcs))
         breaks = "".join(c for c in "\n\r\t" if c not in letters) or "\n"
-        ends_word = not any(re.search(r"\w[^\w ]", piece) for piece in self.arcs)
-        word = rf" *(?:[^\w {breaks}]+\w*|\w+)" if ends_word else f" *[^ {breaks}]+"
         spanning = "\n" in letters or any(" " in piece.lstrip(" ") for piece in self.arcs)
-        self.words = re.compile("(?s:.+)" if spanning else rf"{word}|[{breaks}]| +")
+        self.words = re.compile("(?s:.+)" if spanning else rf" *[^ {breaks}]+|[{breaks}]| +")
+        joined = "".join(sorted({a for piece in self.arcs for a in re.findall(r"(\w)(?=[^\w ])", piece)}))
+        goes_on = rf"(?:\w++(?<=[{re.escape(joined)}])[^\w ]+)*" if joined else ""
+        self.parts = re.compile("(?s:.+)" if spanning else rf" *(?=[^ ])[^\w ]*{goes_on}\w*| +")
         self.follows = cache(self._follows)
         self.known: dict[str, bytes] = {}
 
@@ -80,8 +89,6 @@ class Transducer:
         In a byte-pair model the characters of both are merged, neighbours of best score and leftmost
         first, as long as any merge; no merge may cross from one into the other.
         """
-        if not self.merges:
-            return True
         weight, parts, border = self.weights.get, [*before, *piece], len(before)
         pairs = [weight(a + b, inf) for a, b in zip(parts, parts[1:], strict=False)]
         while pairs and (best := min(pairs)) < inf:
@@ -97,34 +104,67 @@ class Transducer:
                 pairs[i] = weight(parts[i] + parts[i + 1], inf)
         return parts == ([before, piece] if before else [piece])
 
-    def shortest_path(self, text: str) -> list[int]:
-        """The ids along the path of least weight."""
-        follows, merges = self.follows, self.merges
+    def _arcs(self, text: str, start: int) -> tuple[tuple[int, int, str], ...]:
+        """The arcs from a place, longest first: length, id and piece (-1 and empty for the bytes of an unknown character)."""
+        state = self.start
+        for letter in text[start : start + self.longest]:
+            if letter not in state:
+                break
+            state = state[letter]
+        return state[""]
+
+    def _lightest(self, text: str) -> list[tuple[int, int, str]]:
+        """The path of least weight when any arc may follow any other; an unknown character weighs more than any piece."""
+        unknown = max(self.weights.values()) + _UNKNOWN_PENALTY
         weights = [0.0] + [inf] * len(text)
-        steps: list[tuple[int, int, str]] = [(0, -1, "")] * (len(text) + 1)
+        steps = [(0, -1, "")] * (len(text) + 1)
         for start in range(len(text)):
-            weight, before, state, end = weights[start], steps[start][2], self.start, start
-            for letter in text[start : start + self.longest]:
-                state = state.get(letter)
-                if state is None:
-                    break
-                end += 1
-                arc = state.get("")
-                # in a byte-pair model only one piece can end at each place
-                if arc and (weights[end] == inf if merges else weight + arc[1] < weights[end]) and follows(before, arc[2]):
-                    weights[end], steps[end] = weight + arc[1], (start, arc[0], arc[2])
-            if weights[start + 1] == inf:
-                weights[start + 1], steps[start + 1] = weight, (start, -1, "")
-        ids: list[int] = []
-        end = len(text)
+            for length, i, piece in self._arcs(text, start):
+                weight = weights[start] + self.weights.get(piece, unknown)
+                if weight < weights[start + length]:
+                    weights[start + length], steps[start + length] = weight, (start, i, piece)
+        path, end = [], len(text)
         while end:
-            start, piece, _ = steps[end]
-            ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(text[start:end].encode())]
+            start, i, piece = steps[end]
+            path.append((end, i, piece))
             end = start
-        return ids[::-1]
+        return path[::-1]
+
+    def _merged(self, text: str) -> list[tuple[int, int, str]]:
+        """The only path of a byte-pair model, searched depth first with long pieces first.
+
+        Only one piece can end at each place, so a place found to lead nowhere is never entered again.
+        """
+        follows, arcs = self.follows, self._arcs
+        path, untried, closed = [(0, -1, "")], [iter(arcs(text, 0))], set()
+        while path[-1][0] < len(text):
+            start, _, before = path[-1]
+            for length, i, piece in untried[-1]:
+                end = start + length
+                if end not in closed and (not piece or follows(before, piece)):
+                    path.append((end, i, piece))
+                    untried.append(iter(arcs(text, end)))
+                    break
+            else:
+                closed.add(start)
+                path.pop()
+                untried.pop()
+        return path[1:]
+
+    def shortest_path(self, text: str) -> list[int]:
+        """The ids along the path of least weight."""
+        ids: list[int] = []
+        for end, piece, _ in self._merged(text) if self.merges else self._lightest(text):
+            ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in text[end - 1].encode()]
+        return ids
+
+    def _part(self, part: str) -> bytes:
+        return self._remember(part, np.array(self.shortest_path(part), np.int32).tobytes())
 
     def _word(self, word: str) -> bytes:
-        ids = np.array(self.shortest_path(word), np.int32).tobytes()
+        return self._remember(word, b"".join([self.known.get(p) or self._part(p) for p in self.parts.findall(word) if p]))
+
+    def _remember(self, word: str, ids: bytes) -> bytes:
         if len(word) <= 40:
             if len(self.known) >= REMEMBERED:
                 self.known.clear()

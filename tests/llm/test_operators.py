@@ -12,6 +12,7 @@ import pytest
 import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 
 from curatio.llm import exact, hmm, languages, links, mixing, pieces, quality, simhash, substrings, suffixes, toxicity
 
@@ -244,3 +245,19 @@ def test_piece_ids_equal_the_model_librarys_and_decode(docs):
     encoded = pieces.encode_texts(docs, transducer)
     assert all(r.round_trip and r.n_tokens == len(r.token_ids) for r in encoded.collect())
     assert all(r.text == (dict((x[0], x[1]) for x in rows())[r.doc_id] or "") for r in pieces.decode_ids(encoded.drop("text"), transducer).collect())
+
+
+def test_unigram_model_takes_the_lightest_path():
+    model = sentencepiece_model_pb2.ModelProto()
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = 1, True
+    model.normalizer_spec.remove_extra_whitespaces = False
+    kinds = [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3), *((f"<0x{b:02X}>", 0, 6) for b in range(256))]
+    scored = {"▁": -3.1, "a": -4.3, "b": -4.7, "ab": -6.2, "▁a": -5.9, "ba": -8.1, "aba": -10.3, "▁ab": -9.4, "bé": -7.7}
+    for piece, score, kind in [*kinds, *((p, s, 1) for p, s in scored.items())]:
+        model.pieces.add(piece=piece, score=score, type=kind)
+    transducer = pieces.Transducer(model.SerializeToString())
+    library = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
+    draw = random.Random(5)
+    for text in ["a", "é", "x ab", *("".join(draw.choices("aab bé!", k=12)) for _ in range(300))]:
+        assert transducer.encode(text).tolist() == library.encode(text)
+        assert transducer.decode(transducer.encode(text).tolist()) == text
