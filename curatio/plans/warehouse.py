@@ -24,6 +24,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curatio.operators import model as M
 from curatio.operators import views as V
@@ -59,6 +60,7 @@ class ModelStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas: dict[str, StructType] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -67,7 +69,10 @@ class ModelStore:
         return store.exists(self.spark, f"{self.path(table)}/_SUCCESS")
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        """A table as it is now; its schema is looked up in the files only once."""
+        if table not in self._schemas:
+            self._schemas[table] = self.spark.read.parquet(self.path(table)).schema
+        return self.spark.read.schema(self._schemas[table]).parquet(self.path(table))
 
     def max_id(self, table: str, id_col: str) -> int:
         if not self.has(table):
@@ -133,7 +138,7 @@ def load_batch(
     ms: ModelStore,
     batch_no: int,
     rows: DataFrame,
-    raw_artist_nationalities: DataFrame,
+    raw_artist_nationalities: DataFrame | None,
     order: Sequence[str],
 ) -> None:
     """Insert one batch of raw track rows into the model (static entities must be loaded).
@@ -142,6 +147,8 @@ def load_batch(
     ``_unresolved``; when a later batch brings the pair's first id, those rows are
     re-linked and staged with that batch, as a single load of all rows would link
     them.  Only the unresolved rows are re-read, never the earlier batches.
+    Nationalities are linked for all artists at once, or not at all if
+    ``raw_artist_nationalities`` is None.
     """
     spark = ms.spark
     names = ["track_name", "artist_name"]
@@ -169,7 +176,7 @@ def load_batch(
             lambda: resolved.write.mode("overwrite").parquet(staged_path),
         ]
     )
-    staged = spark.read.parquet(staged_path)
+    staged = spark.read.schema(resolved.schema).parquet(staged_path)
 
     entities = {
         "tracks": M.build_tracks(staged, order),
@@ -182,10 +189,11 @@ def load_batch(
         "playlist_tracks": lambda: M.bridge_playlist_tracks(staged, ms.read("playlists")),
         "track_genres": lambda: M.bridge_track_genres(staged),
         "album_playlist": lambda: M.bridge_album_playlist(staged, ms.read("playlists")),
-        "artist_nationalities": lambda: M.bridge_artist_nationalities(
-            raw_artist_nationalities, ms.read("artists"), ms.read("nationalities")
-        ),
     }
+    if raw_artist_nationalities is not None:
+        bridges["artist_nationalities"] = lambda: M.bridge_artist_nationalities(
+            raw_artist_nationalities, ms.read("artists"), ms.read("nationalities")
+        )
 
     def append_bridge(name: str) -> None:
         keyed = M.BRIDGE_KEYS[name]
@@ -199,9 +207,9 @@ def load_batch(
         written = {t: pool.submit(ms.append_new, t, df, M.ENTITY_KEYS[t], ENTITY_IDS[t]) for t, df in entities.items()}
         started = []
         if batch_no != FULL_LOAD:
-            own = staged.join(clean.select("src_pos"), "src_pos", "left_semi")
-            pending = own.filter(
-                F.col("canonical_track_id").isNull() & F.col("track_name").isNotNull() & F.col("artist_name").isNotNull()
+            # relinked rows carry the number of their own, earlier batch
+            pending = staged.filter(
+                (F.col("batch_no") == batch_no) & F.col("canonical_track_id").isNull() & F.col("track_name").isNotNull() & F.col("artist_name").isNotNull()
             ).drop("canonical_track_id")
             started.append(pool.submit(lambda: pending.write.mode("overwrite").parquet(f"{unresolved_root}/b={batch_no}")))
 
@@ -249,7 +257,8 @@ def load_batches_incremental(
     Every run looks for batches not committed yet, also ones that arrived since the
     last run, and splits their rows by batch_no into ``_inbox`` (one pass), so each
     batch reads only its own rows.  Rows added to a committed batch are not loaded;
-    a warning names such batches.
+    a warning names such batches.  The last batch of a run links the nationalities of
+    all artists; a run that stops earlier leaves a batch to load, and so a next run to link them.
     """
     ms = ModelStore(spark, root)
     src = _sources(spark, source_dir)
@@ -272,7 +281,8 @@ def load_batches_incremental(
     raw = spark.read.schema(src["raw_tracks"].schema).parquet(inbox).select(*src["raw_tracks"].columns)
     load_static(ms, src["raw_playlists"], src["countries"])
     for b in todo:
-        load_batch(ms, b, raw.filter(F.col("batch_no") == b), src["raw_artist_nationalities"], M.BATCH_ORDER)
+        nationality_rows = src["raw_artist_nationalities"] if b == todo[-1] else None
+        load_batch(ms, b, raw.filter(F.col("batch_no") == b), nationality_rows, M.BATCH_ORDER)
         ms.commit_batch(b)
     return ms
 
