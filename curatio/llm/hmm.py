@@ -60,10 +60,10 @@ class Chain:
         return cls(np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), emit / emit.sum(1, keepdims=True))
 
     def forward(self, seen: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Scaled forward probabilities and scales, one place after the other for all texts at once.
+        """Scaled forward probabilities (a row for each state) and scales, one place after the other for all texts at once.
 
         Texts are ordered by length, so those still going on are the first ones.  ``at`` has
-        where each place begins and ``index`` the token behind each row.
+        where each place begins and ``index`` the token behind each column.
         """
         length = np.diff(of)
         order = np.argsort(-length, kind="stable")
@@ -71,14 +71,12 @@ class Chain:
         at = np.concatenate([[0], np.cumsum(going)])
         rank = np.arange(at[-1]) - np.repeat(at[:-1], going)
         index = of[order[rank]] + np.repeat(np.arange(len(going)), going)
-        alpha, scale = self.emit.T[seen[index]], np.empty(at[-1])
-        before = None
+        alpha, scale = self.emit.take(seen[index], 1), np.empty(at[-1])
+        before, move = None, np.ascontiguousarray(self.move.T)
         for i, j in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
-            now = alpha[i:j]
-            now *= self.first if before is None else before[: j - i] @ self.move
-            total = now.sum(1)
-            now /= total[:, None]
-            scale[i:j] = total
+            now = alpha[:, i:j]
+            now *= self.first[:, None] if before is None else move @ before[:, : j - i]
+            now /= np.add.reduce(now, 0, out=scale[i:j])
             before = now
         return alpha, scale, at, index
 
@@ -90,17 +88,21 @@ class Chain:
 
     def expected_counts(self, seen: np.ndarray, of: np.ndarray) -> np.ndarray:
         """Expected first states, moves and emissions, as one flat array."""
-        alpha, scale, at, index = self.forward(seen, of)
-        emitted = self.emit.T[seen[index]]
-        beta, moves = np.ones_like(alpha), np.zeros_like(self.move)
-        for t in range(len(at) - 2, 0, -1):
-            i, j, before = at[t], at[t + 1], at[t - 1]
-            ahead = emitted[i:j] * beta[i:j] / scale[i:j, None]
-            beta[before : before + j - i] = ahead @ self.move.T
-            moves += alpha[before : before + j - i].T @ ahead
-        state = alpha * beta
-        emissions = [np.bincount(seen[index], state[:, k], CLASSES + 1) for k in range(len(self.first))]
-        return np.concatenate([state[: at[1]].sum(0), (moves * self.move).ravel(), *emissions])
+        state, scale, at, index = self.forward(seen, of)
+        seen, places = seen[index], at.tolist()
+        beta, moves = np.ones((len(self.first), places[-1] - places[-2] if len(places) > 1 else 0)), np.zeros_like(self.move)
+        # from the last place on, forward probabilities turn into those of the states
+        for before, i, j in zip(places[-3::-1], places[-2::-1], places[:0:-1], strict=False):
+            ahead = self.emit.take(seen[i:j], 1)
+            ahead *= beta
+            ahead /= scale[i:j]
+            moves += state[:, before : before + j - i] @ ahead.T
+            state[:, i:j] *= beta
+            beta = np.ones((len(self.first), i - before))
+            np.matmul(self.move, ahead, out=beta[:, : j - i])
+        state[:, : beta.shape[1]] *= beta
+        emissions = [np.bincount(seen, row, CLASSES + 1) for row in state]
+        return np.concatenate([state[:, : beta.shape[1]].sum(1), (moves * self.move).ravel(), *emissions])
 
     def updated(self, counts: np.ndarray) -> Chain:
         """The chain that expected counts give, with a little added so that nothing becomes impossible."""
@@ -109,32 +111,44 @@ class Chain:
         return Chain(first / first.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(1, keepdims=True))
 
 
-def train_step(texts: DataFrame, chain: Chain) -> Chain:
-    """One Baum-Welch step over all rows of ``texts`` (one column)."""
+def class_lists(texts: DataFrame) -> DataFrame:
+    """For each row of ``texts`` (one column) the classes of its tokens (``seen``), two bytes each.
+
+    Texts of like length stand together, as a step takes as many turns for a slice as its longest text has tokens.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0.0
         for batch in slices(batches, "body"):
             hashes, of = tokens(batch.column("body"))
-            total = total + chain.expected_counts(classes(hashes), of)
+            data = pa.py_buffer(classes(hashes).astype(np.int16))
+            yield pa.RecordBatch.from_arrays([pa.BinaryArray.from_buffers(pa.binary(), len(of) - 1, [None, pa.py_buffer((of * 2).astype(np.int32)), data])], names=["seen"])
+
+    return texts.toDF("body").mapInArrow(run, "seen binary").sortWithinPartitions(F.length("seen"))
+
+
+def train_step(lists: DataFrame, chain: Chain) -> Chain:
+    """One Baum-Welch step over all rows of ``lists``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
+        for batch in slices(batches, "seen"):
+            data, at = text_bytes(batch.column("seen"))
+            total = total + chain.expected_counts(data.view(np.int16), at // 2)
         if isinstance(total, np.ndarray):
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["i", "n"])
 
     counts = np.zeros(len(chain.first) * (1 + len(chain.first) + CLASSES + 1))
     # as many rows as the chain has numbers
-    for row in texts.toDF("body").mapInArrow(run, "i long, n double").groupBy("i").agg(F.sum("n").alias("n")).collect():
+    for row in lists.mapInArrow(run, "i long, n double").groupBy("i").agg(F.sum("n").alias("n")).collect():
         counts[row.i] = row.n
     return chain.updated(counts)
 
 
-def train(texts: DataFrame, count: int, sample: int = 3_000, early_steps: int = 8, steps: int = 2) -> Chain:
-    """Baum-Welch: the first steps over about ``sample`` texts to tell states apart, then ``steps`` over all."""
-    chain = Chain.start()
-    part = stored(texts.filter(F.pmod(F.xxhash64(texts.columns[0]), F.lit(1 << 30)) < int(min(1.0, sample / max(1, count)) * (1 << 30))))
-    for _ in range(early_steps):
-        chain = train_step(part, chain)
+def train(texts: DataFrame, steps: int = 10) -> Chain:
+    """Baum-Welch, each step over all rows of ``texts`` (one column)."""
+    chain, lists = Chain.start(), stored(class_lists(texts))
     for _ in range(steps):
-        chain = train_step(texts, chain)
+        chain = train_step(lists, chain)
     return chain
 
 
@@ -172,7 +186,7 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
     # an end is never unknown, so its class gives it probability one
     shares[CLASSES] = max(1, shares[CLASSES] - 1)
     shares = np.log10(shares)
-    chain = train(learned, training.count())
+    chain = train(learned)
 
     def compute(texts: pa.Array) -> list:
         hashes, of = tokens(texts)

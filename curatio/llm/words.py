@@ -57,8 +57,8 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a text column, joined, and the offsets of its rows (null counts as empty)."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    """The bytes of a text or binary column, joined, and the offsets of its rows (null counts as empty)."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
     raw = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)

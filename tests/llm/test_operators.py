@@ -223,6 +223,20 @@ def test_model_scores(docs, empty, monkeypatch):
     assert hmm.score_texts(docs, empty).count() == docs.count()
 
 
+def test_every_training_step_reads_all_texts(spark, monkeypatch):
+    texts = [" ".join(random.Random(i).choices("abcdefgh"[i % 2 * 4 :][:4], k=1 + i % 5)) for i in range(4_000)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    trained, train = [], hmm.train
+    monkeypatch.setattr(hmm, "train", lambda *a: trained.append(train(*a)) or trained[-1])
+    hmm.score_texts(frame, frame)
+    hashes, of = hmm.tokens(pa.array(texts))
+    chain = hmm.Chain.start()
+    for _ in range(10):
+        chain = chain.updated(chain.expected_counts(hmm.classes(hashes), of))
+    for got, expected in [(trained[0].first, chain.first), (trained[0].move, chain.move), (trained[0].emit, chain.emit)]:
+        np.testing.assert_allclose(got, expected, rtol=1e-6)
+
+
 def test_toxicity(spark, docs, empty):
     # made-up labels: a text is toxic if it holds one of two made-up insults
     data = [(i, prose(60, i) + (" zorkfool" if i % 8 == 0 else " quaxhead." if i % 8 == 1 else ""), int(i % 8 < 2)) for i in range(800)]
