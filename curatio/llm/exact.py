@@ -8,12 +8,13 @@ hash, and texts count as equal only when their bytes are.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import log2
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curatio.llm.frames import name, stored
+from curatio.llm.frames import name, numbered, stored
 
 BUCKET_ENTRIES = 1 << 14
 
@@ -62,18 +63,20 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", buc
     )
 
 
-def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
-    """For each row its id, ``keep_id`` (the largest id with an equal text), ``group_size``, ``kept`` and ``text_sha256``.
+def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", bucket_entries: int = BUCKET_ENTRIES, carry: Sequence[str] = ()) -> DataFrame:
+    """For each row its id, ``keep_id`` (the largest id with an equal text), ``group_size``, ``kept``, ``text_sha256`` and the columns ``carry``.
 
     A null text equals an empty one.  Rows that repeat both id and text share one decision.
     """
     index = build_index(docs, doc_id, text, bucket_entries)
     body = F.coalesce(name(text).cast("string"), F.lit(""))
-    looked_up = docs.select(name(doc_id).alias(doc_id), F.xxhash64(body).alias("key"), F.sha2(body.cast("binary"), 256).alias("text_sha256"))
-    return looked_up.join(index, ["key", "text_sha256"]).select(name(doc_id), "keep_id", "group_size", name(doc_id).eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    looked_up = docs.select(name(doc_id).alias(doc_id), F.xxhash64(body).alias("key"), F.sha2(body.cast("binary"), 256).alias("text_sha256"), *map(name, carry))
+    kept = name(doc_id).eqNullSafe(F.col("keep_id")).alias("kept")
+    return looked_up.join(index, ["key", "text_sha256"]).select(name(doc_id), "keep_id", "group_size", kept, "text_sha256", *map(name, carry))
 
 
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without those whose text another document of larger id repeats."""
-    dropped = find_copies(docs, doc_id, text).filter("not kept").select(name(doc_id).alias("_dropped"))
-    return docs.join(dropped, name(doc_id).eqNullSafe(F.col("_dropped")), "left_anti")
+    """One row for each distinct text, that of the largest id; ids may be null or repeated."""
+    rows = numbered(docs)
+    stay = find_copies(rows, doc_id, text, carry=["_row"]).filter("kept").groupBy("text_sha256").agg(F.min("_row").alias("_row"))
+    return rows.join(stay.select("_row"), "_row", "left_semi").drop("_row")

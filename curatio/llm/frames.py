@@ -32,6 +32,11 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` stored with a number of its own for each row (``_row``), which tells rows with null or repeated ids apart."""
+    return stored(df.select("*", F.monotonically_increasing_id().alias("_row")))
+
+
 def without(df: DataFrame, *taken: str) -> list[str]:
     """The columns of ``df`` whose names do not clash with ``taken``, whatever their case."""
     lower = {t.lower() for t in taken}

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curatio.llm.frames import map_texts, name, stored
+from curatio.llm.frames import map_texts, name, numbered, stored
 from curatio.llm.links import components
 from curatio.llm.words import LOWER, SPACES, find_words, text_bytes
 
@@ -167,23 +167,28 @@ def link_fingerprints(fps: DataFrame, distance: int = 4, limit: int = BUCKET_LIM
     return buckets(fps, distance, limit).mapInArrow(run, "a long, b long")
 
 
+def group_near_copies(docs: DataFrame, shingle_words: int, distance: int, doc_id: str, text: str, carry: list[str]) -> DataFrame:
+    """The columns ``carry`` of each row, its fingerprint ``fp``, ``root``, which names its group, and ``component_id``, the group's smallest id."""
+    marked = stored(fingerprints(docs, shingle_words, text, carry))
+    distinct = stored(marked.groupBy("fp").agg(F.min(name(doc_id)).alias("least")))
+    roots = components(link_fingerprints(distinct.select("fp"), distance)).withColumnRenamed("node", "fp")
+    rooted = distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    groups = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    return marked.join(rooted.join(groups, "root").select("fp", "root", "component_id"), "fp")
+
+
 def find_near_copies(docs: DataFrame, shingle_words: int = 4, distance: int = 4, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """For each row its id, ``fingerprint`` (16 hexadecimal digits) and ``component_id``, the smallest id it is linked to.
 
     Texts without words share the fingerprint zero and are linked like any others.
     """
-    marked = stored(fingerprints(docs, shingle_words, text, [doc_id]))
-    distinct = stored(marked.groupBy("fp").agg(F.min(name(doc_id)).alias("least")))
-    roots = components(link_fingerprints(distinct.select("fp"), distance)).withColumnRenamed("node", "fp")
-    rooted = distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    groups = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    return marked.join(rooted.join(groups, "root").select("fp", "component_id"), "fp").select(
-        name(doc_id), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    grouped = group_near_copies(docs, shingle_words, distance, doc_id, text, [doc_id])
+    return grouped.select(name(doc_id), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, distance: int = 4, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
-    found = find_near_copies(docs, shingle_words, distance, doc_id, text)
-    dropped = found.filter(~name(doc_id).eqNullSafe(F.col("component_id"))).select(name(doc_id).alias("_dropped"))
-    return docs.join(dropped, name(doc_id).eqNullSafe(F.col("_dropped")), "left_anti")
+    """One row of each group of near-duplicates, that of the smallest id; ids may be null or repeated."""
+    rows = numbered(docs)
+    grouped = group_near_copies(rows, shingle_words, distance, doc_id, text, [doc_id, "_row"])
+    stay = grouped.filter(name(doc_id).eqNullSafe(F.col("component_id"))).groupBy("root").agg(F.min("_row").alias("_row"))
+    return rows.join(stay.select("_row"), "_row", "left_semi").drop("_row")

@@ -91,6 +91,16 @@ def test_exact_copies(docs, empty, bucket_entries):
     assert exact.drop_copies(empty).count() == 0
 
 
+@pytest.mark.parametrize("drop", [exact.drop_copies, simhash.drop_near_copies])
+def test_null_and_repeated_ids_cost_no_text(spark, drop):
+    a, b, c, d, e = (prose(80, i) for i in range(40, 45))
+    given = [(None, a), (1, a), (None, b), (None, c), (None, c), (2, d), (3, d), (2, e), (3, e), (3, e)]
+    left = drop(spark.createDataFrame(given, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in left) == sorted([a, b, c, d, e])
+    keep = 3 if drop is exact.drop_copies else 2
+    assert {r.text: r.doc_id for r in left} == {a: 1, b: None, c: None, d: keep, e: keep}
+
+
 def test_directory_splits_only_overfull_buckets(spark):
     entries = spark.createDataFrame([(k << 56,) for k in range(64)] + [(-(1 << 63),)], "key long")
     slots, bits = exact.directory(entries, 8)
