@@ -1,10 +1,9 @@
 """Remove word sequences that repeat anywhere in the corpus.
 
-Lengths double level by level.  At the first level every window of half the wanted length is
-hashed, and each window of the full length is filed under the least of the hashes inside it, so
-that equal windows are filed together and neighbours mostly share a file entry.  Only under
-entries that occur more than once are windows of twice the length compared; those that repeat
-mark their words for removal.
+Every window of the wanted length is hashed and filed under the least of the hashes of the
+windows of half that length inside it, so that equal windows are filed together and neighbours
+mostly share a file entry.  Windows filed together are compared; those that repeat mark their
+words for removal.
 """
 
 from __future__ import annotations
