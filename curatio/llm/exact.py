@@ -1,9 +1,9 @@
-"""Exact duplicates by an extendible-hash index kept in shared files.
+"""Exact duplicates, with an extendible-hash index of the distinct texts kept in shared files.
 
-The index has one entry per distinct text.  Its directory addresses buckets by the leading
-bits of the text's hash; while a bucket holds too many entries, the directory doubles there
-and the bucket splits.  Tasks own ranges of hash values: each chains the texts that share a
-hash, and texts count as equal only when their bytes are.
+Texts are grouped by their whole bytes, and the index has one entry for each group.  Its
+directory addresses buckets by the leading bits of the text's hash; while a bucket holds too
+many entries, the directory doubles there and the bucket splits.  Texts that share a hash are
+chained.  Documents find their entry by hash and SHA-256.
 """
 
 from __future__ import annotations
