@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 #: Text bytes handled at once; longer single texts are still handled whole.
 SLICE_BYTES = 4 << 20
@@ -129,3 +130,30 @@ def sliding(values: np.ndarray, width: int, pick=np.minimum) -> np.ndarray:
         out = pick(out[: len(out) - step], out[step:])
         have += step
     return out
+
+
+def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A hash of each pair of hashes; ``sliding(hashes, n, joined)`` hashes every run of ``n`` values."""
+    return mix(first * _U(_RUN_BASE) + second)
+
+
+#: Longer words are hashed one by one.
+_LONG_WORD = 128
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], _U)
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word's bytes, mixed after every eight of them, so that no pattern of bytes makes words collide."""
+    size = ends - starts
+    out = mix(size.astype(_U) + _U(_BASE))
+    blocks = np.lib.stride_tricks.sliding_window_view(np.concatenate([data, np.zeros(8, np.uint8)]), 8)
+    left = np.flatnonzero(size <= _LONG_WORD)
+    for i in range(0, _LONG_WORD, 8):
+        left = left[size[left] > i]
+        if not len(left):
+            break
+        block = blocks[starts[left] + i].view(_U)[:, 0] & _LOW_BYTES[np.minimum(size[left] - i, 8)]
+        out[left] = joined(out[left], block)
+    for i in np.flatnonzero(size > _LONG_WORD).tolist():
+        out[i] = xxhash.xxh64_intdigest(data[starts[i] : ends[i]].tobytes())
+    return out
