@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curatio.llm import exact, hmm, languages, mixing, pieces, quality, simhash, substrings, suffixes, toxicity
+from curatio.llm import exact, hmm, languages, mixing, pieces, quality, resemblance, simhash, substrings, suffixes, toxicity
 from curatio.llm.frames import held_out, stored
 
 
@@ -35,6 +35,11 @@ def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     return simhash.find_near_copies(_documents(spark, source_dir))
 
 
+def similar_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each document its number of shingles and its group of documents with mostly the same ones."""
+    return resemblance.link_similar(_documents(spark, source_dir))
+
+
 def toxicity_machine(spark: SparkSession, source_dir: str) -> toxicity.FactorizationMachine:
     """A machine learned from the labelled documents outside the held-out fifth."""
     labels = _labels(spark, source_dir).select("doc_id", "toxic")
