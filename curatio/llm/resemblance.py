@@ -6,7 +6,7 @@ under it are candidates.  Those that share no prefix token under the second or t
 struck off, and only the rest have their whole sets compared.
 
 Groups of many similar documents are not compared pair by pair.  Under each token every document
-is compared with one first; after that only documents not yet connected are.
+is compared with a few others first; after that only documents not yet connected are.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curatio.llm.frames import map_texts, name, stored
@@ -26,6 +26,8 @@ from curatio.llm.words import LOWER, find_words, joined, mix, slices, sliding, t
 #: this many tokens stands out however large the corpus is.
 CELLS = 1 << 16
 ORDERS = 3
+#: So many neighbours under a token are compared before all those not connected yet.
+NEIGHBOURS = 3
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -59,11 +61,8 @@ def token_counts(docs: DataFrame, words: int, text: str = "text") -> np.ndarray:
 def prefix(tokens: np.ndarray, order: int, levels: np.ndarray, percent: int) -> np.ndarray:
     """The tokens of which a set shares at least one with every set whose similarity is ``percent`` or more: its first few in an order."""
     n = len(tokens)
-    size = n - -(-percent * n // 100) + 1 if n else 0
-    if size >= n:
-        return tokens
     rank = levels[tokens % np.uint64(CELLS)] << np.uint64(58) | mix(tokens + np.uint64(order)) >> np.uint64(6)
-    return tokens[np.argpartition(rank, size - 1)[:size]]
+    return tokens[np.argsort(rank)[: n - -(-percent * n // 100) + 1]]
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -89,7 +88,16 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         near = near.filter(F.arrays_overlap(f"{c}_a", f"{c}_b"))
     whole = both(near.select("a", "b"), ["tokens"])
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return whole.filter(100 * common >= percent * (F.size("tokens_a") + F.size("tokens_b") - common)).select("a", "b")
+    return stored(whole.filter(100 * common >= percent * (F.size("tokens_a") + F.size("tokens_b") - common)).select("a", "b"))
+
+
+def _possible(percent: int) -> Column:
+    """Whether two sets that share a token can be similar, by their sizes ``n`` and the token's places ``at`` in their orders.
+
+    What they share from their first common token on is at most what follows it in either.
+    """
+    rest = 1 + F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    return (100 + percent) * rest >= percent * (F.col("n_a") + F.col("n_b"))
 
 
 def link_similar(docs: DataFrame, words: int = 4, percent: int = 85, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -108,37 +116,45 @@ def link_similar(docs: DataFrame, words: int = 4, percent: int = 85, doc_id: str
 
     marked = stored(map_texts(docs, "n_shingles long, set long, first array<long>", mark, text, [doc_id]))
     # documents with equal sets are one from here on
-    alike = stored(marked.filter("n_shingles > 0").groupBy("set", "n_shingles").agg(F.min(name(doc_id)).alias("least"), F.first("first").alias("first")))
-
-    under = Window.partitionBy("token").orderBy("set")
-    posted = alike.select("set", "n_shingles", F.explode("first").alias("token"))
-    posted = posted.select("*", F.first("set").over(under).alias("leader"), F.lead("set").over(under).alias("next"))
-    shared = stored(posted.filter("set != leader or next is not null").select("token", "set", "n_shingles", "leader"))
-
-    wanted = alike.join(shared.select("set").distinct(), "set", "left_semi").select("set", "least")
-
-    def whole(texts: pa.Array) -> list:
-        sets = shingle_sets(texts, words)
-        return [np.array([_set_hash(x) for x in sets], np.uint64).view(np.int64), *(_lists([prefix(x, i, levels, percent) for x in sets]) for i in range(1, ORDERS)), _lists(sets)]
-
-    chosen = docs.select(name(doc_id).alias("id"), name(text).alias("body"))
-    chosen = chosen.join(wanted.select("least").distinct(), F.col("id").eqNullSafe(F.col("least")), "left_semi")
-    fields = ", ".join(["set long", *(f"order_{i} array<long>" for i in range(1, ORDERS)), "tokens array<long>"])
-    sets = stored(map_texts(chosen, fields, whole, "body", []).join(wanted, "set", "left_semi").dropDuplicates(["set"]))
-
-    def fits(one: str, other: str):
-        return 100 * F.least(one, other) >= percent * F.greatest(one, other)
-
-    first = shared.filter("set != leader").select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct()
-    links = stored(similar_pairs(first, sets, percent))
-    grouped = components(links)
-    open_sets = stored(shared.join(grouped.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set")))
-    mixed = open_sets.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("token")
-    one, other = (open_sets.join(mixed, "token").select("token", F.col("set").alias(s), F.col("root").alias(f"root_{s}"), F.col("n_shingles").alias(f"n_{s}"), F.col("leader").alias(f"leader_{s}")) for s in "ab")
-    apart = one.join(other, "token").filter("a < b and root_a != root_b and leader_a != a").filter(fits("n_a", "n_b")).select("a", "b").distinct()
-    links = links.unionAll(similar_pairs(stored(apart), sets, percent))
-
-    rooted = alike.join(components(links).withColumnRenamed("node", "set"), "set", "left").select("set", "least", F.coalesce("root", "set").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("least").alias("component"))
-    found = marked.join(rooted.join(smallest, "root").select("set", "component"), "set", "left")
+    alike = stored(marked.filter("n_shingles > 0").groupBy("set").agg(F.min(name(doc_id)).alias("least"), F.first(F.struct("n_shingles", "first")).alias("f")))
+
+    posted = alike.select("set", F.col("f.n_shingles").alias("n"), F.posexplode("f.first").alias("at", "token"))
+    by_size = Window.partitionBy("token").orderBy("n", "set")
+    near_size = (100 * F.lag("n").over(by_size) >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.lead("n").over(by_size))
+    shared = stored(posted.withColumn("near_size", near_size).filter("near_size").drop("near_size"))
+
+    def sided(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select("token", *(F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != "token"))
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs.filter(_possible(percent)).select(F.least("set_a", "set_b").alias("a"), F.greatest("set_a", "set_b").alias("b")).distinct())
+        met = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+        return similar_pairs(pairs, stored(whole_sets(docs, alike.join(met, "set", "left_semi"))), percent)
+
+    def whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+        def whole(texts: pa.Array) -> list:
+            sets = shingle_sets(texts, words)
+            return [np.array([_set_hash(x) for x in sets], np.uint64).view(np.int64), *(_lists([prefix(x, i, levels, percent) for x in sets]) for i in range(1, ORDERS)), _lists(sets)]
+
+        wanted = stored(wanted.select("set", "least"))
+        chosen = docs.select(name(doc_id).alias("id"), name(text).alias("body"))
+        chosen = chosen.join(wanted.select("least").distinct(), F.col("id").eqNullSafe(F.col("least")), "left_semi")
+        fields = ", ".join(["set long", *(f"order_{i} array<long>" for i in range(1, ORDERS)), "tokens array<long>"])
+        return map_texts(chosen, fields, whole, "body", []).join(wanted, "set", "left_semi").dropDuplicates(["set"])
+
+    along = Window.partitionBy("token").orderBy("set")
+    row = F.struct("set", "n", "at")
+    others = F.array(F.first(row).over(along), *(F.lead(row, i).over(along) for i in range(1, NEIGHBOURS + 1)))
+    beside = shared.select(row.alias("a"), others.alias("others")).select("a", F.explode("others").alias("b"))
+    links = compare(beside.filter("a.set != b.set").select(*(F.col(f"{s}.{c}").alias(f"{c}_{s}") for s in "ab" for c in ("set", "n", "at"))))
+
+    grouped = components(links).select(F.col("node").alias("set"), "root")
+    rooted = stored(shared.join(grouped, "set", "left").withColumn("root", F.coalesce("root", "set")))
+    mixed = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("token")
+    apart = rooted.join(mixed, "token", "left_semi")
+    links = links.unionAll(compare(sided(apart, "a").join(sided(apart, "b"), "token").filter("set_a < set_b and root_a != root_b")))
+
+    grouped = alike.join(components(links).select(F.col("node").alias("set"), "root"), "set", "left").select("set", "least", F.coalesce("root", "set").alias("root"))
+    smallest = grouped.groupBy("root").agg(F.min("least").alias("component"))
+    found = marked.join(grouped.join(smallest, "root").select("set", "component"), "set", "left")
     return found.select(name(doc_id), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(name(doc_id)).alias("component_id"))

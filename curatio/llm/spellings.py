@@ -31,26 +31,31 @@ def count_words(docs: DataFrame, shortest: int = 7, fewest: int = 2, text: str =
     return words.groupBy("word").agg(F.count("*").alias("n")).filter(F.col("n") >= fewest)
 
 
-def signatures(word: Column) -> Column:
+def letter_parts(word: Column) -> Column:
+    """The word's letters in each part of the alphabet, sorted."""
+    letters = F.array_sort(F.transform(F.filter(F.split(word, ""), lambda c: c != ""), lambda c: F.concat(F.pmod(F.xxhash64(c), F.lit(PARTS)).cast("string"), c)))
+    dealt = F.array_join(letters, "")
+    return F.array(*(F.regexp_replace(dealt, f"{part}(.)|..", "$1") for part in range(PARTS)))
+
+
+def signatures(word: Column, parts: Column) -> Column:
     """Hashes of which any two words one edit apart share at least one.
 
     The halves are as long as the shorter word of a pair guarantees, which may be this word or one letter shorter.
     """
-    letters = F.filter(F.split(word, ""), lambda c: c != "")
-    dealt = F.array_sort(F.transform(letters, lambda c: F.concat(F.pmod(F.xxhash64(c), F.lit(PARTS)).cast("string"), c)))
-    parts = [F.array_join(F.filter(dealt, lambda c: c.startswith(part)), "") for part in map(str, range(PARTS))]
     made = []
     for shorter in (0, 1):
         half = F.floor((F.length(word) - shorter) / 2).cast("int")
         for side, kept in enumerate((F.left(word, half), F.right(word, half))):
             for same in combinations(range(PARTS), PARTS - EDITED_PARTS):
-                made.append(F.xxhash64(F.lit(side), F.lit(same[0]), F.lit(same[-1]), kept, *(parts[i] for i in same)))
+                made.append(F.xxhash64(F.lit(side), kept, *(x for i in same for x in (F.lit(i), parts[i]))))
     return F.array_distinct(F.array(*made))
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of ``word`` and ``near`` that are one inserted, deleted or replaced letter apart, both ways round, with ``near_n``."""
-    signed = stored(words.select("word", "n", F.explode(signatures(F.col("word"))).alias("signature")))
+    parted = stored(words.select("word", "n", letter_parts(F.col("word")).alias("parts")))
+    signed = stored(parted.select("word", "n", F.explode(signatures(F.col("word"), F.col("parts"))).alias("signature")))
     one, other = (signed.select("signature", F.col("word").alias(f"word_{i}"), F.col("n").alias(f"n_{i}")) for i in "ab")
     pairs = one.join(other, "signature").filter("word_a < word_b").filter(F.levenshtein("word_a", "word_b", 1) == 1)
     pairs = stored(pairs.select("word_a", "n_a", "word_b", "n_b").distinct())
