@@ -3,7 +3,8 @@
 If two sets are similar enough, then under any common order of all tokens they share one of their
 first few.  The first order has rare tokens in front: documents that share a token of their prefix
 under it are candidates.  Those that share no prefix token under the second or the third order are
-struck off, and only the rest have their whole sets compared.
+struck off, and so are those that differ in too many parity bits, one or two for each token.  Only
+the rest have their whole sets compared.
 
 Groups of many similar documents are not compared pair by pair.  Under each token every document
 is compared with a few others first; after that only documents not yet connected are.
@@ -26,6 +27,7 @@ from curatio.llm.words import LOWER, find_words, joined, mix, slices, sliding, t
 #: this many tokens stands out however large the corpus is.
 CELLS = 1 << 16
 ORDERS = 3
+FURTHER = [f"order_{i}" for i in range(1, ORDERS)]
 #: So many neighbours under a token are compared before all those not connected yet.
 NEIGHBOURS = 3
 
@@ -65,29 +67,60 @@ def prefix(tokens: np.ndarray, order: int, levels: np.ndarray, percent: int) ->
     return tokens[np.argsort(rank)[: n - -(-percent * n // 100) + 1]]
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
+def _lists(arrays: list[np.ndarray], kind: type = np.int64) -> pa.Array:
     at = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate([*arrays, np.zeros(0, np.uint64)]).view(np.int64)))
+    return pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate([*arrays, np.zeros(0, np.uint64)]).astype(kind)))
 
 
 def _set_hash(tokens: np.ndarray) -> np.uint64:
     return mix(np.array([mix(tokens).sum(dtype=np.uint64) + np.uint64(len(tokens))]))[0]
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the distinct ``pairs`` (``a``, ``b``) of sets that share prefix tokens in all further orders and are similar."""
+def _hashes(sets: list[np.ndarray]) -> np.ndarray:
+    return np.array([_set_hash(x) for x in sets], np.uint64).view(np.int64)
+
+
+def parities(tokens: np.ndarray) -> bytes:
+    """A bit for each of so many cells as the set has tokens (rounded up to a power of two): whether it holds an odd number of them."""
+    cells = 1 << max(6, (len(tokens) - 1).bit_length())
+    return np.packbits(np.bincount((tokens % np.uint64(cells)).astype(np.int64), minlength=cells) & 1).tobytes()
+
+
+def fewest_different(a: bytes, b: bytes) -> int:
+    """How many tokens at least are in only one of two sets, by their parities: each such token changes one bit."""
+    while len(a) != len(b):
+        a, b = sorted((a, b), key=len)
+        half = len(b) // 2
+        b = (int.from_bytes(b[:half]) ^ int.from_bytes(b[half:])).to_bytes(half)
+    return (int.from_bytes(a) ^ int.from_bytes(b)).bit_count()
+
+
+def _beside(pairs: DataFrame, sets: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) with columns of both sets."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("set").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+    return pairs
+
+
+def promising_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the ``pairs`` of sets that share prefix tokens in all further orders and may differ little enough."""
 
-    def both(df: DataFrame, columns: list[str]) -> DataFrame:
-        for side in "ab":
-            df = df.join(sets.select(F.col("set").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
-        return df
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, a, b = (batch.column(c).to_pylist() for c in ("sizes", "parities_a", "parities_b"))
+            near = [(100 + percent) * fewest_different(x, y) <= (100 - percent) * n for n, x, y in zip(sizes, a, b, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    orders = [f"order_{i}" for i in range(1, ORDERS)]
-    near = both(pairs, orders)
-    for c in orders:
+    near = _beside(pairs, sets, ["n", "parities", *FURTHER])
+    for c in FURTHER:
         near = near.filter(F.arrays_overlap(f"{c}_a", f"{c}_b"))
-    whole = both(near.select("a", "b"), ["tokens"])
+    return stored(near.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("sizes"), "parities_a", "parities_b").mapInArrow(check, "a long, b long"))
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the ``pairs`` of sets that are similar, by their whole ``tokens``."""
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
+    whole = _beside(pairs, sets, ["tokens"])
     return stored(whole.filter(100 * common >= percent * (F.size("tokens_a") + F.size("tokens_b") - common)).select("a", "b"))
 
 
@@ -112,13 +145,16 @@ def link_similar(docs: DataFrame, words: int = 4, percent: int = 85, doc_id: str
 
     def mark(texts: pa.Array) -> list:
         sets = shingle_sets(texts, words)
-        return [np.array([len(x) for x in sets], np.int64), np.array([_set_hash(x) for x in sets], np.uint64).view(np.int64), _lists([prefix(x, 0, levels, percent) for x in sets])]
+        # half of a token's bits suffice for the further orders, which only strike pairs off
+        further = (_lists([prefix(x, i, levels, percent) for x in sets], np.int32) for i in range(1, ORDERS))
+        return [np.array([len(x) for x in sets], np.int64), _hashes(sets), _lists([prefix(x, 0, levels, percent) for x in sets]), *further, pa.array(map(parities, sets))]
 
-    marked = stored(map_texts(docs, "n_shingles long, set long, first array<long>", mark, text, [doc_id]))
+    fields = ["n_shingles long", "set long", "first array<long>", *(f"{c} array<int>" for c in FURTHER), "parities binary"]
+    marked = stored(map_texts(docs, ", ".join(fields), mark, text, [doc_id]))
     # documents with equal sets are one from here on
-    alike = stored(marked.filter("n_shingles > 0").groupBy("set").agg(F.min(name(doc_id)).alias("least"), F.first(F.struct("n_shingles", "first")).alias("f")))
+    alike = stored(marked.filter("n_shingles > 0").groupBy("set").agg(F.min(name(doc_id)).alias("least"), F.first(F.struct(F.col("n_shingles").alias("n"), "first", *FURTHER, "parities")).alias("f")).select("set", "least", "f.*"))
 
-    posted = alike.select("set", F.col("f.n_shingles").alias("n"), F.posexplode("f.first").alias("at", "token"))
+    posted = alike.select("set", "n", F.posexplode("first").alias("at", "token"))
     by_size = Window.partitionBy("token").orderBy("n", "set")
     near_size = (100 * F.lag("n").over(by_size) >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.lead("n").over(by_size))
     shared = stored(posted.withColumn("near_size", near_size).filter("near_size").drop("near_size"))
@@ -127,20 +163,20 @@ def link_similar(docs: DataFrame, words: int = 4, percent: int = 85, doc_id: str
         return rows.select("token", *(F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != "token"))
 
     def compare(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs.filter(_possible(percent)).select(F.least("set_a", "set_b").alias("a"), F.greatest("set_a", "set_b").alias("b")).distinct())
-        met = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-        return similar_pairs(pairs, stored(whole_sets(docs, alike.join(met, "set", "left_semi"))), percent)
+        pairs = pairs.filter(_possible(percent)).select(F.least("set_a", "set_b").alias("a"), F.greatest("set_a", "set_b").alias("b")).distinct()
+        pairs = promising_pairs(stored(pairs), alike, percent)
+        return similar_pairs(pairs, whole_sets(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()), percent)
+
+    def whole_sets(sets: DataFrame) -> DataFrame:
+        wanted = stored(alike.select("set", "least").join(sets, "set", "left_semi"))
+        chosen = docs.select(name(doc_id).alias("id"), name(text).alias("body"))
+        chosen = chosen.join(wanted.select("least").distinct(), F.col("id").eqNullSafe(F.col("least")), "left_semi")
 
-    def whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         def whole(texts: pa.Array) -> list:
             sets = shingle_sets(texts, words)
-            return [np.array([_set_hash(x) for x in sets], np.uint64).view(np.int64), *(_lists([prefix(x, i, levels, percent) for x in sets]) for i in range(1, ORDERS)), _lists(sets)]
+            return [_hashes(sets), _lists(sets)]
 
-        wanted = stored(wanted.select("set", "least"))
-        chosen = docs.select(name(doc_id).alias("id"), name(text).alias("body"))
-        chosen = chosen.join(wanted.select("least").distinct(), F.col("id").eqNullSafe(F.col("least")), "left_semi")
-        fields = ", ".join(["set long", *(f"order_{i} array<long>" for i in range(1, ORDERS)), "tokens array<long>"])
-        return map_texts(chosen, fields, whole, "body", []).join(wanted, "set", "left_semi").dropDuplicates(["set"])
+        return stored(map_texts(chosen, "set long, tokens array<long>", whole, "body", []).join(wanted, "set", "left_semi").dropDuplicates(["set"]))
 
     along = Window.partitionBy("token").orderBy("set")
     row = F.struct("set", "n", "at")
