@@ -157,7 +157,10 @@ def link_similar(docs: DataFrame, words: int = 4, percent: int = 85, doc_id: str
     posted = alike.select("set", "n", F.posexplode("first").alias("at", "token"))
     by_size = Window.partitionBy("token").orderBy("n", "set")
     near_size = (100 * F.lag("n").over(by_size) >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.lead("n").over(by_size))
-    shared = stored(posted.withColumn("near_size", near_size).filter("near_size").drop("near_size"))
+    held = F.count("*").over(Window.partitionBy("token"))
+    shared = stored(posted.withColumn("near_size", near_size).filter("near_size").drop("near_size").withColumn("held", held))
+    # a text of which many others are altered copies shares more tokens with them than they do with each other
+    shared = stored(shared.join(shared.groupBy("set").agg(F.sum("held").alias("central")), "set").drop("held"))
 
     def sided(rows: DataFrame, side: str) -> DataFrame:
         return rows.select("token", *(F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != "token"))
@@ -178,7 +181,7 @@ def link_similar(docs: DataFrame, words: int = 4, percent: int = 85, doc_id: str
 
         return stored(map_texts(chosen, "set long, tokens array<long>", whole, "body", []).join(wanted, "set", "left_semi").dropDuplicates(["set"]))
 
-    along = Window.partitionBy("token").orderBy("set")
+    along = Window.partitionBy("token").orderBy(F.desc("central"), "set")
     row = F.struct("set", "n", "at")
     others = F.array(F.first(row).over(along), *(F.lead(row, i).over(along) for i in range(1, NEIGHBOURS + 1)))
     beside = shared.select(row.alias("a"), others.alias("others")).select("a", F.explode("others").alias("b"))
