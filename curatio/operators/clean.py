@@ -23,6 +23,7 @@ __all__ = [
     "clean_artist_name",
     "single_flag",
     "genre_tokens",
+    "nationality_tokens",
 ]
 
 
@@ -65,12 +66,17 @@ def _tokens(c: Column, delimiter_regex: str, lower: bool) -> Column:
     return F.filter(parts, lambda t: t != "")
 
 
+def nationality_tokens(c: Column) -> Column:
+    """The non-empty, stripped tokens of a '/'-separated list of nationalities."""
+    return _tokens(c, "/", lower=False)
+
+
 def explode_nationalities(raw_artist_nationalities: DataFrame) -> DataFrame:
     """One row per non-empty stripped '/'-separated nationality token, token_no counting kept tokens."""
     return raw_artist_nationalities.select(
         "src_pos",
         clean_artist_name(F.col("artist_name")).alias("artist_name"),
-        F.posexplode(_tokens(F.col("nationality"), "/", lower=False)).alias("token_no", "nationality"),
+        F.posexplode(nationality_tokens(F.col("nationality"))).alias("token_no", "nationality"),
     ).select("src_pos", "token_no", "artist_name", "nationality")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curatio.functions.text import blank_as_null
 from curatio.functions.vocab import UNKNOWN_GENRES
 
 HIT_ORDER = ("batch_no", "page_no", "position")
@@ -56,8 +57,11 @@ def search_extract_short(hits: DataFrame) -> DataFrame:
     return dedup_playlist_hits(hits).select("url", "name", "owner", "tracks_count")
 
 
-def flatten_playlist_items(pages: DataFrame) -> DataFrame:
-    """One row per item with a non-null track, all fetches kept (fetched_at is part of the key)."""
+def flatten_playlist_items(pages: DataFrame, with_artists: bool = False) -> DataFrame:
+    """One row per item with a non-null track, all fetches kept (fetched_at is part of the key).
+
+    ``with_artists`` keeps the list of artists as crawled, whose names may hold commas.
+    """
     items = pages.select(
         "playlist_id", "page_no", "fetched_at", "playlist_name", F.posexplode("items").alias("position", "item")
     ).filter(F.col("item.track").isNotNull())
@@ -80,6 +84,7 @@ def flatten_playlist_items(pages: DataFrame) -> DataFrame:
         F.col(f"{t}.album.name").alias("album_name"),
         F.col(f"{t}.album.release_date").alias("release_date"),
         "playlist_name",
+        *([F.col(f"{t}.artists").alias("artists")] if with_artists else []),
     )
 
 
@@ -120,20 +125,24 @@ def _with_artist_set(items: DataFrame) -> DataFrame:
     return items.withColumn("artist_set", F.array_sort(F.array_distinct("artist_id_list")))
 
 
+def _with_genres(items: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The items with ``genres``, resolved once per distinct set of artist ids.
+
+    The sets are few compared with items, and a star artist's many appearances share one lookup.
+    """
+    items = _with_artist_set(items)
+    genres = _genres_by_artist_set(items.select("artist_set").distinct(), artist_genres(lookups))
+    return items.join(genres, "artist_set", "left").withColumn("genres", F.coalesce("genres", F.lit(UNKNOWN_GENRES)))
+
+
 def track_extract(pages: DataFrame, lookups: DataFrame, with_fetched_at: bool = False) -> DataFrame:
     """The flat track extract: items of the latest page fetches with their artists' genres.
 
-    Genres are resolved once per distinct set of artist ids (not per item): the
-    sets are few compared with items, and a star artist's many appearances share
-    one lookup.  ``with_fetched_at`` keeps the kept fetch's time (for upserts).
+    ``with_fetched_at`` keeps the kept fetch's time (for upserts).
     """
-    items = _with_artist_set(flatten_playlist_items(latest_page_fetches(pages)))
-    sets = items.select("artist_set").distinct()
-    genres = _genres_by_artist_set(sets, artist_genres(lookups))
-    return items.join(genres, "artist_set", "left").select(
+    return _with_genres(flatten_playlist_items(latest_page_fetches(pages)), lookups).select(
         "playlist_id", "page_no", "position", "track_id", "track_name", "track_uri", "spotify_url",
-        "artist_ids", "artist_names", "album_id", "album_name", "release_date", "playlist_name",
-        F.coalesce("genres", F.lit(UNKNOWN_GENRES)).alias("genres"),
+        "artist_ids", "artist_names", "album_id", "album_name", "release_date", "playlist_name", "genres",
         *(["fetched_at"] if with_fetched_at else []),
     )
 
@@ -150,3 +159,78 @@ def enrich_track_genres(items: DataFrame, lookups: DataFrame) -> DataFrame:
     return rows.select("track_id").distinct().join(genres, "track_id", "left").select(
         "track_id", F.coalesce("genres", F.lit(UNKNOWN_GENRES)).alias("genres")
     )
+
+
+# ---------------------------------------------------------------- model inputs
+
+#: The place of a crawled row: what was fetched, listed and credited first comes first.
+CRAWL_ORDER = ("fetched_at", "playlist_id_1", "page_no", "position", "artist_no")
+
+
+def crawled_playlists(search_pages: DataFrame) -> DataFrame:
+    """The search extract in the shape of the raw playlist table, keeping the place of each hit (``HIT_ORDER``)."""
+    hits = dedup_playlist_hits(flatten_playlist_search(search_pages))
+    return hits.filter(blank_as_null(F.col("playlist_id")).isNotNull()).select(
+        F.col("playlist_id").alias("spotify_playlist_id"),
+        F.col("name").alias("playlist_name"),
+        F.col("owner").alias("playlist_owner"),
+        F.col("tracks_count").alias("number_of_tracks"),
+        F.col("saves_count").alias("number_of_followers"),
+        F.col("url").alias("spotify_playlist_url"),
+        "is_public",
+        *HIT_ORDER,
+    )
+
+
+def crawled_tracks(item_pages: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The items of the latest page fetches in the shape of the raw track table: one row per item and listed artist.
+
+    Names are taken from the artist list, so one with a comma stays whole; an item without artists gives one row
+    with a null artist.  ``CRAWL_ORDER`` tells the rows apart and which of them is first.
+    """
+    items = _with_genres(flatten_playlist_items(latest_page_fetches(item_pages), with_artists=True), lookups)
+    credited = items.select("*", F.posexplode_outer("artists").alias("place", "artist"))
+    return credited.select(
+        F.col("track_id").alias("spotify_track_id"),
+        "track_name",
+        F.col("artist.name").alias("artist_name"),
+        "album_name",
+        F.col("album_id").alias("spotify_album_id"),
+        "release_date",
+        F.col("genres").alias("genre_name"),
+        "playlist_name",
+        F.col("playlist_id").alias("playlist_id_1"),
+        "fetched_at", "page_no", "position",
+        F.coalesce("place", F.lit(0)).alias("artist_no"),
+    )
+
+
+# ---------------------------------------------------------------- what is left to fetch
+
+
+def crawl_worklist(search_pages: DataFrame, item_pages: DataFrame, lookups: DataFrame) -> DataFrame:
+    """(kind, id, next_page): playlists with a page still to fetch, and artists whose genres were never looked up.
+
+    The lowest missing page is 0 or follows a fetched one, so only those are looked at, however long the range.
+    Of a page fetched again only the latest fetch counts.
+    """
+    track_artists = F.transform("items", lambda i: F.coalesce(F.transform(i.track.artists, lambda a: a.id), F.array().cast("array<string>")))
+    fetched = item_pages.select("playlist_id", "page_no", "fetched_at", F.col("next").isNotNull().alias("more"), F.array_distinct(F.flatten(track_artists)).alias("artists"))
+    newest = fetched.groupBy("playlist_id", "page_no").agg(F.max("fetched_at").alias("fetched_at"))
+    kept = fetched.join(newest, ["playlist_id", "page_no", "fetched_at"], "left_semi")
+    pages = kept.groupBy("playlist_id", "page_no").agg(F.max("more").alias("more"))
+    wanted = pages.select("playlist_id", (F.col("page_no") + 1).alias("page_no"))
+    last = pages.groupBy("playlist_id").agg(F.max("page_no").alias("last"), F.max_by("more", "page_no").alias("more"))
+    started = pages.select("playlist_id").distinct().select("playlist_id", F.lit(0).alias("page_no"))
+    missing = wanted.unionByName(started).join(pages.select("playlist_id", "page_no"), ["playlist_id", "page_no"], "left_anti")
+    lowest = missing.groupBy("playlist_id").agg(F.min("page_no").alias("page"))
+    partly = lowest.join(last, "playlist_id").filter("page <= last or more").select(F.col("playlist_id").alias("id"), "page")
+
+    found = flatten_playlist_search(search_pages).filter(F.col("playlist_id").isNotNull()).select(F.col("playlist_id").alias("id")).distinct()
+    unseen = found.join(pages.select(F.col("playlist_id").alias("id")), "id", "left_anti").select("id", F.lit(0).alias("page"))
+    playlists = partly.unionByName(unseen).select(F.lit("playlist").alias("kind"), "id", F.col("page").cast("long").alias("next_page"))
+
+    artists = kept.select(F.explode("artists").alias("id")).filter("id is not null").distinct()
+    looked_up = lookups.select(F.explode("artists").alias("artist")).select(F.col("artist.id").alias("id"))
+    unknown = artists.join(looked_up, "id", "left_anti")
+    return playlists.unionByName(unknown.select(F.lit("artist").alias("kind"), "id", F.lit(None).cast("long").alias("next_page")))

@@ -100,12 +100,12 @@ def track_artist_pairs(staged: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- entities
 
 
-def build_playlists(raw_playlists: DataFrame) -> DataFrame:
+def build_playlists(raw_playlists: DataFrame, order: Sequence[str] = SRC_ORDER) -> DataFrame:
     cols = ["playlist_name", "playlist_owner", "number_of_tracks", "number_of_followers", "spotify_playlist_url", "is_public"]
     clean = blank_to_null(raw_playlists)
     return (
         clean.groupBy("spotify_playlist_id")
-        .agg(first_by(SRC_ORDER, *cols).alias("f"))
+        .agg(first_by(order, *cols).alias("f"))
         .select("spotify_playlist_id", *[F.col(f"f.{c}").alias(c) for c in cols])
     )
 
@@ -220,8 +220,8 @@ def match_playlists_by_name(staged: DataFrame, playlists: DataFrame) -> DataFram
 # ---------------------------------------------------------------- constraints
 
 
-def constraint_rejects(staged: DataFrame, playlists: DataFrame, artists: DataFrame) -> DataFrame:
-    """(src_pos, reason) for each broken key, reference or length rule of a raw track row."""
+def constraint_rejects(staged: DataFrame, playlists: DataFrame, artists: DataFrame, order: Sequence[str] = SRC_ORDER) -> DataFrame:
+    """The row's place (by default ``src_pos``) and ``reason`` for each broken key, reference or length rule of a raw track row."""
     pl = playlists.select(F.col("spotify_playlist_id").alias("playlist_id_1"), F.lit(True).alias("_known_playlist"))
     ar = artists.select("artist_name", F.lit(True).alias("_known_artist"))
     checked = staged.join(pl, "playlist_id_1", "left").join(ar, "artist_name", "left")
@@ -232,7 +232,7 @@ def constraint_rejects(staged: DataFrame, playlists: DataFrame, artists: DataFra
         F.when(F.length("track_name") > MAX_NAME_LENGTH, F.lit("name_too_long")),
         F.when(F.length("album_name") > MAX_NAME_LENGTH, F.lit("album_name_too_long")),
     )
-    return checked.select("src_pos", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"))
+    return checked.select(*order, F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"))
 
 
 # ---------------------------------------------------------------- insertion and keys

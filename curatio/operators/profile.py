@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from curatio.functions.stats import safe_ratio
 from curatio.functions.vocab import AFRICAN_CODES, TOP_GENRES_ALLOWED
+from curatio.operators.clean import clean_artist_name, nationality_tokens
 from curatio.operators.model import Model
 from curatio.operators.views import user_curated_playlists
 
@@ -73,6 +74,20 @@ def artists_without_nationality(model: Model) -> DataFrame:
     return _count(lonely, "artists")
 
 
+def artists_to_research(model: Model, raw_artist_nationalities: DataFrame) -> DataFrame:
+    """Every artist without a nationality: why, and how many tracks and playlists are affected."""
+    held = F.max(F.coalesce(F.size(nationality_tokens(F.col("nationality"))), F.lit(0)) > 0)
+    entries = raw_artist_nationalities.groupBy(F.lower(clean_artist_name(F.col("artist_name"))).alias("name_key")).agg(held.alias("held"))
+    lonely = model.artists.join(model.artist_nationalities, "artist_id", "left_anti").select("artist_id", "artist_name", "name_key")
+    credits = model.artist_tracks.join(lonely, "artist_id", "left_semi").select("artist_id", "track_id")
+    tracks = credits.groupBy("artist_id").agg(F.count_distinct("track_id").alias("tracks"))
+    heard = credits.join(model.playlist_tracks.select("track_id", "playlist_id"), "track_id")
+    playlists = heard.groupBy("artist_id").agg(F.count_distinct("playlist_id").alias("playlists"))
+    reason = F.when(F.col("held").isNull(), "no_entry").when(F.col("held"), "unknown_nationality").otherwise("no_nationality")
+    found = lonely.join(entries, "name_key", "left").join(tracks, "artist_id", "left").join(playlists, "artist_id", "left")
+    return found.select("artist_name", reason.alias("reason"), *(F.coalesce(c, F.lit(0)).alias(c) for c in ("tracks", "playlists")))
+
+
 def _linked_codes(model: Model) -> DataFrame:
     return model.artist_nationalities.select("artist_id", "nationality_id").join(
         model.nationalities.select("nationality_id", "country_code"), "nationality_id"
@@ -147,6 +162,28 @@ def _by_year(tracks: DataFrame) -> DataFrame:
     )
 
 
+def nationality_collaborations(model: Model) -> DataFrame:
+    """How many tracks of user playlists join two nationalities, and how many of them by two different artists.
+
+    Per track and nationality only the smallest and largest artist id are kept: two nationalities are brought by one
+    artist alone just if all four are the same.
+    """
+    user_tracks = model.playlist_tracks.join(user_curated_playlists(model.playlists), "playlist_id", "left_semi").select("track_id")
+    credits = (
+        model.artist_tracks.select("track_id", "artist_id")
+        .join(user_tracks, "track_id", "left_semi")
+        .join(model.artist_nationalities.select("artist_id", "nationality"), "artist_id")
+    )
+    brought = credits.groupBy("track_id", "nationality").agg(F.min("artist_id").alias("low"), F.max("artist_id").alias("high"))
+    per_track = brought.groupBy("track_id").agg(F.array_sort(F.collect_list(F.struct("nationality", "low", "high"))).alias("all")).filter(F.size("all") > 1)
+    first = per_track.select("all", F.posexplode("all").alias("at", "a"))
+    pairs = first.select("a", F.explode(F.slice("all", F.col("at") + 2, F.size("all"))).alias("b"))
+    one_artist = (F.col("a.low") == F.col("b.high")) & (F.col("a.high") == F.col("b.low"))
+    return pairs.groupBy(F.col("a.nationality").alias("nationality_a"), F.col("b.nationality").alias("nationality_b")).agg(
+        F.count("*").alias("tracks"), F.count_if(~one_artist).alias("joint_tracks")
+    )
+
+
 def tracks_by_year(model: Model) -> DataFrame:
     return _by_year(model.tracks)
 

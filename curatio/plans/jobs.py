@@ -20,6 +20,7 @@ from curatio.operators import cohorts as K
 from curatio.operators import concentration as S
 from curatio.operators import contingency as X
 from curatio.operators import crawl as R
+from curatio.operators import ledger as L
 from curatio.operators import model as M
 from curatio.operators import profile as P
 from curatio.operators import views as V
@@ -208,6 +209,31 @@ def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.table_sizes(ms)
 
 
+def load_warehouse_from_crawl(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load (or re-load, adding nothing) the model from the stored crawl pages and report (table_name, rows)."""
+    return W.table_sizes(W.load_warehouse_from_crawl(spark, source_dir, W.model_root(spark, source_dir, "crawl-model", W.CRAWL_SOURCES)))
+
+
+def crawl_worklist(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the crawler still has to fetch: playlists from some page on, and artists to look up."""
+    return R.crawl_worklist(*(_src(spark, source_dir, n) for n in ("playlist_search_pages", "playlist_item_pages", "artist_lookups")))
+
+
+def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many rows of each input of the model took effect, and why the others did not."""
+    ms = W.warehouse_store(spark, source_dir)
+    return L.tally(
+        {
+            "raw_tracks": L.track_outcomes(ms.staged(), ms.read("playlists"), ms.read("artists")),
+            "raw_playlists": L.playlist_outcomes(_src(spark, source_dir, "raw_playlists")),
+            "countries": L.country_outcomes(_src(spark, source_dir, "countries")),
+            "raw_artist_nationalities": L.nationality_entry_outcomes(
+                _src(spark, source_dir, "raw_artist_nationalities"), ms.read("artists"), ms.read("nationalities")
+            ),
+        }
+    )
+
+
 def load_batches_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the raw_tracks batches not loaded yet, one by one, and report table sizes."""
     ms = W.load_batches_incremental(spark, source_dir, W.batch_model_root(spark, source_dir))
@@ -310,6 +336,16 @@ def artists_without_nationality(spark: SparkSession, source_dir: str) -> DataFra
     return P.artists_without_nationality(_model(spark, source_dir))
 
 
+def artists_to_research(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The artists without a nationality, with the reason and the exposure at stake."""
+    return P.artists_to_research(_model(spark, source_dir), _src(spark, source_dir, "raw_artist_nationalities"))
+
+
+def nationality_collaborations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many user-playlist tracks join each pair of nationalities."""
+    return P.nationality_collaborations(_model(spark, source_dir))
+
+
 def artist_region_split(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.artist_region_split(_model(spark, source_dir))
 

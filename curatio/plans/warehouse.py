@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curatio.operators import crawl as R
 from curatio.operators import model as M
 from curatio.operators import views as V
 from curatio.operators.model import Model
@@ -33,6 +34,7 @@ from curatio.sources import store
 from curatio.sources.tables import read_source, source_path
 
 MODEL_SOURCES = ("raw_tracks", "raw_playlists", "raw_artist_nationalities", "countries")
+CRAWL_SOURCES = ("playlist_search_pages", "playlist_item_pages", "artist_lookups", "raw_artist_nationalities", "countries")
 FULL_LOAD = -1
 
 ENTITY_IDS = {
@@ -74,6 +76,10 @@ class ModelStore:
             self._schemas[table] = self.spark.read.parquet(self.path(table)).schema
         return self.spark.read.schema(self._schemas[table]).parquet(self.path(table))
 
+    def staged(self) -> DataFrame:
+        """The cleaned raw rows of a full load with their canonical track ids."""
+        return self.spark.read.parquet(self.path(f"_staged/b={FULL_LOAD}"))
+
     def max_id(self, table: str, id_col: str) -> int:
         if not self.has(table):
             return 0
@@ -124,11 +130,11 @@ def in_parallel(tasks: Sequence[Callable[[], None]]) -> None:
             f.result()
 
 
-def load_static(ms: ModelStore, raw_playlists: DataFrame, countries: DataFrame) -> None:
+def load_static(ms: ModelStore, raw_playlists: DataFrame, countries: DataFrame, order: Sequence[str] = M.SRC_ORDER) -> None:
     """Insert the entities that do not come from raw_tracks: playlists and nationalities."""
     in_parallel(
         [
-            lambda: ms.append_new("playlists", M.build_playlists(raw_playlists), M.ENTITY_KEYS["playlists"], ENTITY_IDS["playlists"]),
+            lambda: ms.append_new("playlists", M.build_playlists(raw_playlists, order), M.ENTITY_KEYS["playlists"], ENTITY_IDS["playlists"]),
             lambda: ms.append_new("nationalities", M.build_nationalities(countries), M.ENTITY_KEYS["nationalities"], ENTITY_IDS["nationalities"]),
         ]
     )
@@ -229,13 +235,14 @@ def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {name: read_source(spark, source_dir, name) for name in MODEL_SOURCES}
 
 
-def load_full(ms: ModelStore, src: dict[str, DataFrame]) -> ModelStore:
-    """Load every raw row of ``src`` into the model of ``ms`` ('first' = lowest src_pos); rejects too."""
+def load_full(
+    ms: ModelStore, src: dict[str, DataFrame], order: Sequence[str] = M.SRC_ORDER, playlist_order: Sequence[str] = M.SRC_ORDER
+) -> ModelStore:
+    """Load every raw row of ``src`` into the model of ``ms`` ('first' = lowest in ``order``); rejects too."""
     spark = ms.spark
-    load_static(ms, src["raw_playlists"], src["countries"])
-    load_batch(ms, FULL_LOAD, src["raw_tracks"], src["raw_artist_nationalities"], M.SRC_ORDER)
-    staged = spark.read.parquet(ms.path(f"_staged/b={FULL_LOAD}"))
-    rejects = M.constraint_rejects(staged, ms.read("playlists"), ms.read("artists"))
+    load_static(ms, src["raw_playlists"], src["countries"], playlist_order)
+    load_batch(ms, FULL_LOAD, src["raw_tracks"], src["raw_artist_nationalities"], order)
+    rejects = M.constraint_rejects(ms.staged(), ms.read("playlists"), ms.read("artists"), order)
     rejects.write.mode("overwrite").parquet(ms.path("rejects"))
     store.write_marker(spark, f"{ms.root}/_complete", "full load")
     return ms
@@ -246,6 +253,21 @@ def load_warehouse(spark: SparkSession, source_dir: str, root: str) -> ModelStor
     return load_full(ModelStore(spark, root), _sources(spark, source_dir))
 
 
+def load_warehouse_from_crawl(spark: SparkSession, source_dir: str, root: str) -> ModelStore:
+    """Load the stored crawl into the model at ``root``, without extracts in between.
+
+    Search hits stand for the raw playlists, the items of each page's latest fetch for the raw tracks; "first" is what
+    was fetched first (``CRAWL_ORDER``).
+    """
+    item_pages, lookups = (read_source(spark, source_dir, n) for n in ("playlist_item_pages", "artist_lookups"))
+    src = {
+        "raw_playlists": R.crawled_playlists(read_source(spark, source_dir, "playlist_search_pages")),
+        "raw_tracks": R.crawled_tracks(item_pages, lookups),
+        **{n: read_source(spark, source_dir, n) for n in ("raw_artist_nationalities", "countries")},
+    }
+    return load_full(ModelStore(spark, root), src, R.CRAWL_ORDER, R.HIT_ORDER)
+
+
 def load_batches_incremental(
     spark: SparkSession, source_dir: str, root: str, max_batches: int | None = None
 ) -> ModelStore:
@@ -296,9 +318,9 @@ def table_sizes(ms: ModelStore) -> DataFrame:
     return union.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def model_root(spark: SparkSession, source_dir: str, kind: str = "model") -> str:
+def model_root(spark: SparkSession, source_dir: str, kind: str = "model", sources: Sequence[str] = MODEL_SOURCES) -> str:
     """Folder of the model derived from ``source_dir``, keyed by a fingerprint of its inputs."""
-    paths = [source_path(source_dir, n) for n in MODEL_SOURCES]
+    paths = [source_path(source_dir, n) for n in sources]
     return f"{store.workspace(spark)}/{kind}-{store.fingerprint(spark, paths)}"
 
 
