@@ -22,6 +22,7 @@ from curatio.operators import contingency as X
 from curatio.operators import crawl as R
 from curatio.operators import ledger as L
 from curatio.operators import model as M
+from curatio.operators import permutation as T
 from curatio.operators import profile as P
 from curatio.operators import views as V
 from curatio.plans import warehouse as W
@@ -574,6 +575,12 @@ def js_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
     return K.js_divergence(_cohort_long(spark, source_dir), dimensions=DIMENSIONS)
 
 
+def cohort_permutation_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the cohorts differ more than relabelled playlists do, per dimension."""
+    store.checkpoint_dir(spark)
+    return T.cohort_permutation_test(_cohort_long(spark, source_dir), dimensions=DIMENSIONS)
+
+
 def cohort_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     return K.cohort_shares(_cohort_long(spark, source_dir))
 
