@@ -111,7 +111,7 @@ class ModelStore:
         return store.exists(self.spark, f"{self.root}/_complete")
 
 
-def _bridge_with_ids(ms: ModelStore, bridge: str, natural: DataFrame) -> DataFrame:
+def bridge_with_ids(ms: ModelStore, bridge: str, natural: DataFrame) -> DataFrame:
     (e1, id1, b1, k1), (e2, id2, b2, k2) = BRIDGE_SIDES[bridge]
     left = ms.read(e1).select(F.col(k1).alias(b1), id1)
     right = ms.read(e2).select(F.col(k2).alias(b2), id2)
@@ -206,7 +206,7 @@ def load_batch(
         natural = bridges[name]()
         if ms.has(name):
             natural = natural.join(ms.read(name).select(*keyed), keyed, "left_anti")
-        _bridge_with_ids(ms, name, natural).write.mode("append").parquet(ms.path(name))
+        bridge_with_ids(ms, name, natural).write.mode("append").parquet(ms.path(name))
 
     # entity tables, then each bridge as soon as the entity tables it references are written
     with ThreadPoolExecutor(max_workers=len(entities) + len(bridges) + 1) as pool:

@@ -2,7 +2,7 @@
 
 Pages arrive as a file stream in any order and in any grouping.  Each
 micro-batch is flattened with the same operators as the batch extracts and
-upserted into a maintained table (:mod:`curatio.streaming.upsert`):
+landed in a table of its own partitions (:mod:`curatio.streaming.landing`):
 
 * search hits: per url, the hit first in (batch_no, page_no, position) order, so
   a page that arrives late replaces a url's hit when it comes earlier;
@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curatio.operators import crawl as R
 from curatio.sources.schemas import SOURCE_SCHEMAS
-from curatio.streaming.upsert import Keyed, read_maintained, upsert
+from curatio.streaming.landing import Keyed, land, read_landed
 
 SEARCH_COLUMNS = ["url", "playlist_id", "name", "owner", "tracks_count", "saves_count", "is_public"]
 ITEM_COLUMNS = [
@@ -53,13 +53,13 @@ def maintain_search_hits(pages: DataFrame, table: str, checkpoint: str, trigger:
     """Start keeping the deduplicated search extract at ``table`` current from a stream of search pages."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(R.flatten_playlist_search(batch), table, HITS, batch_id)
+        land(R.flatten_playlist_search(batch), table, HITS, batch_id)
 
     return _start(pages, merge, checkpoint, trigger, "search_hits")
 
 
 def search_hits_table(spark: SparkSession, table: str) -> DataFrame:
-    return read_maintained(spark, table, HITS).select(*SEARCH_COLUMNS)
+    return read_landed(spark, table, HITS).select(*SEARCH_COLUMNS)
 
 
 def maintain_playlist_items(
@@ -81,10 +81,10 @@ def maintain_playlist_items(
         # one marker row per kept fetch, so a latest fetch without tracks still replaces an older one
         markers = R.latest_page_fetches(batch).select("playlist_id", "page_no", "fetched_at")
         rows = items.unionByName(markers, allowMissingColumns=True)
-        upsert(rows, table, ITEMS, batch_id)
+        land(rows, table, ITEMS, batch_id)
 
     return _start(pages, merge, checkpoint, trigger, "playlist_items")
 
 
 def playlist_items_table(spark: SparkSession, table: str) -> DataFrame:
-    return read_maintained(spark, table, ITEMS).filter(F.col("position").isNotNull()).select(*ITEM_COLUMNS)
+    return read_landed(spark, table, ITEMS).filter(F.col("position").isNotNull()).select(*ITEM_COLUMNS)

@@ -3,21 +3,27 @@
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
+from functools import reduce
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curatio.operators import crawl as R
 from curatio.operators.model import MODEL_TABLES
+from curatio.plans import warehouse as W
 from curatio.sources.tables import read_source
 from curatio.streaming import extracts as SX
-from curatio.streaming.upsert import MERGED_PARTS, Keyed, current_parts, read_maintained, upsert
+from curatio.streaming import model as SM
+from curatio.streaming.landing import Keyed, compact, land, read_landed
 
 FIRST_HIT = Keyed(("url",), ("batch_no", "page_no", "position"), "first")
 
 
 def table_rows(spark, table, keyed, cols):
-    return sorted((tuple(r) for r in read_maintained(spark, table, keyed).select(*cols).collect()), key=repr)
+    return sorted((tuple(r) for r in read_landed(spark, table, keyed).select(*cols).collect()), key=repr)
 
 
 def test_first_rule_ignores_arrival_order_and_replays(spark):
@@ -25,11 +31,11 @@ def test_first_rule_ignores_arrival_order_and_replays(spark):
     early = spark.createDataFrame([("u1", 2, 0, 0, "late page"), (None, 2, 0, 1, "null url b")], schema)
     late = spark.createDataFrame([("u1", 1, 3, 5, "early page"), ("u2", 1, 0, 0, "two"), (None, 1, 0, 0, "null url a")], schema)
     a, b = (os.path.join(tempfile.mkdtemp(prefix="curatio-upsert-"), t) for t in "ab")
-    upsert(early, a, FIRST_HIT, 0)
-    upsert(late, a, FIRST_HIT, 1)
-    upsert(late, a, FIRST_HIT, 1)  # a replayed micro-batch
-    upsert(late, b, FIRST_HIT, 0)
-    upsert(early, b, FIRST_HIT, 1)
+    land(early, a, FIRST_HIT, 0)
+    land(late, a, FIRST_HIT, 1)
+    land(late, a, FIRST_HIT, 1)  # a replayed micro-batch
+    land(late, b, FIRST_HIT, 0)
+    land(early, b, FIRST_HIT, 1)
     cols = ["url", "name"]
     want = [(None, "null url a"), ("u1", "early page"), ("u2", "two")]
     assert sorted(table_rows(spark, a, FIRST_HIT, cols), key=repr) == sorted(want, key=repr)
@@ -40,23 +46,19 @@ def test_a_new_checkpoint_on_an_existing_table_loses_nothing(spark):
     table = os.path.join(tempfile.mkdtemp(prefix="curatio-upsert-"), "t")
     keyed = Keyed(("url",), ("v",), "latest")
     for query, key in (("one", "a"), ("two", "b"), ("two", "b")):
-        upsert(spark.createDataFrame([(key, 1)], "url string, v int"), table, keyed, 0, query=query)
+        land(spark.createDataFrame([(key, 1)], "url string, v int"), table, keyed, 0, query=query)
     assert table_rows(spark, table, keyed, ["url"]) == [("a",), ("b",)]
 
 
-def test_micro_batches_write_their_own_rows_and_parts_are_merged(spark):
-    table = os.path.join(tempfile.mkdtemp(prefix="curatio-upsert-"), "t")
+def test_a_compacted_table_takes_further_batches(spark):
+    base = tempfile.mkdtemp(prefix="curatio-landing-")
     keyed = Keyed(("k",), ("v",), "latest")
-    for batch in range(MERGED_PARTS + 1):
-        upsert(spark.createDataFrame([(batch % 3, batch), (100 + batch, 0)], "k int, v int").coalesce(1), table, keyed, batch)
-        newest = current_parts(spark, table)[-1]
-        if batch != MERGED_PARTS - 1:
-            assert newest.first == newest.last == batch
-            assert spark.read.parquet(f"{table}/data/{newest.folder}").count() == 2
-    assert [(p.first, p.last) for p in current_parts(spark, table)] == [(0, MERGED_PARTS - 1), (MERGED_PARTS, MERGED_PARTS)]
-    upsert(spark.createDataFrame([(0, 99)], "k int, v int"), table, keyed, 3)  # replayed after the merge
-    want = [(0, 15), (1, 16), (2, 14), *((100 + i, 0) for i in range(MERGED_PARTS + 1))]
-    assert sorted(map(tuple, read_maintained(spark, table, keyed).collect())) == want
+    for batch in range(5):
+        land(spark.createDataFrame([(batch % 3, batch), (100 + batch, 0)], "k int, v int"), f"{base}/t", keyed, batch)
+    compact(spark, f"{base}/t", keyed, f"{base}/small")
+    for batch in (4, 5):  # the last micro-batch is replayed after the restart
+        land(spark.createDataFrame([(batch % 3, batch), (100 + batch, 0)], "k int, v int"), f"{base}/small", keyed, batch)
+    assert table_rows(spark, f"{base}/small", keyed, ["k", "v"]) == sorted([(0, 3), (1, 4), (2, 5), *((100 + i, 0) for i in range(6))], key=repr)
 
 
 def test_latest_rule_replaces_whole_page(spark):
@@ -68,9 +70,9 @@ def test_latest_rule_replaces_whole_page(spark):
         [("p", 0, t0 + dt.timedelta(hours=1), 0, "z"), ("q", 0, t0 + dt.timedelta(hours=1), None, None)], schema
     )
     table = os.path.join(tempfile.mkdtemp(prefix="curatio-upsert-"), "t")
-    upsert(refetch, table, SX.ITEMS, 0)
-    upsert(first, table, SX.ITEMS, 1)
-    got = read_maintained(spark, table, SX.ITEMS).filter(F.col("position").isNotNull()).select("playlist_id", "position", "track_id")
+    land(refetch, table, SX.ITEMS, 0)
+    land(first, table, SX.ITEMS, 1)
+    got = read_landed(spark, table, SX.ITEMS).filter(F.col("position").isNotNull()).select("playlist_id", "position", "track_id")
     assert sorted(tuple(r) for r in got.collect()) == [("p", 0, "z")]
 
 
@@ -131,26 +133,65 @@ def test_upsert_of_shuffled_batches_equals_one_grouped_pass(spark):
         batches = [rows[i:j] for i, j in zip([0, *cuts], [*cuts, len(rows)])]
         table = os.path.join(tempfile.mkdtemp(prefix="curatio-upsert-"), "t")
         for batch_id, batch in enumerate(batches):
-            upsert(spark.createDataFrame(batch, schema), table, FIRST_HIT, batch_id)
-        got = {(r.url, r.value) for r in read_maintained(spark, table, FIRST_HIT).collect()}
+            land(spark.createDataFrame(batch, schema), table, FIRST_HIT, batch_id)
+        got = {(r.url, r.value) for r in read_landed(spark, table, FIRST_HIT).collect()}
         assert got == want, trial
 
 
-@pytest.mark.parametrize("each_batch", [True, False])
-def test_model_stream_equals_full_load(spark, sf0001, each_batch):
-    from curatio.plans import warehouse as W
-    from curatio.streaming import model as SM
+def natural(ms, table):
+    ids = [c for c in ms.read(table).columns if c in W.ENTITY_IDS.values()]
+    return Counter(map(tuple, ms.read(table).drop(*ids).select(*sorted(set(ms.read(table).columns) - set(ids))).collect()))
+
+
+def assert_same_model(streamed, full):
+    for table in MODEL_TABLES:
+        assert natural(streamed, table) == natural(full, table), table
+        if table in W.ENTITY_IDS:
+            ids = [r[0] for r in streamed.read(table).select(W.ENTITY_IDS[table]).collect()]
+            assert len(set(ids)) == len(ids) and min(ids) > 0
+
 
+def test_model_stream_equals_full_load(spark, sf0001):
     statics = tuple(read_source(spark, sf0001, n) for n in ("raw_playlists", "raw_artist_nationalities", "countries"))
     base = tempfile.mkdtemp(prefix="curatio-stream-model-")
 
-    def start(pattern):
+    def start(pattern, checkpoint="checkpoint"):
         rows = SX.read_file_stream(spark, pattern, "raw_tracks", files_per_trigger=2)
-        return SM.maintain_model(rows, *statics, f"{base}/model", f"{base}/checkpoint", rebuild_each_batch=each_batch)
+        return SM.maintain_model(rows, *statics, f"{base}/model", f"{base}/{checkpoint}")
 
     run_in_two_waves(spark, sf0001, "raw_tracks", start)
-    model = SM.refresh_model(spark, f"{base}/model", *statics)
-    full = W.load_warehouse(spark, sf0001, f"{base}/full")
-    for name in MODEL_TABLES:
-        got, want = (sorted(map(tuple, getattr(m.model(), name).collect()), key=repr) for m in (model, full))
-        assert got == want, name
+    assert_same_model(SM.StreamedModel(spark, f"{base}/model"), W.load_warehouse(spark, sf0001, f"{base}/full"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        read_source(spark, sf0001, "raw_tracks").limit(1).write.parquet(f"{base}/more")
+        start(f"{base}/more", "new checkpoint").awaitTermination()
+
+
+def test_late_rows_revise_what_follows_from_them_and_nothing_else(spark, sf0001):
+    """A late row gives a pair an earlier id, another an earlier spelling; rows of other tracks aren't written again."""
+    columns = "src_pos spotify_track_id track_name artist_name album_name spotify_album_id release_date genre_name playlist_name playlist_id_1".split()
+    schema = read_source(spark, sf0001, "raw_tracks").schema
+    given = [
+        [(10, "T9", "Sun", "Burna", "Sun", "A1", "2020", "rap", None, "P1"), (11, "T9", "Sun", "Kofi", "Sun", "A1", "2020", "rap", None, "P1"), (12, "T3", "Moon", "Zed", "M", "A2", "2021", "jazz", None, "P1")],
+        [(5, "T1", "Sun", "Burna", "Older", "A0", "1999", "pop", None, "P2"), (6, None, "Sun", "KOFI", None, None, None, None, None, "P2")],
+        [(20, "T4", "Rain", "Zed", "M", "A2", "2021", None, None, "P2")],
+        [(4, "T1", "Sun", "Kofi", None, None, None, None, None, "P404")],
+    ]
+    statics = [
+        spark.createDataFrame(rows, read_source(spark, sf0001, name).schema)
+        for name, rows in (("raw_playlists", []), ("raw_artist_nationalities", []), ("countries", []))
+    ]
+    playlists = spark.createDataFrame([(i, f"P{i}", f"list {i}") for i in (1, 2)], "src_pos long, spotify_playlist_id string, playlist_name string")
+    statics[0] = statics[0].unionByName(playlists, allowMissingColumns=True)
+    statics[1] = statics[1].unionByName(spark.createDataFrame([(0, "kofi", "Ghanaian")], "src_pos long, artist_name string, nationality string"))
+    statics[2] = statics[2].unionByName(spark.createDataFrame([(0, "Ghana", "Ghanaian", "GH")], "src_pos long, country_name string, nationality string, country_code string"))
+    base, seen = tempfile.mkdtemp(prefix="curatio-stream-late-"), []
+    for batch, rows in enumerate(given):
+        tracks = spark.createDataFrame([tuple(dict(zip(columns, r, strict=True)).get(f.name) for f in schema) for r in rows], schema)
+        for _ in range(2):  # each micro-batch is replayed once
+            SM.apply_batch(SM.StreamedModel(spark, f"{base}/model", batch), tracks, *statics)
+        seen.append(tracks)
+        full = W.load_full(W.ModelStore(spark, f"{base}/full{batch}"), dict(zip(W.MODEL_SOURCES, (reduce(DataFrame.union, seen), *statics), strict=True)))
+        assert_same_model(SM.StreamedModel(spark, f"{base}/model"), full)
+    for table in ("tracks", "playlist_tracks", "track_genres", "artist_tracks"):
+        written = spark.read.parquet(f"{base}/model/{table}")
+        assert {r.batch for r in written.filter("canonical_track_id = 'T3'").collect()} == {0}
