@@ -37,6 +37,14 @@ def numbered(df: DataFrame) -> DataFrame:
     return stored(df.select("*", F.monotonically_increasing_id().alias("_row")))
 
 
+def row_key(doc_id: str, text: str) -> Column:
+    """What tells a row apart for joins with itself: its id (``doc``) and a hash of its text.
+
+    Different texts under one id or without an id stay apart; rows that share both may share results.
+    """
+    return F.struct(name(doc_id).alias("doc"), F.xxhash64(name(text).cast("string")).alias("hash"))
+
+
 def without(df: DataFrame, *taken: str) -> list[str]:
     """The columns of ``df`` whose names do not clash with ``taken``, whatever their case."""
     lower = {t.lower() for t in taken}

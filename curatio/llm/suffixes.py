@@ -6,6 +6,9 @@ under it are brought together and their suffixes sorted.  A scan of the suffix a
 common-prefix lengths, keeping open intervals on a stack, yields the groups of suffixes that
 share a prefix; a group whose members are preceded by different bytes is a maximal repeat, and
 all its occurrences are returned.
+
+A short string found in very many places would bring them all into one task.  The windows filed
+under it are told apart by the whole string they span instead, and dealt out by its hash.
 """
 
 from __future__ import annotations
@@ -18,13 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curatio.llm.frames import name, stored
-from curatio.llm.words import _BYTE_VALUES, hash_words, mix, run_hashes, slices, sliding, text_bytes
+from curatio.llm.frames import name, row_key, stored
+from curatio.llm.words import _BYTE_VALUES, hash_words, joined, mix, run_hashes, slices, sliding, text_bytes
 
 #: Bytes of the short strings that file a window (less for short windows).
 GRAM = 64
 #: Passage bytes sorted at once; all passages of an entry are always sorted together.
 SORTED_BYTES = 1 << 20
+#: Passages under one entry above which its windows are dealt out one by one.
+CROWDED = 1000
 
 
 def passages(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -129,17 +134,49 @@ def maximal_repeats(text: np.ndarray, first: np.ndarray, windows: np.ndarray, le
     return starts[order[kept[found]]], lengths[found], sizes[found]
 
 
+class Dealer:
+    """Deals out the windows of crowded entries by their own hash.
+
+    Of equal windows a task sends two; it knows that all further ones repeat and returns them in runs.
+    """
+
+    def __init__(self, length: int):
+        self.length = length
+        self.seen: dict[int, int] = {}
+
+    def deal(self, data: np.ndarray, start: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For the passages from byte ``start`` on: passage, window and number of windows of each row (0 for a window of
+        its own, negative for a run that is known to repeat), and two hashes of the first window."""
+        size = windows + self.length - 1
+        at = np.cumsum(size) - size
+        text = data[np.repeat(start - at, size) + np.arange(size.sum())]
+        begun = np.cumsum(windows) - windows
+        own, place = np.repeat(np.arange(len(windows)), windows), np.arange(windows.sum()) - np.repeat(begun, windows)
+        one, other = (sliding(v[text], self.length, joined)[at[own] + place] for v in (_BYTE_VALUES, mix(_BYTE_VALUES)))
+        values, kind, counts = np.unique(one, return_inverse=True, return_counts=True)
+        before = np.array([self.seen.get(v, 0) for v in values.tolist()], np.int64)
+        self.seen.update(zip(values.tolist(), (before + counts).tolist(), strict=True))
+        order = np.argsort(kind, kind="stable")
+        nth = np.empty(len(kind), np.int64)
+        nth[order] = np.arange(len(kind)) - np.repeat(np.cumsum(counts) - counts, counts)
+        known = before[kind] + nth >= 2
+        follows = known & np.insert(known[:-1], 0, False) & (place > 0)
+        rows = np.flatnonzero(~follows)
+        return own[rows], place[rows], np.where(known[rows], -np.diff(np.append(rows, len(known))), 0), one[rows], other[rows]
+
+
 def passage_bytes(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all passages, joined, and their offsets."""
     return text_bytes(rows.column("passage").cast(pa.large_binary()).view(pa.large_string()))
 
 
 def find_repeats(docs: DataFrame, length: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Occurrences of maximal repeats of ``length`` bytes or more: document (``id``), first byte, length and number of occurrences.
+    """Occurrences of maximal repeats of ``length`` bytes or more: row (``id``), first byte, length and number of occurrences.
 
-    Repeats are cut where their passages end, so a long one comes in overlapping parts.
+    Repeats are cut where their passages end, so a long one comes in overlapping parts.  For those of crowded entries
+    the number is the least that is known.
     """
-    source = docs.select(name(doc_id).alias("id"), name(text).cast("string").alias("body"))
+    source = docs.select(row_key(doc_id, text).alias("id"), name(text).cast("string").alias("body"))
     filed = StructType([source.schema["id"], *StructType.fromDDL("first int, windows int, entry long, twice boolean").fields])
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,19 +186,27 @@ def find_repeats(docs: DataFrame, length: int, doc_id: str = "doc_id", text: str
             yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(own)), *map(pa.array, columns)], names=filed.names)
 
     entries = stored(source.mapInArrow(file, filed))
-    repeated = entries.groupBy("entry").agg(F.count("*").alias("runs"), F.max("twice").alias("twice")).filter("runs > 1 or twice").select("entry")
-    wanted = entries.join(repeated, "entry").groupBy("id").agg(*(F.collect_list(c).alias(c) for c in ("first", "windows", "entry")))
+    repeated = entries.groupBy("entry").agg(F.count("*").alias("runs"), F.max("twice").alias("twice")).filter("runs > 1 or twice").select("entry", (F.col("runs") > CROWDED).alias("crowded"))
+    wanted = entries.join(repeated, "entry").groupBy("id").agg(*(F.collect_list(c).alias(c) for c in ("first", "windows", "entry", "crowded")))
     cut_out = StructType([source.schema["id"], *StructType.fromDDL("first int, windows int, entry long, passage binary").fields])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        dealer = Dealer(length)
         for batch in slices(batches, "body"):
             data, at = text_bytes(batch.column("body"))
-            first, windows, entry = (batch.column(c).flatten() for c in ("first", "windows", "entry"))
+            first, windows, entry, crowded = (batch.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("first", "windows", "entry", "crowded"))
             row = np.repeat(np.arange(len(batch)), batch.column("first").value_lengths().to_numpy())
-            start = at[row] + first.to_numpy()
+            start = at[row] + first
+            few, many = np.flatnonzero(~crowded), np.flatnonzero(crowded)
             raw = data.tobytes()
-            texts = [raw[i:j] for i, j in zip(start.tolist(), (start + windows.to_numpy() + length - 1).tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(row)), first, windows, entry, pa.array(texts, pa.binary())], names=cut_out.names)
+            texts = [raw[i:j] for i, j in zip(start[few].tolist(), (start + windows + length - 1)[few].tolist(), strict=True)]
+            rows = [(row[few], first[few], windows[few], entry[few], pa.array(texts, pa.binary()))]
+            if len(many):
+                own, place, count, one, other = dealer.deal(data, start[many], windows[many].astype(np.int64))
+                hashes = pa.FixedSizeBinaryArray.from_buffers(pa.binary(8), len(other), [None, pa.py_buffer(other)]).cast(pa.binary())
+                rows.append((row[many][own], (first[many][own] + place).astype(np.int32), count.astype(np.int32), one.view(np.int64), hashes))
+            for of, *columns in rows:
+                yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(of)), *map(pa.array, columns[:3]), columns[3]], names=cut_out.names)
 
     found = StructType([source.schema["id"], *StructType.fromDDL("first long, length long, occurrences long").fields])
 
@@ -169,8 +214,30 @@ def find_repeats(docs: DataFrame, length: int, doc_id: str = "doc_id", text: str
         held: list[pa.RecordBatch] = []
         size = 0
 
-        def sort_held() -> pa.RecordBatch:
-            rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        def sort_held() -> Iterator[pa.RecordBatch]:
+            table = pa.Table.from_batches(held)
+            # with offsets of 64 bits the passages stay in one piece, however many there are
+            table = table.set_column(4, "passage", table.column("passage").cast(pa.large_binary()))
+            rows = table.combine_chunks().to_batches()[0]
+            windows = rows.column("windows").to_numpy()
+            dealt = rows.filter(pa.array(windows <= 0))
+            yield from filter(len, (equal_windows(dealt), repeats(rows.filter(pa.array(windows > 0)))))
+
+        def equal_windows(rows: pa.RecordBatch) -> pa.RecordBatch:
+            """Windows that were dealt out by their hashes and met an equal one, and the runs known to repeat."""
+            data, _ = passage_bytes(rows)
+            windows = rows.column("windows").to_numpy().astype(np.int64)
+            both = np.stack([rows.column("entry").to_numpy().view(np.uint64), np.frombuffer(data.tobytes(), np.uint64)], axis=1)
+            single = np.flatnonzero(windows == 0)
+            copies = np.full(len(rows), 3)
+            if len(single):
+                _, which, counts = np.unique(both[single], axis=0, return_inverse=True, return_counts=True)
+                copies[single] = counts[which.ravel()]
+            row = np.flatnonzero(copies > 1)
+            lengths = np.maximum(-windows[row], 1) + length - 1
+            return pa.RecordBatch.from_arrays([rows.column("id").take(pa.array(row)), *map(pa.array, (rows.column("first").to_numpy()[row].astype(np.int64), lengths, copies[row]))], names=found.names)
+
+        def repeats(rows: pa.RecordBatch) -> pa.RecordBatch:
             data, at = passage_bytes(rows)
             entry = rows.column("entry").to_numpy().view(np.uint64)
             # equal passages form one group as they are; one of each goes into the suffix array, next to the different ones
@@ -199,14 +266,14 @@ def find_repeats(docs: DataFrame, length: int, doc_id: str = "doc_id", text: str
                 if size + weight[i] - weight[begun] >= SORTED_BYTES and (i > 0 or entry[0] != last):
                     if i > begun:
                         held.append(batch.slice(begun, i - begun))
-                    yield sort_held()
+                    yield from sort_held()
                     held, size, begun = [], 0, i
             if begun < len(entry):
                 held.append(batch.slice(begun))
                 size += weight[-1] - weight[begun]
                 last = entry[-1]
         if held:
-            yield sort_held()
+            yield from sort_held()
 
     return source.join(wanted, "id").mapInArrow(cut, cut_out).repartition("entry").sortWithinPartitions("entry").mapInArrow(scan, found)
 
@@ -215,10 +282,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, doc_id: str = "doc_id", t
     """For each row its id, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``, the UTF-8 bytes that
     no repeated string of ``length`` bytes covers.
 
-    A null text is empty.  Rows that share an id are cut alike.
+    A null text is empty.  Each row is cut by its own text, whether or not its id is null or shared.
     """
     marks = stored(find_repeats(docs, length, doc_id, text)).groupBy("id").agg(F.collect_list("first").alias("first"), F.collect_list("length").alias("length"))
-    source = docs.select(name(doc_id).alias("id"), name(text).cast("string").alias("body")).join(marks, "id", "left")
+    source = docs.select(row_key(doc_id, text).alias("id"), name(text).cast("string").alias("body")).join(marks, "id", "left")
     out = StructType([source.schema["id"], *StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept binary").fields])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,4 +305,4 @@ def remove_repeats(docs: DataFrame, length: int = 400, doc_id: str = "doc_id", t
             texts = pa.array([raw[i:j] for i, j in zip(kept[:-1].tolist(), kept[1:].tolist(), strict=True)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, (np.diff(at), np.diff(at) - np.diff(kept), spans)), texts], names=out.names)
 
-    return source.mapInArrow(cut, out).withColumnRenamed("id", doc_id)
+    return source.mapInArrow(cut, out).select(F.col("id.doc").alias(doc_id), *out.names[1:])

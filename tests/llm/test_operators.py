@@ -164,8 +164,9 @@ def test_repeated_word_windows_are_removed(docs, empty, share, monkeypatch):
     assert substrings.remove_repeats(empty, length).count() == 0
 
 
-@pytest.mark.parametrize("length", [40, 150])
-def test_repeated_bytes_are_removed(docs, empty, length):
+@pytest.mark.parametrize("length, crowded", [(40, suffixes.CROWDED), (150, suffixes.CROWDED), (40, 1), (150, 4)])
+def test_repeated_bytes_are_removed(docs, empty, length, crowded, monkeypatch):
+    monkeypatch.setattr(suffixes, "CROWDED", crowded)
     raw = {r[0]: (r[1] or "").encode() for r in rows()}
     seen = Counter(b[i : i + length] for b in raw.values() for i in range(len(b) - length + 1))
     got = by_id(suffixes.remove_repeats(docs, length))
@@ -180,6 +181,15 @@ def test_repeated_bytes_are_removed(docs, empty, length):
     assert suffixes.remove_repeats(empty, length).count() == 0
 
 
+@pytest.mark.parametrize("remove, kept", [(lambda d: substrings.remove_repeats(d, 9), "kept_text"), (lambda d: suffixes.remove_repeats(d, 40), "kept")])
+def test_null_and_shared_ids_are_cut_by_their_own_text(spark, remove, kept):
+    a, b, c = (prose(60, i) for i in range(50, 53))
+    given = [(None, a), (None, b), (1, a), (2, c), (2, "short"), (2, c), (None, None)]
+    left = remove(spark.createDataFrame(given, "doc_id long, text string")).collect()
+    texts = Counter((r.doc_id, r[kept] if isinstance(r[kept], str) else bytes(r[kept]).decode()) for r in left)
+    assert texts == Counter({(None, ""): 2, (None, b): 1, (1, ""): 1, (2, ""): 2, (2, "short"): 1})
+
+
 def test_languages_are_told_apart(spark, docs, empty):
     # made-up languages of different letters
     def text(letters, seed):
