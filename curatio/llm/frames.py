@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,6 +79,22 @@ def map_texts(
     return out.toDF(*kept, *made.names)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """Batches of about ``rows`` rows from ones sorted by ``key``, each with all rows of its keys."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if sum(map(len, held)) >= rows:
+            last = held[-1].column(key)[-1].as_py()
+            end = int(np.searchsorted(batch.column(key).to_numpy(), last, "right"))
+            if end < len(batch):
+                yield from pa.Table.from_batches([*held, batch.slice(0, end)]).combine_chunks().to_batches()
+                held, batch = [], batch.slice(end)
+        if len(batch):
+            held.append(batch)
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def held_out(doc_id: str, folds: int, fold: int) -> Column:
     """Whether a row belongs to the given fold, by the CRC-32 of its id's text."""
     return F.coalesce(F.crc32(name(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))

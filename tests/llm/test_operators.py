@@ -149,11 +149,10 @@ def test_fingerprints(docs, empty):
     assert simhash.drop_near_copies(empty).count() == 0
 
 
-@pytest.mark.parametrize("share", [substrings.COMMON_SHARE, -1.0])
-def test_repeated_word_windows_are_removed(docs, empty, share, monkeypatch):
-    if share < 0:  # deal out every window by itself, as for very common passages
-        texts = pa.array([r[1] for r in rows()], pa.string())
-        monkeypatch.setattr(substrings, "common_hashes", lambda d, length, *_: np.unique(substrings.windows(texts, length)[3]))
+@pytest.mark.parametrize("crowded, compared", [(substrings.CROWDED, substrings._COMPARED), (1, 1), (4, 3)])
+def test_repeated_word_windows_are_removed(docs, empty, crowded, compared, monkeypatch):
+    monkeypatch.setattr(substrings, "CROWDED", crowded)
+    monkeypatch.setattr(substrings, "_COMPARED", compared)
     length = 9
     split = {r[0]: words(r[1]) for r in rows()}
     seen = Counter(tuple(w[i : i + length]) for w in split.values() for i in range(len(w) - length + 1))
@@ -190,6 +189,16 @@ def test_null_and_shared_ids_are_cut_by_their_own_text(spark, remove, kept):
     assert texts == Counter({(None, ""): 2, (None, b): 1, (1, ""): 1, (2, ""): 2, (2, "short"): 1})
 
 
+def test_patterned_words_do_not_pass_for_equal(spark):
+    """Words in the pattern of Thue and Morse, of which polynomial hashes modulo a power of two are all alike."""
+    pattern = "a"
+    while len(pattern) < 2048:
+        pattern += pattern.translate(str.maketrans("ab", "ba"))
+    around = prose(34, 60)
+    data = [(0, f"{pattern} {around}"), (1, f"{pattern.translate(str.maketrans('ab', 'ba'))} {around}")]
+    assert {r.n_removed for r in substrings.remove_repeats(spark.createDataFrame(data, "doc_id long, text string"), 35).collect()} == {0}
+
+
 def test_languages_are_told_apart(spark, docs, empty):
     # made-up languages of different letters
     def text(letters, seed):
