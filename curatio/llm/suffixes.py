@@ -27,7 +27,7 @@ from curatio.llm.words import _BYTE_VALUES, hash_words, joined, mix, run_hashes,
 #: Bytes of the short strings that file a window (less for short windows).
 GRAM = 64
 #: Passage bytes sorted at once; all passages of an entry are always sorted together.
-SORTED_BYTES = 1 << 20
+SORTED_BYTES = 1 << 16
 #: Passages under one entry above which its windows are dealt out one by one.
 CROWDED = 1000
 
