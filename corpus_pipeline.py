@@ -7,13 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from curatio.llm import exact, jobs, mixing, pieces, simhash, toxicity
-from curatio.llm.frames import stored
+from curatio.llm.frames import set_aside, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the machine learned from the labelled ones does not call toxic."""
-    scored = toxicity.score_toxicity(docs.withColumnRenamed("score", "_score"), jobs.toxicity_machine(spark, sf_dir))
-    return scored.filter("score < 0.5").drop("score").withColumnRenamed("_score", "score")
+    rows, back = set_aside(docs, "score")
+    return back(toxicity.score_toxicity(rows, jobs.toxicity_machine(spark, sf_dir)).filter("score < 0.5"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curatio.llm.frames import name, numbered, stored
+from curatio.llm.frames import name, numbered, set_aside, stored
 
 BUCKET_ENTRIES = 1 << 14
 
@@ -77,6 +77,7 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", buc
 
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each distinct text, that of the largest id; ids may be null or repeated."""
-    rows = numbered(docs)
+    rows, back = set_aside(docs, "_row")
+    rows = numbered(rows)
     stay = find_copies(rows, doc_id, text, carry=["_row"]).filter("kept").groupBy("text_sha256").agg(F.min("_row").alias("_row"))
-    return rows.join(stay.select("_row"), "_row", "left_semi").drop("_row")
+    return back(rows.join(stay.select("_row"), "_row", "left_semi"))

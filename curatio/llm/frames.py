@@ -52,6 +52,18 @@ def without(df: DataFrame, *taken: str) -> list[str]:
     return [c for c in df.columns if c.lower() not in lower]
 
 
+def set_aside(df: DataFrame, *taken: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``df`` with other names for the columns that clash with ``taken``, and a function that gives a result the columns of ``df`` back."""
+    clear = set(without(df, *taken))
+    prefix = "_" * (1 + max((len(c) - len(c.lstrip("_")) for c in df.columns), default=0))
+    renamed = [c if c in clear else prefix + c for c in df.columns]
+
+    def back(out: DataFrame) -> DataFrame:
+        return out.select(*(name(r).alias(c) for r, c in zip(renamed, df.columns, strict=True)))
+
+    return df.toDF(*renamed), back
+
+
 def map_texts(
     docs: DataFrame,
     fields: str,

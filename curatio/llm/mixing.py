@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curatio.llm.frames import WORD, name, stored, without
+from curatio.llm.frames import WORD, name, set_aside, stored, without
 
 #: Up to so many sources (about 10 MB) the table of targets is sent to every task; beyond, it is joined by shuffling.
 MOST_SENT = 100_000
@@ -71,6 +71,6 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: every document as often as ``plan_mix`` takes it, with the columns of ``docs``."""
-    planned = plan_mix(docs, **options)
-    columns = [name(c) for c in without(docs, "size", "source_size", "target", "copies")]
-    return planned.filter("copies > 0").select(*columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")).drop("_copy")
+    rows, back = set_aside(docs, "size", "source_size", "target", "copies", "_of", "_copy")
+    planned = plan_mix(rows, **options).filter("copies > 0")
+    return back(planned.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))))

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curatio.llm.frames import map_texts, name, numbered, stored
+from curatio.llm.frames import map_texts, name, numbered, set_aside, stored
 from curatio.llm.links import components
 from curatio.llm.words import LOWER, SPACES, find_words, text_bytes
 
@@ -188,7 +188,8 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 4, distance: int = 4,
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, distance: int = 4, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of each group of near-duplicates, that of the smallest id; ids may be null or repeated."""
-    rows = numbered(docs)
+    rows, back = set_aside(docs, "_row")
+    rows = numbered(rows)
     grouped = group_near_copies(rows, shingle_words, distance, doc_id, text, [doc_id, "_row"])
     stay = grouped.filter(name(doc_id).eqNullSafe(F.col("component_id"))).groupBy("root").agg(F.min("_row").alias("_row"))
-    return rows.join(stay.select("_row"), "_row", "left_semi").drop("_row")
+    return back(rows.join(stay.select("_row"), "_row", "left_semi"))
