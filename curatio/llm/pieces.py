@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, lru_cache
 from math import inf
 
 import numpy as np
@@ -77,7 +77,7 @@ class Transducer:
         joined = "".join(sorted({a for piece in self.arcs for a in re.findall(r"(\w)(?=[^\w ])", piece)}))
         goes_on = rf"(?:\w++(?<=[{re.escape(joined)}])[^\w ]+)*" if joined else ""
         self.parts = re.compile("(?s:.+)" if spanning else rf" *(?=[^ ])[^\w ]*{goes_on}\w*| +")
-        self.follows = cache(self._follows)
+        self.follows = lru_cache(1 << 18)(self._follows)
         self.known: dict[str, bytes] = {}
 
     def __reduce__(self):

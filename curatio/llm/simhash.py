@@ -147,7 +147,7 @@ def buckets(fps: DataFrame, distance: int, limit: int = BUCKET_LIMIT) -> DataFra
             return out
         dealt = stored(dealt.join(crowded, ["mask", "value"], "left_semi").select("fp", "mask").distinct())
         masks = sorted({x for some in finer.values() for x in map(_ALL.__and__, some)})
-    # what still crowds agrees in almost all bits, so only a few thousand different fingerprints can share a bucket
+    # these agree in more than half of their bits; buckets that still crowd are compared as they are
     last = dealt.withColumn("value", F.col("fp").bitwiseAND(F.col("mask")))
     return out.unionAll(last.groupBy("mask", "value").agg(F.collect_list("fp").alias("fps")).select("fps"))
 
