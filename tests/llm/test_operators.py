@@ -109,6 +109,18 @@ def test_directory_splits_only_overfull_buckets(spark):
     assert max(held.values()) <= 8 and len({d for d, _ in held}) > 1
 
 
+def test_copies_are_found_through_the_index_alone(spark, monkeypatch):
+    texts = spark.createDataFrame([(i, f"text {i % 40}", 7 if i % 40 < 3 else i % 40 << 57) for i in range(200)], "id long, body string, key long")
+    slots, _ = exact.directory(texts, 4)
+    index = exact.build_index(texts, slots).collect()
+    assert {(r.keep_id, r.group_size) for r in index} == {(160 + i, 5) for i in range(40)}
+    assert sorted(r.chain for r in index if r.key == 7) == [1, 2, 3]  # different texts under one hash
+    assert len({r.bucket for r in index}) > 4
+    lost = spark.createDataFrame([], "slot long, depth int")
+    monkeypatch.setattr(exact, "directory", lambda *_: (lost, exact.SLOT_BITS))
+    assert exact.find_copies(texts, "id", "body").count() == 0
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(1, 40)] + [(100, 7), (200, 201), (5, 5)]
     got = {r.node: r.root for r in links.components(spark.createDataFrame(chain, "a long, b long")).collect()}
