@@ -12,8 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curatio.functions.stats import every_dimension
-from curatio.functions.vocab import ALGORITHMIC, USER
+from curatio.functions.stats import every_dimension, safe_ratio
+from curatio.functions.vocab import AFRICAN, ALGORITHMIC, USER
 from curatio.operators.contingency import (
     DIM,
     INSUFFICIENT,
@@ -24,6 +24,8 @@ from curatio.operators.contingency import (
     per_dimension,
     prune_columns,
 )
+from curatio.operators.model import Model
+from curatio.operators.views import classify_playlists, flag_region
 
 INDEPENDENCE_MIN_TOTALS = {"nationality": 5, "genre": 5, "artist": 10}
 CONTRIBUTION_MIN_TOTALS = {"artist": 10}
@@ -126,3 +128,40 @@ def cohort_shares(cohort_long: DataFrame, top_n: int = 20) -> DataFrame:
 
 def cohort_share_range(shares: DataFrame) -> DataFrame:
     return shares.groupBy(DIM, "category").agg(F.min("share").alias("min_share"), F.max("share").alias("max_share"))
+
+
+def nationality_odds(model: Model) -> DataFrame:
+    """How much more often user playlists than algorithmic ones pick tracks of each African nationality, as odds ratios.
+
+    ``odds_ratio`` compares within release years and pools the years by Mantel and Haenszel, so a taste for newer music
+    does not count; ``crude_odds_ratio`` ignores the years.  Years without a track of the nationality add nothing to
+    either sum, so only the others are looked at.
+    """
+    cohort = classify_playlists(model.playlists).select("playlist_id", "playlist_type")
+    entries = (
+        model.playlist_tracks.select("playlist_id", "track_id").join(cohort, "playlist_id").groupBy("track_id")
+        .agg(F.count_if(F.col("playlist_type") == USER).alias("u"), F.count_if(F.col("playlist_type") == ALGORITHMIC).alias("v"))
+        .join(model.tracks.select("track_id", F.year("release_date").alias("year")), "track_id")
+    )
+    african = flag_region(model.nationalities).filter(F.col("is_african_nationality") == AFRICAN).select("nationality_id", "nationality")
+    of_track = (
+        model.artist_tracks.select("track_id", "artist_id")
+        .join(model.artist_nationalities.select("artist_id", "nationality_id"), "artist_id")
+        .join(african, "nationality_id").select("track_id", "nationality").distinct()
+    )
+    with_it = entries.join(of_track, "track_id").groupBy("nationality", "year").agg(F.sum("u").alias("a"), F.sum("v").alias("c"))
+    years = entries.groupBy(F.col("year").alias("of_year")).agg(F.sum("u").alias("users"), F.sum("v").alias("platform"))
+    tables = with_it.join(years, F.col("year").eqNullSafe(F.col("of_year")))
+    a, c = F.col("a").cast("double"), F.col("c").cast("double")
+    b, d, n = F.col("users") - a, F.col("platform") - c, F.col("users") + F.col("platform")
+    pooled = tables.groupBy("nationality").agg(
+        F.sum("a").alias("user_tracks"), F.sum("c").alias("algorithmic_tracks"), F.sum(a * d / n).alias("for_users"), F.sum(b * c / n).alias("against")
+    )
+    # one row: a bounded broadcast
+    whole = F.broadcast(years.agg(F.sum("users").alias("users"), F.sum("platform").alias("platform")))
+    favoured = F.col("user_tracks").cast("double") * (F.col("platform") - F.col("algorithmic_tracks"))
+    other = F.col("algorithmic_tracks").cast("double") * (F.col("users") - F.col("user_tracks"))
+    return pooled.join(whole).select(
+        "nationality", "user_tracks", "algorithmic_tracks",
+        safe_ratio(favoured, other).alias("crude_odds_ratio"), safe_ratio(F.col("for_users"), F.col("against")).alias("odds_ratio"),
+    )

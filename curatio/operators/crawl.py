@@ -8,7 +8,7 @@ read with a declared schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curatio.functions.text import blank_as_null
@@ -57,6 +57,29 @@ def search_extract_short(hits: DataFrame) -> DataFrame:
     return dedup_playlist_hits(hits).select("url", "name", "owner", "tracks_count")
 
 
+def playlist_history(pages: DataFrame) -> DataFrame:
+    """One row per playlist and version of its name, owner, size, followers and visibility, with the time it began and ended.
+
+    A field that a hit leaves out keeps its last known value.  Hits are first reduced to one row per playlist and
+    fetch time, so a playlist that many keywords find has no more rows than the crawl has fetch times.
+    """
+    fields = {
+        "name": "hit.name", "owner": "hit.owner.display_name", "tracks_count": "hit.tracks.total",
+        "saves_count": "hit.followers.total", "is_public": "hit.public",
+    }
+    hits = pages.select("fetched_at", "batch_no", "page_no", "keyword", F.posexplode("playlists.items").alias("position", "hit"))
+    hits = hits.filter(F.col("hit.id").isNotNull() & F.col("hit.name").isNotNull())
+    place = F.struct("batch_no", "page_no", "keyword", "position")
+    seen = hits.groupBy(F.col("hit.id").alias("playlist_id"), F.col("fetched_at").alias("valid_from")).agg(
+        *(F.max_by(F.col(c), F.when(F.col(c).isNotNull(), place)).alias(n) for n, c in fields.items())
+    )
+    in_time = Window.partitionBy("playlist_id").orderBy("valid_from")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = seen.select("playlist_id", "valid_from", F.struct(*(F.last(n, ignorenulls=True).over(so_far).alias(n) for n in fields)).alias("state"))
+    begun = states.withColumn("before", F.lag("state").over(in_time)).filter(~F.col("state").eqNullSafe(F.col("before")))
+    return begun.select("playlist_id", "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"), "state.*")
+
+
 def flatten_playlist_items(pages: DataFrame, with_artists: bool = False) -> DataFrame:
     """One row per item with a non-null track, all fetches kept (fetched_at is part of the key).
 

@@ -20,10 +20,12 @@ from curatio.operators import cohorts as K
 from curatio.operators import concentration as S
 from curatio.operators import contingency as X
 from curatio.operators import crawl as R
+from curatio.operators import influence as I
 from curatio.operators import ledger as L
 from curatio.operators import model as M
 from curatio.operators import permutation as T
 from curatio.operators import profile as P
+from curatio.operators import songs as N
 from curatio.operators import views as V
 from curatio.plans import warehouse as W
 from curatio.sources import store
@@ -74,6 +76,16 @@ def extract_playlist_search_short(spark: SparkSession, source_dir: str) -> DataF
     return _extract(spark, source_dir, out, "playlist_search_short", ["playlist_search_pages"])
 
 
+def playlist_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The versions of every playlist found by searches, stored once for the same pages."""
+    fp = store.fingerprint(spark, [source_path(source_dir, "playlist_search_pages")])
+    path = f"{store.workspace(spark)}/playlist-history-{fp}"
+    history = R.playlist_history(_src(spark, source_dir, "playlist_search_pages"))
+    if not store.exists(spark, f"{path}/_SUCCESS"):
+        history.write.mode("overwrite").parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
 def flatten_playlist_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.flatten_playlist_items(_src(spark, source_dir, "playlist_item_pages"))
 
@@ -130,6 +142,12 @@ def track_artist_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.track_artist_pairs(M.stage_tracks(_src(spark, source_dir, "raw_tracks")))
 
 
+def split_songs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The model tracks that are one song with others, so that exposure counts the song repeatedly."""
+    store.checkpoint_dir(spark)
+    return N.split_songs(M.stage_tracks(_src(spark, source_dir, "raw_tracks")))
+
+
 def match_playlists_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
     staged = M.stage_tracks(_src(spark, source_dir, "raw_tracks"))
     return M.match_playlists_by_name(staged, M.build_playlists(_src(spark, source_dir, "raw_playlists")))
@@ -525,6 +543,17 @@ def _blocks(spark: SparkSession) -> int:
     return max(8, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+def playlist_influence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Concentration and Gini of all user exposure with each playlist left out in turn."""
+    store.checkpoint_dir(spark)
+    return I.playlist_influence(_long(spark, source_dir), k=10)
+
+
+def audience_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's share of the followers that user playlists reach, beside its share of exposure."""
+    return I.audience_exposure(_long(spark, source_dir), _model(spark, source_dir).playlists)
+
+
 def matrix_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Playlist and category totals of the pruned matrix; with them, stored cells give every expected count."""
     return X.matrix_totals(X.contingency_table(_long(spark, source_dir)), "spotify_playlist_id")
@@ -581,6 +610,11 @@ def cohort_permutation_test(spark: SparkSession, source_dir: str) -> DataFrame:
     return T.cohort_permutation_test(_cohort_long(spark, source_dir), dimensions=DIMENSIONS)
 
 
+def cohort_nationality_odds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which African nationalities user playlists favour over algorithmic ones, among music of the same year."""
+    return K.nationality_odds(_model(spark, source_dir))
+
+
 def cohort_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     return K.cohort_shares(_cohort_long(spark, source_dir))
 

@@ -87,6 +87,11 @@ EXPECTED = {
         ("raw_artist_nationalities", "loaded", 2), ("raw_artist_nationalities", "unknown_nationality", 1), ("raw_artist_nationalities", "unknown_artist", 1),
     ],
     "artists_to_research": [("Zed", "unknown_nationality", 1, 2)],
+    # one playlist of a user is all there is
+    "playlist_influence": [(d, "P1", 0.0, 0.0) for d in ("nationality", "genre", "artist")],
+    # within 2020 every track has both; over all years 1 of 3 user entries and 1 of 2 platform entries has
+    "cohort_nationality_odds": [("Nigerian", 1, 1, 0.5, None), ("Ghanaian", 1, 1, 0.5, None)],
+    "split_songs": [],
     # one artist alone is both French and Nigerian
     "nationality_collaborations": [("French", "Ghanaian", 1, 1), ("French", "Nigerian", 1, 0), ("Ghanaian", "Nigerian", 1, 1)],
 }
