@@ -1,6 +1,6 @@
 """Language identification by rank-order n-gram profiles.
 
-A profile lists the most frequent n-grams (one to three letters, words padded by spaces) in
+A profile lists the most frequent n-grams (one to three UTF-8 bytes, words padded by spaces) in
 order.  A text's profile is compared with each language's by the out-of-place distance: the sum
 over its n-grams of how far their ranks are apart, or of the longest distance where the
 language lacks one.  The nearest language wins.
