@@ -37,11 +37,11 @@ def per_dimension(values: Mapping[str, object]) -> Column:
     return expr
 
 
-def prune_columns(cells: DataFrame, col: str, min_totals: Mapping[str, int] | None) -> DataFrame:
-    """Keep cells of columns whose total (per dimension) is at least the dimension's threshold."""
+def prune_columns(cells: DataFrame, col: str, min_totals: Mapping[str, int] | None, count: str = "n") -> DataFrame:
+    """Keep cells of columns whose total of ``count`` (per dimension) is at least the dimension's threshold."""
     if not min_totals:
         return cells
-    totals = cells.groupBy(DIM, col).agg(F.sum("n").alias("_c"))
+    totals = cells.groupBy(DIM, col).agg(F.sum(count).alias("_c"))
     kept = totals.filter(F.col("_c") >= per_dimension(min_totals)).select(DIM, col)
     return cells.join(kept, [DIM, col], "left_semi")
 
@@ -130,8 +130,10 @@ def decision(p: Column, reject: str, alpha: float = 0.05) -> Column:
 
 def contingency_table(long: DataFrame, min_totals: Mapping[str, int] = HETEROGENEITY_MIN_TOTALS) -> DataFrame:
     """Sparse playlist x category counts after pruning categories below the dimension's threshold."""
-    cells = cells_of(long, "spotify_playlist_id")
-    return prune_columns(cells, "category", min_totals).select(DIM, "spotify_playlist_id", "category", "n")
+    counted = long.filter(F.col("spotify_playlist_id").isNotNull() & F.col("category").isNotNull())
+    # rows that were pruned by category lie together by category, so that summing them to cells moves none again
+    kept = prune_columns(counted.select(DIM, "spotify_playlist_id", "category", "track_count"), "category", min_totals, "track_count")
+    return cells_of(kept, "spotify_playlist_id").select(DIM, "spotify_playlist_id", "category", "n")
 
 
 def chi2_homogeneity(long: DataFrame, min_expected: float = 1.0, dimensions: Sequence[str] | None = None) -> DataFrame:
