@@ -89,6 +89,15 @@ def stage_tracks(raw_tracks: DataFrame, order: Sequence[str] = SRC_ORDER) -> Dat
     return attach_canonical_ids(clean, track_keys(clean, order))
 
 
+def link_columns(clean: DataFrame, order: Sequence[str] = SRC_ORDER) -> DataFrame:
+    """What canonical ids are attached to in a load: the row's place, names, playlist, genres and date.
+
+    Albums don't depend on canonical ids, so an album name is only kept where it breaks the length rule.
+    """
+    needed = dict.fromkeys([*order, "track_name", "artist_name", "playlist_id_1", "genre_name", "release_day", "is_single"])
+    return clean.select(*needed, F.when(F.length("album_name") > MAX_NAME_LENGTH, F.col("album_name")).alias("album_name"))
+
+
 def canonical_track_ids(staged: DataFrame) -> DataFrame:
     return staged.select("src_pos", "canonical_track_id")
 

@@ -4,7 +4,8 @@ Storage layout under a model folder ``root``:
   <table>/        the eleven model tables (Parquet), plus ``track_keys`` (the
                   canonical id of each (track_name, artist_name) pair)
   rejects/        raw track rows that break a rule, with the reason
-  _staged/b=<n>/  cleaned raw rows of a batch with canonical ids (cuts lineage)
+  _staged/b=<n>/  cleaned raw rows of a batch with canonical ids, without the
+                  columns that only albums need (cuts lineage)
   _batches/<n>    marker file of each committed batch
   _complete       marker file written when a full load has finished
 
@@ -77,7 +78,7 @@ class ModelStore:
         return self.spark.read.schema(self._schemas[table]).parquet(self.path(table))
 
     def staged(self) -> DataFrame:
-        """The cleaned raw rows of a full load with their canonical track ids."""
+        """The cleaned raw rows of a full load with their canonical track ids (columns as in ``link_columns``)."""
         return self.spark.read.parquet(self.path(f"_staged/b={FULL_LOAD}"))
 
     def max_id(self, table: str, id_col: str) -> int:
@@ -159,42 +160,35 @@ def load_batch(
     spark = ms.spark
     names = ["track_name", "artist_name"]
     clean = M.clean_tracks(rows)
-    batch_keys = M.track_keys(clean, order)
+    new_keys = M.track_keys(clean, order)
     if ms.has("track_keys"):
-        # the file listing is taken here, so the keys appended below are not read back by this batch
-        existing = ms.read("track_keys")
-        new_keys = batch_keys.join(existing.select(*names), names, "left_anti")
-        all_keys = existing.select(*names, "canonical_track_id").unionByName(new_keys)
-        # keys this batch brings; after a stop half way some may already be stored with its number
-        fresh = existing.filter(F.col("loaded_in") == batch_no).select(*names).unionByName(new_keys.select(*names))
-    else:
-        new_keys, all_keys, fresh = batch_keys, batch_keys, batch_keys.select(*names)
-    resolved = M.attach_canonical_ids(clean, all_keys)
+        new_keys = new_keys.join(ms.read("track_keys").select(*names), names, "left_anti")
+    new_keys.withColumn("loaded_in", F.lit(batch_no).cast("long")).write.mode("append").parquet(ms.path("track_keys"))
+    known = ms.read("track_keys")
+    all_keys = known.select(*names, "canonical_track_id")
+    resolved = M.attach_canonical_ids(M.link_columns(clean, order), all_keys)
     unresolved_root = ms.path("_unresolved")
     if batch_no != FULL_LOAD and store.exists(spark, unresolved_root):
         waiting = spark.read.parquet(unresolved_root).filter(F.col("b") < batch_no).drop("b")
-        relinked = waiting.join(fresh, names, "left_semi")
+        # keys that this batch brings, also those stored by a run of it that stopped half way
+        relinked = waiting.join(known.filter(F.col("loaded_in") == batch_no).select(*names), names, "left_semi")
         resolved = resolved.unionByName(M.attach_canonical_ids(relinked, all_keys))
     staged_path = ms.path(f"_staged/b={batch_no}")
-    in_parallel(
-        [
-            lambda: new_keys.withColumn("loaded_in", F.lit(batch_no).cast("long")).write.mode("append").parquet(ms.path("track_keys")),
-            lambda: resolved.write.mode("overwrite").parquet(staged_path),
-        ]
-    )
+    resolved.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.schema(resolved.schema).parquet(staged_path)
 
+    # albums, artists and genres of relinked rows came with the batch of those rows
     entities = {
         "tracks": M.build_tracks(staged, order),
-        "albums": M.build_albums(staged, order),
-        "artists": M.build_artists(staged, order),
-        "genres": M.build_genres(staged),
+        "albums": M.build_albums(clean, order),
+        "artists": M.build_artists(clean, order),
+        "genres": M.build_genres(clean),
     }
     bridges = {
         "artist_tracks": lambda: M.bridge_artist_tracks(M.track_artist_pairs(staged), ms.read("artists")),
         "playlist_tracks": lambda: M.bridge_playlist_tracks(staged, ms.read("playlists")),
         "track_genres": lambda: M.bridge_track_genres(staged),
-        "album_playlist": lambda: M.bridge_album_playlist(staged, ms.read("playlists")),
+        "album_playlist": lambda: M.bridge_album_playlist(clean, ms.read("playlists")),
     }
     if raw_artist_nationalities is not None:
         bridges["artist_nationalities"] = lambda: M.bridge_artist_nationalities(
@@ -259,13 +253,16 @@ def load_warehouse_from_crawl(spark: SparkSession, source_dir: str, root: str) -
     Search hits stand for the raw playlists, the items of each page's latest fetch for the raw tracks; "first" is what
     was fetched first (``CRAWL_ORDER``).
     """
+    ms = ModelStore(spark, root)
     item_pages, lookups = (read_source(spark, source_dir, n) for n in ("playlist_item_pages", "artist_lookups"))
+    # several tables are built from these rows, so they are put together once
+    R.crawled_tracks(item_pages, lookups).write.mode("overwrite").parquet(ms.path("_crawled"))
     src = {
         "raw_playlists": R.crawled_playlists(read_source(spark, source_dir, "playlist_search_pages")),
-        "raw_tracks": R.crawled_tracks(item_pages, lookups),
+        "raw_tracks": ms.read("_crawled"),
         **{n: read_source(spark, source_dir, n) for n in ("raw_artist_nationalities", "countries")},
     }
-    return load_full(ModelStore(spark, root), src, R.CRAWL_ORDER, R.HIT_ORDER)
+    return load_full(ms, src, R.CRAWL_ORDER, R.HIT_ORDER)
 
 
 def load_batches_incremental(

@@ -33,3 +33,9 @@ def test_contingency_table_moves_cells_once(spark, unbroadcast):
     table = X.contingency_table(long)
     assert [tuple(r) for r in table.collect()] == [("genre", "p1", "jazz", 5)]
     assert not [keys for keys in moves(table) if "spotify_playlist_id" in keys]
+
+
+def test_load_links_only_needed_columns(spark):
+    raw = spark.createDataFrame([], SOURCE_SCHEMAS["raw_tracks"])
+    linked = M.link_columns(M.clean_tracks(raw))
+    assert set(linked.columns) == {"src_pos", "track_name", "artist_name", "playlist_id_1", "genre_name", "release_day", "is_single", "album_name"}
