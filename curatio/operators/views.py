@@ -11,6 +11,8 @@ equal counting the fact rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -148,7 +150,8 @@ def _track_artist_rows(model: Model) -> DataFrame:
 
 
 def _memberships(model: Model, playlists: DataFrame) -> DataFrame:
-    return playlists.join(model.playlist_tracks.select("playlist_id", "track_id"), "playlist_id")
+    """(playlist_id, track_id) of the given playlists; what else is known of a playlist is joined to the counts, which are fewer."""
+    return playlists.select("playlist_id").join(model.playlist_tracks.select("playlist_id", "track_id"), "playlist_id")
 
 
 def _share_of_playlist(df: DataFrame, rows_col: str = "_rows") -> DataFrame:
@@ -160,16 +163,20 @@ def _share_of_playlist(df: DataFrame, rows_col: str = "_rows") -> DataFrame:
 # ---------------------------------------------------------------- distributions
 
 
-def _nationality_distribution(model: Model, playlists: DataFrame, extra: list[str], african_only: bool, codes) -> DataFrame:
+def _nationality_counts(model: Model, playlists: DataFrame, african_only: bool, codes) -> DataFrame:
     return (
         _memberships(model, playlists)
         .join(_nationality_weights(model, african_only, codes), "track_id")
         .groupBy("playlist_id", "nationality")
-        .agg(F.sum("w").alias("track_count"), *[F.first(c).alias(c) for c in ["spotify_playlist_id", "playlist_name", *extra]])
-        .select(*extra, "spotify_playlist_id", "playlist_name", "nationality", "track_count")
+        .agg(F.sum("w").alias("track_count"))
     )
 
 
+def _nationality_distribution(model: Model, playlists: DataFrame, extra: list[str], african_only: bool, codes) -> DataFrame:
+    counts = _nationality_counts(model, playlists, african_only, codes)
+    return counts.join(playlists, "playlist_id").select(*extra, "spotify_playlist_id", "playlist_name", "nationality", "track_count")
+
+
 def nationality_distribution(model: Model, platform: str = PLATFORM_OWNER, codes=AFRICAN_CODES) -> DataFrame:
     """Per user playlist and nationality (null kept as a group), the number of exposure fact rows."""
     pl = user_curated_playlists(model.playlists, platform).select(*PLAYLIST_COLS)
@@ -182,20 +189,20 @@ def cohort_nationality_distribution(model: Model, platform: str = PLATFORM_OWNER
     return _nationality_distribution(model, pl, ["playlist_type"], True, codes)
 
 
-def _genre_groups(model: Model, playlists: DataFrame, extra: list[str], allowed, with_date: bool) -> DataFrame:
+def _genre_counts(model: Model, playlists: DataFrame, allowed, with_date: bool = False) -> DataFrame:
     genres = model.track_genres.filter(F.col("genre_name").isin(list(allowed))).select("track_id", "genre_name")
     rows = _memberships(model, playlists).join(_track_artist_rows(model), "track_id").join(genres, "track_id")
     keys = ["playlist_id", "genre_name"]
     if with_date:
         rows = rows.join(model.tracks.select("track_id", "release_date"), "track_id")
         keys.append("release_date")
-    grouped = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("track_count"),
-        F.sum("a").alias("_rows"),
-        *[F.first(c).alias(c) for c in ["spotify_playlist_id", "playlist_name", *extra]],
-    )
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("track_count"), F.sum("a").alias("_rows"))
+
+
+def _genre_groups(model: Model, playlists: DataFrame, extra: list[str], allowed, with_date: bool) -> DataFrame:
     out = [*extra, "spotify_playlist_id", "playlist_name", "genre_name"] + (["release_date"] if with_date else [])
-    return _share_of_playlist(grouped).select(*out, "track_count", "proportion")
+    shares = _share_of_playlist(_genre_counts(model, playlists, allowed, with_date))
+    return shares.join(playlists, "playlist_id").select(*out, "track_count", "proportion")
 
 
 def genre_distribution(model: Model, allowed=ALLOWED_GENRES, platform: str = PLATFORM_OWNER) -> DataFrame:
@@ -214,18 +221,18 @@ def cohort_genre_distribution(model: Model, allowed=ALLOWED_GENRES, platform: st
     return _genre_groups(model, pl, ["playlist_type"], allowed, with_date=False)
 
 
-def _artist_groups(model: Model, playlists: DataFrame, extra: list[str]) -> DataFrame:
-    grouped = (
+def _artist_counts(model: Model, playlists: DataFrame) -> DataFrame:
+    return (
         _memberships(model, playlists)
         .join(_artist_weights(model), "track_id")
         .groupBy("playlist_id", "artist_name")
-        .agg(
-            F.count(F.lit(1)).alias("track_count"),
-            F.sum("w").alias("_rows"),
-            *[F.first(c).alias(c) for c in ["spotify_playlist_id", "playlist_name", *extra]],
-        )
+        .agg(F.count(F.lit(1)).alias("track_count"), F.sum("w").alias("_rows"))
     )
-    return _share_of_playlist(grouped).select(*extra, "spotify_playlist_id", "playlist_name", "artist_name", "track_count", "proportion")
+
+
+def _artist_groups(model: Model, playlists: DataFrame, extra: list[str]) -> DataFrame:
+    shares = _share_of_playlist(_artist_counts(model, playlists))
+    return shares.join(playlists, "playlist_id").select(*extra, "spotify_playlist_id", "playlist_name", "artist_name", "track_count", "proportion")
 
 
 def artist_exposure(model: Model, platform: str = PLATFORM_OWNER) -> DataFrame:
@@ -239,37 +246,29 @@ def cohort_artist_exposure(model: Model, platform: str = PLATFORM_OWNER) -> Data
     return _artist_groups(model, pl, ["playlist_type"])
 
 
-def _long(nat: DataFrame, gen: DataFrame, art: DataFrame, extra: list[str]) -> DataFrame:
-    cols = [*extra, "dimension", "spotify_playlist_id", "playlist_name", "category", "track_count"]
-    parts = [
-        nat.select("*", F.lit("nationality").alias("dimension"), F.col("nationality").alias("category")),
-        gen.select("*", F.lit("genre").alias("dimension"), F.col("genre_name").alias("category")),
-        art.select("*", F.lit("artist").alias("dimension"), F.col("artist_name").alias("category")),
-    ]
-    out = parts[0].select(*cols)
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*cols))
-    return out
+def _long(model: Model, playlists: DataFrame, extra: list[str], african_only: bool, allowed, codes) -> DataFrame:
+    """The counts of the three distributions as one table; the playlists' names are joined to it once."""
+    counts = {
+        "nationality": _nationality_counts(model, playlists, african_only, codes).withColumnRenamed("nationality", "category"),
+        "genre": _genre_counts(model, playlists, allowed).withColumnRenamed("genre_name", "category"),
+        "artist": _artist_counts(model, playlists).withColumnRenamed("artist_name", "category"),
+    }
+    parts = [df.select("playlist_id", F.lit(d).alias("dimension"), "category", "track_count") for d, df in counts.items()]
+    return reduce(DataFrame.unionByName, parts).join(playlists, "playlist_id").select(
+        *extra, "dimension", "spotify_playlist_id", "playlist_name", "category", "track_count"
+    )
 
 
 def exposure_long(model: Model, allowed=ALLOWED_GENRES, platform: str = PLATFORM_OWNER, codes=AFRICAN_CODES) -> DataFrame:
     """(dimension, spotify_playlist_id, playlist_name, category, track_count) over user playlists."""
-    return _long(
-        nationality_distribution(model, platform, codes),
-        genre_distribution(model, allowed, platform),
-        artist_exposure(model, platform),
-        [],
-    )
+    pl = user_curated_playlists(model.playlists, platform).select(*PLAYLIST_COLS)
+    return _long(model, pl, [], False, allowed, codes)
 
 
 def cohort_exposure(model: Model, allowed=ALLOWED_GENRES, platform: str = PLATFORM_OWNER, codes=AFRICAN_CODES) -> DataFrame:
     """The long form over both cohorts, with playlist_type (nationality: African only)."""
-    return _long(
-        cohort_nationality_distribution(model, platform, codes),
-        cohort_genre_distribution(model, allowed, platform),
-        cohort_artist_exposure(model, platform),
-        ["playlist_type"],
-    )
+    pl = classify_playlists(model.playlists, platform).select(*PLAYLIST_COLS, "playlist_type")
+    return _long(model, pl, ["playlist_type"], True, allowed, codes)
 
 
 VIEW_BUILDERS = {

@@ -35,6 +35,29 @@ def test_contingency_table_moves_cells_once(spark, unbroadcast):
     assert not [keys for keys in moves(table) if "spotify_playlist_id" in keys]
 
 
+def test_exposure_is_counted_without_playlist_names(spark, unbroadcast):
+    tables = {
+        "playlists": ("playlist_id long, spotify_playlist_id string, playlist_name string, playlist_owner string", [(1, "p1", "Mine", "ann")]),
+        "tracks": ("track_id long", [(1,)]),
+        "artists": ("artist_id long, artist_name string", [(1, "Ada")]),
+        "nationalities": ("nationality_id long, nationality string, country_code string", [(1, "Nigerian", "NG")]),
+        "playlist_tracks": ("playlist_id long, track_id long", [(1, 1)]),
+        "artist_tracks": ("artist_id long, track_id long", [(1, 1)]),
+        "track_genres": ("track_id long, genre_name string", [(1, "afrobeats")]),
+        "artist_nationalities": ("artist_id long, nationality_id long", [(1, 1)]),
+        "albums": ("album_id long", []),
+        "genres": ("genre_id long", []),
+        "album_playlist": ("album_id long", []),
+    }
+    long = V.exposure_long(M.Model({t: spark.createDataFrame(rows, schema) for t, (schema, rows) in tables.items()}))
+    assert sorted(map(tuple, long.collect())) == [
+        ("artist", "p1", "Mine", "Ada", 1), ("genre", "p1", "Mine", "afrobeats", 1), ("nationality", "p1", "Mine", "Nigerian", 1),
+    ]
+    plan = long._jdf.queryExecution().optimizedPlan().toString()
+    counted = [line for line in plan.splitlines() if "Aggregate [playlist_id" in line]
+    assert counted and not [line for line in counted if "playlist_name" in line]
+
+
 def test_load_links_only_needed_columns(spark):
     raw = spark.createDataFrame([], SOURCE_SCHEMAS["raw_tracks"])
     linked = M.link_columns(M.clean_tracks(raw))
