@@ -19,11 +19,25 @@ DIM, PL = "dimension", "spotify_playlist_id"
 BLOCKS = 64
 
 
+def _stated(long: DataFrame) -> DataFrame:
+    """(dimension, playlist, category, n): exposure with a known category, as it is listed.
+
+    Rows are summed to cells only after a join by a part of their key, which has brought them together already.
+    """
+    return long.filter(F.col("category").isNotNull()).select(DIM, PL, "category", F.col("track_count").alias("n"))
+
+
 def _cells(long: DataFrame) -> DataFrame:
     """(dimension, playlist, category, n): exposure with a known category."""
     return long.filter(F.col("category").isNotNull()).groupBy(DIM, PL, "category").agg(F.sum("track_count").alias("n"))
 
 
+def _numbered(stated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``stated`` with a number in place of each playlist id, which later steps move many times; and (number, id)."""
+    ids = stated.select(F.col(PL).alias("id")).distinct().withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    return stated.join(ids, F.col(PL).eqNullSafe(F.col("id"))).select(DIM, F.col("number").alias(PL), "category", "n"), ids
+
+
 def running_totals(df: DataFrame, group: Sequence[str], by: str, sums: Sequence[str]) -> DataFrame:
     """``df`` with each column of ``sums`` added up over the rows of the group up to this value of ``by`` (unique, not negative).
 
@@ -89,9 +103,10 @@ def _differences_without(changed: DataFrame, totals: DataFrame) -> DataFrame:
 
 def playlist_influence(long: DataFrame, k: int = 10) -> DataFrame:
     """Concentration ratio and Gini coefficient of all exposure with each playlist left out in turn; 0 when nothing else is left."""
-    cells = _cells(long)
-    totals = cells.groupBy(DIM, "category").agg(F.sum("n").alias("total")).checkpoint()
-    changed = cells.join(totals, [DIM, "category"]).select(DIM, PL, "category", "total", "n", (F.col("total") - F.col("n")).alias("rest")).checkpoint()
+    stated, ids = _numbered(_stated(long))
+    totals = _stated(long).groupBy(DIM, "category").agg(F.sum("n").alias("total")).checkpoint()
+    cells = stated.join(totals, [DIM, "category"]).groupBy(DIM, "category", PL).agg(F.first("total").alias("total"), F.sum("n").alias("n"))
+    changed = cells.select(DIM, PL, "category", "total", "n", (F.col("total") - F.col("n")).alias("rest")).checkpoint()
     up = running_totals(
         totals.groupBy(DIM, F.col("total").alias("x")).agg(F.count("*").alias("f")).select("*", F.col("f").alias("f_to"), (F.col("x") * F.col("f")).alias("fx_to")),
         [DIM], "x", ["f_to", "fx_to"],
@@ -106,7 +121,8 @@ def playlist_influence(long: DataFrame, k: int = 10) -> DataFrame:
     return (
         left.join(_top_without(changed, totals, k), [DIM, PL])
         .join(_differences_without(changed, totals), [DIM, PL], "left")
-        .select(DIM, PL, F.coalesce(safe_ratio(F.col("top"), rest), F.lit(0.0)).alias("cr_without"), F.coalesce(gini, F.lit(0.0)).alias("gini_without"))
+        .join(ids, F.col(PL) == F.col("number"))
+        .select(DIM, F.col("id").alias(PL), F.coalesce(safe_ratio(F.col("top"), rest), F.lit(0.0)).alias("cr_without"), F.coalesce(gini, F.lit(0.0)).alias("gini_without"))
     )
 
 
