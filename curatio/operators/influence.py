@@ -27,11 +27,6 @@ def _stated(long: DataFrame) -> DataFrame:
     return long.filter(F.col("category").isNotNull()).select(DIM, PL, "category", F.col("track_count").alias("n"))
 
 
-def _cells(long: DataFrame) -> DataFrame:
-    """(dimension, playlist, category, n): exposure with a known category."""
-    return long.filter(F.col("category").isNotNull()).groupBy(DIM, PL, "category").agg(F.sum("track_count").alias("n"))
-
-
 def _numbered(stated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``stated`` with a number in place of each playlist id, which later steps move many times; and (number, id)."""
     ids = stated.select(F.col(PL).alias("id")).distinct().withColumn("number", F.monotonically_increasing_id()).checkpoint()
@@ -128,10 +123,11 @@ def playlist_influence(long: DataFrame, k: int = 10) -> DataFrame:
 
 def audience_exposure(long: DataFrame, playlists: DataFrame) -> DataFrame:
     """Each category's share of exposure, and of the followers reached: a playlist's followers are split over its categories by exposure."""
-    cells = _cells(long)
+    stated = _stated(long)
     followers = playlists.select(PL, F.coalesce("number_of_followers", F.lit(0)).alias("followers"))
-    reach = cells.groupBy(DIM, PL).agg(F.sum("n").alias("size")).join(followers, PL).select(DIM, PL, (F.col("followers") / F.col("size")).alias("each"))
-    shared = cells.join(reach, [DIM, PL]).groupBy(DIM, "category").agg(
+    reach = stated.groupBy(DIM, PL).agg(F.sum("n").alias("size")).join(followers, PL).select(DIM, PL, (F.col("followers") / F.col("size")).alias("each"))
+    cells = stated.join(reach, [DIM, PL]).groupBy(DIM, PL, "category").agg(F.sum("n").alias("n"), F.first("each").alias("each"))
+    shared = cells.groupBy(DIM, "category").agg(
         F.count("*").alias("playlists"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("each")).alias("reached")
     )
     # one row per dimension: a bounded broadcast

@@ -35,6 +35,13 @@ def test_contingency_table_moves_cells_once(spark, unbroadcast):
     assert not [keys for keys in moves(table) if "spotify_playlist_id" in keys]
 
 
+def test_audience_exposure_moves_cells_once(spark, unbroadcast):
+    long = spark.createDataFrame([("genre", "p1", "Mix", "jazz", 2), ("genre", "p1", "Mix", "jazz", 1), ("genre", "p1", "Mix", "pop", 1)], LONG)
+    shares = I.audience_exposure(long, spark.createDataFrame([("p1", 10)], "spotify_playlist_id string, number_of_followers long"))
+    assert sorted(map(tuple, shares.collect())) == [("genre", "jazz", 1, 0.75, 0.75), ("genre", "pop", 1, 0.25, 0.25)]
+    assert not [keys for keys in moves(shares) if "spotify_playlist_id" in keys and "category" in keys]
+
+
 def test_exposure_is_counted_without_playlist_names(spark, unbroadcast):
     tables = {
         "playlists": ("playlist_id long, spotify_playlist_id string, playlist_name string, playlist_owner string", [(1, "p1", "Mine", "ann")]),
