@@ -59,8 +59,27 @@ def permuted(places: np.ndarray, deals: np.ndarray, size: int) -> np.ndarray:
     return out.reshape(places.shape)
 
 
+def packed(deals: np.ndarray) -> bytes:
+    """Ascending numbers from 0 on as their distances, a byte each; a zero byte moves on by 255 and names no number."""
+    gaps = np.diff(deals, prepend=-1)
+    skips = (gaps - 1) // 255
+    out = np.zeros(len(gaps) + skips.sum(), np.uint8)
+    out[np.cumsum(skips + 1) - 1] = gaps - 255 * skips
+    return out.tobytes()
+
+
+def unpacked(lists: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all packed lists in one array, and where each list starts and the last one ends."""
+    lengths = np.fromiter(map(len, lists), np.int64, len(lists))
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    steps = np.frombuffer(b"".join(lists), np.uint8)
+    reached = np.concatenate([[0], np.cumsum(np.where(steps, steps, 255), dtype=np.int64)])
+    numbers = reached[1:] - np.repeat(reached[ends[:-1]], lengths) - 1
+    return np.concatenate([[0], np.cumsum(steps > 0)])[ends], numbers[steps > 0]
+
+
 def _deal(playlists: DataFrame, sizes: Mapping[str, tuple[int, int]], deals: int) -> DataFrame:
-    """(dimension, place, ...) with ``dealt``: the relabellings that put the playlist into the smaller cohort."""
+    """(dimension, place, ...) with ``dealt``: the relabellings that put the playlist into the smaller cohort; ``packed`` holds the same in fewer bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -73,9 +92,10 @@ def _deal(playlists: DataFrame, sizes: Mapping[str, tuple[int, int]], deals: int
                     smaller[named == dimension] = permuted(places[named == dimension], np.arange(deals), size) < cohort
                 at = np.concatenate([[0], np.cumsum(smaller.sum(axis=1))]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(at), pa.array(np.nonzero(smaller)[1].astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "dealt"])
+                short = pa.array([packed(np.flatnonzero(row)) for row in smaller], pa.binary())
+                yield pa.RecordBatch.from_arrays([*batch.columns, lists, short], names=[*batch.schema.names, "dealt", "packed"])
 
-    return playlists.mapInArrow(run, f"{DIM} string, spotify_playlist_id string, total double, place long, dealt array<int>")
+    return playlists.mapInArrow(run, f"{DIM} string, spotify_playlist_id string, total double, place long, dealt array<int>, packed binary")
 
 
 def _terms(part: np.ndarray, whole: float, sums: np.ndarray, total: float) -> np.ndarray:
@@ -97,8 +117,10 @@ def cohort_permutation_test(
     A dimension in which a cohort has no exposure gets nulls and the status for insufficient data.
     """
     observed = js_divergence(cohort_long, min_totals, dimensions=dimensions).select(DIM, "js", "status")
-    stated = cohort_long.filter(F.col("category").isNotNull()).groupBy(DIM, "playlist_type", "spotify_playlist_id", "category")
-    cells = prune_columns(stated.agg(F.sum("track_count").cast("double").alias("n")).filter("n > 0"), "category", min_totals).checkpoint()
+    stated = cohort_long.filter(F.col("category").isNotNull()).select(DIM, "playlist_type", "spotify_playlist_id", "category", "track_count")
+    # pruning brings the rows of a category together, so summing them to cells moves none again
+    kept = prune_columns(stated, "category", min_totals, "track_count").groupBy(DIM, "playlist_type", "spotify_playlist_id", "category")
+    cells = kept.agg(F.sum("track_count").cast("double").alias("n")).filter("n > 0").checkpoint()
     units = cells.groupBy(DIM, "playlist_type", "spotify_playlist_id").agg(F.sum("n").alias("total"))
     counted = units.groupBy(DIM).agg(
         F.count("*").alias("n_playlists"), F.count_if(F.col("playlist_type") == USER).alias(USER), F.count_if(F.col("playlist_type") == ALGORITHMIC).alias(ALGORITHMIC),
@@ -134,8 +156,7 @@ def cohort_permutation_test(
         current, part = None, np.zeros(deals)
         for batch in batches:
             keys = zip(*(batch.column(c).to_pylist() for c in (DIM, "category", "pieces", "whole")), strict=True)
-            lists = batch.column("dealt")
-            at, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
+            at, flat = unpacked(batch.column("packed").to_pylist())
             for i, (key, n) in enumerate(zip(keys, batch.column("n").to_numpy(), strict=True)):
                 if key != current:
                     if current:
@@ -149,10 +170,10 @@ def cohort_permutation_test(
         yield from _rows([*made, *((d, None, None, s) for d, s in scores.items())])
 
     counts = cells.groupBy(DIM, "category").agg(F.sum("n").alias("whole"), F.ceil(F.count("*") / CELLS_PER_TASK).cast("int").alias("pieces"))
-    spread = cells.join(counts, [DIM, "category"]).join(dealt.select(DIM, "spotify_playlist_id", "dealt"), [DIM, "spotify_playlist_id"])
+    spread = cells.join(counts, [DIM, "category"]).join(dealt.select(DIM, "spotify_playlist_id", "packed"), [DIM, "spotify_playlist_id"])
     spread = spread.withColumn("piece", F.pmod(F.xxhash64("spotify_playlist_id"), F.col("pieces")))
     ordered = spread.repartition(DIM, "category", "piece").sortWithinPartitions(DIM, "category", "piece")
-    scored = ordered.select(DIM, "category", "pieces", "whole", "n", "dealt").mapInArrow(score, f"{DIM} string, category string, whole double, deal int, value double").checkpoint()
+    scored = ordered.select(DIM, "category", "pieces", "whole", "n", "packed").mapInArrow(score, f"{DIM} string, category string, whole double, deal int, value double").checkpoint()
 
     part = scored.filter("category is not null").groupBy(DIM, "category", "whole", "deal").agg(F.sum("value").alias("part"))
     cohort = cells.sparkSession.createDataFrame([(d, i, float(s), float(totals[d])) for d, x in sums.items() for i, s in enumerate(x)], f"{DIM} string, deal int, smaller double, total double")

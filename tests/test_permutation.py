@@ -62,3 +62,12 @@ def test_each_relabelling_is_a_permutation(size):
     if size == 7:  # any two places are equally likely to be dealt together
         pairs = Counter(tuple(sorted(np.flatnonzero(d < 2))) for d in permutation.permuted(np.arange(7), np.arange(21_000), 7).T)
         assert len(pairs) == 21 and max(abs(n - 1000) for n in pairs.values()) < 160
+
+
+def test_packed_lists_are_short_and_come_back():
+    lists = [np.array([0, 1, 255, 256, 1999]), np.array([], int), np.array([510]), np.arange(2000)]
+    short = [permutation.packed(x) for x in lists]
+    assert [len(x) for x in short] == [11, 0, 3, 2000]
+    at, flat = permutation.unpacked(short)
+    assert [flat[a:b].tolist() for a, b in zip(at, at[1:])] == [x.tolist() for x in lists]
+    assert [x.tolist() for x in permutation.unpacked([])] == [[0], []]
