@@ -192,6 +192,13 @@ def test_repeated_bytes_are_removed(docs, empty, length, crowded, monkeypatch):
     assert suffixes.remove_repeats(empty, length).count() == 0
 
 
+def test_texts_that_share_a_phrase_only_are_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "CROWDED", 4)
+    phrase = prose(30, 70)[:120]
+    source = spark.createDataFrame([(i, f"{prose(90, 100 + i)} {phrase} {prose(90, 200 + i)}") for i in range(30)], "id long, body string")
+    assert suffixes.cut_passages(source, 400).count() == 0
+
+
 @pytest.mark.parametrize("remove, kept", [(lambda d: substrings.remove_repeats(d, 9), "kept_text"), (lambda d: suffixes.remove_repeats(d, 40), "kept")])
 def test_null_and_shared_ids_are_cut_by_their_own_text(spark, remove, kept):
     a, b, c = (prose(60, i) for i in range(50, 53))
