@@ -68,14 +68,13 @@ def clean_tracks(raw_tracks: DataFrame) -> DataFrame:
     )
 
 
-def track_keys(clean: DataFrame, order: Sequence[str] = SRC_ORDER) -> DataFrame:
-    """(track_name, artist_name) -> the first non-null spotify_track_id of that exact pair."""
+def track_keys(clean: DataFrame, order: Sequence[str] = SRC_ORDER, *also: str) -> DataFrame:
+    """(track_name, artist_name) -> the first non-null spotify_track_id of that exact pair, with ``also`` from the same row."""
     keyed = clean.filter(
         F.col("track_name").isNotNull() & F.col("artist_name").isNotNull() & F.col("spotify_track_id").isNotNull()
     )
-    return keyed.groupBy("track_name", "artist_name").agg(
-        F.min_by("spotify_track_id", order_key(order)).alias("canonical_track_id")
-    )
+    firsts = keyed.groupBy("track_name", "artist_name").agg(first_by(order, "spotify_track_id", *also).alias("f"))
+    return firsts.select("track_name", "artist_name", F.col("f.spotify_track_id").alias("canonical_track_id"), *[f"f.{c}" for c in also])
 
 
 def attach_canonical_ids(clean: DataFrame, keys: DataFrame) -> DataFrame:
@@ -119,16 +118,17 @@ def build_playlists(raw_playlists: DataFrame, order: Sequence[str] = SRC_ORDER)
     )
 
 
-def build_tracks(staged: DataFrame, order: Sequence[str] = SRC_ORDER) -> DataFrame:
+def build_tracks(staged: DataFrame, order: Sequence[str] = SRC_ORDER, *also: str) -> DataFrame:
     return (
         staged.filter(F.col("canonical_track_id").isNotNull())
         .groupBy("canonical_track_id")
-        .agg(first_by(order, "track_name", "release_day", "is_single").alias("f"))
+        .agg(first_by(order, "track_name", "release_day", "is_single", *also).alias("f"))
         .select(
             "canonical_track_id",
             F.col("f.track_name").alias("track_name"),
             F.col("f.release_day").alias("release_date"),
             F.col("f.is_single").alias("is_single"),
+            *[f"f.{c}" for c in also],
         )
     )
 
@@ -137,21 +137,22 @@ def album_rows(staged: DataFrame) -> DataFrame:
     return staged.filter(F.col("album_name").isNotNull() & F.col("spotify_album_id").isNotNull())
 
 
-def build_albums(staged: DataFrame, order: Sequence[str] = SRC_ORDER) -> DataFrame:
+def build_albums(staged: DataFrame, order: Sequence[str] = SRC_ORDER, *also: str) -> DataFrame:
     return (
         album_rows(staged)
         .groupBy("spotify_album_id")
-        .agg(first_by(order, "album_name", "release_day").alias("f"))
-        .select("spotify_album_id", F.col("f.album_name").alias("album_name"), F.col("f.release_day").alias("release_date"))
+        .agg(first_by(order, "album_name", "release_day", *also).alias("f"))
+        .select("spotify_album_id", F.col("f.album_name").alias("album_name"), F.col("f.release_day").alias("release_date"), *[f"f.{c}" for c in also])
     )
 
 
-def build_artists(staged: DataFrame, order: Sequence[str] = SRC_ORDER) -> DataFrame:
+def build_artists(staged: DataFrame, order: Sequence[str] = SRC_ORDER, *also: str) -> DataFrame:
     return (
         staged.filter(F.col("artist_name").isNotNull())
         .withColumn("name_key", name_key("artist_name"))
         .groupBy("name_key")
-        .agg(F.min_by("artist_name", order_key(order)).alias("artist_name"))
+        .agg(first_by(order, "artist_name", *also).alias("f"))
+        .select("name_key", "f.artist_name", *[f"f.{c}" for c in also])
     )
 
 
@@ -165,8 +166,12 @@ def build_nationalities(countries: DataFrame) -> DataFrame:
     )
 
 
+def genres_met(staged: DataFrame, *also: str) -> DataFrame:
+    return staged.select(F.explode(genre_tokens(F.col("genre_name"))).alias("genre_name"), *also)
+
+
 def build_genres(staged: DataFrame) -> DataFrame:
-    return staged.select(F.explode(genre_tokens(F.col("genre_name"))).alias("genre_name")).distinct()
+    return genres_met(staged).distinct()
 
 
 # ---------------------------------------------------------------- bridges
@@ -177,24 +182,34 @@ def bridge_artist_tracks(pairs: DataFrame, artists: DataFrame) -> DataFrame:
     return pairs.join(artists.select("artist_name"), "artist_name", "left_semi").select("canonical_track_id", "artist_name")
 
 
-def bridge_playlist_tracks(staged: DataFrame, playlists: DataFrame) -> DataFrame:
-    linked = staged.filter(F.col("canonical_track_id").isNotNull()).select(
-        F.col("playlist_id_1").alias("spotify_playlist_id"), "canonical_track_id"
+def in_playlists(linked: DataFrame, playlists: DataFrame) -> DataFrame:
+    return linked.join(playlists.select("spotify_playlist_id"), "spotify_playlist_id", "left_semi")
+
+
+def playlist_track_links(staged: DataFrame, *also: str) -> DataFrame:
+    return staged.filter(F.col("canonical_track_id").isNotNull()).select(
+        F.col("playlist_id_1").alias("spotify_playlist_id"), "canonical_track_id", *also
     )
-    return linked.join(playlists.select("spotify_playlist_id"), "spotify_playlist_id", "left_semi").distinct()
+
+
+def bridge_playlist_tracks(staged: DataFrame, playlists: DataFrame) -> DataFrame:
+    return in_playlists(playlist_track_links(staged), playlists).distinct()
+
+
+def track_genre_links(staged: DataFrame, *also: str) -> DataFrame:
+    return genres_met(staged.filter(F.col("canonical_track_id").isNotNull()), "canonical_track_id", *also)
 
 
 def bridge_track_genres(staged: DataFrame) -> DataFrame:
-    return (
-        staged.filter(F.col("canonical_track_id").isNotNull())
-        .select("canonical_track_id", F.explode(genre_tokens(F.col("genre_name"))).alias("genre_name"))
-        .distinct()
-    )
+    return track_genre_links(staged).select("canonical_track_id", "genre_name").distinct()
+
+
+def album_playlist_links(staged: DataFrame, *also: str) -> DataFrame:
+    return album_rows(staged).select("spotify_album_id", F.col("playlist_id_1").alias("spotify_playlist_id"), *also)
 
 
 def bridge_album_playlist(staged: DataFrame, playlists: DataFrame) -> DataFrame:
-    linked = album_rows(staged).select("spotify_album_id", F.col("playlist_id_1").alias("spotify_playlist_id"))
-    return linked.join(playlists.select("spotify_playlist_id"), "spotify_playlist_id", "left_semi").distinct()
+    return in_playlists(album_playlist_links(staged), playlists).distinct()
 
 
 def bridge_artist_nationalities(

@@ -4,8 +4,11 @@ Storage layout under a model folder ``root``:
   <table>/        the eleven model tables (Parquet), plus ``track_keys`` (the
                   canonical id of each (track_name, artist_name) pair)
   rejects/        raw track rows that break a rule, with the reason
-  _staged/b=<n>/  cleaned raw rows of a batch with canonical ids, without the
+  _staged/b=-1/   cleaned raw rows of a full load with canonical ids, without the
                   columns that only albums need (cuts lineage)
+  _inbox/         raw rows by batch, as the batches were when they were loaded
+  _unresolved/    rows by batch whose pair had no track id when the batch was loaded
+  _pending/       what each pending batch adds to each table
   _batches/<n>    marker file of each committed batch
   _complete       marker file written when a full load has finished
 
@@ -25,7 +28,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from curatio.operators import crawl as R
 from curatio.operators import model as M
@@ -112,11 +115,11 @@ class ModelStore:
         return store.exists(self.spark, f"{self.root}/_complete")
 
 
-def bridge_with_ids(ms: ModelStore, bridge: str, natural: DataFrame) -> DataFrame:
+def bridge_with_ids(ms: ModelStore, bridge: str, natural: DataFrame, *also: str) -> DataFrame:
     (e1, id1, b1, k1), (e2, id2, b2, k2) = BRIDGE_SIDES[bridge]
     left = ms.read(e1).select(F.col(k1).alias(b1), id1)
     right = ms.read(e2).select(F.col(k2).alias(b2), id2)
-    return natural.join(left, b1).join(right, b2).select(id1, id2, *M.BRIDGE_KEYS[bridge])
+    return natural.join(left, b1).join(right, b2).select(id1, id2, *M.BRIDGE_KEYS[bridge], *also)
 
 
 def in_parallel(tasks: Sequence[Callable[[], None]]) -> None:
@@ -141,43 +144,20 @@ def load_static(ms: ModelStore, raw_playlists: DataFrame, countries: DataFrame,
     )
 
 
-def load_batch(
-    ms: ModelStore,
-    batch_no: int,
-    rows: DataFrame,
-    raw_artist_nationalities: DataFrame | None,
-    order: Sequence[str],
-) -> None:
-    """Insert one batch of raw track rows into the model (static entities must be loaded).
-
-    A row whose (track_name, artist_name) pair has no track id yet is kept in
-    ``_unresolved``; when a later batch brings the pair's first id, those rows are
-    re-linked and staged with that batch, as a single load of all rows would link
-    them.  Only the unresolved rows are re-read, never the earlier batches.
-    Nationalities are linked for all artists at once, or not at all if
-    ``raw_artist_nationalities`` is None.
-    """
+def load_rows(ms: ModelStore, rows: DataFrame, raw_artist_nationalities: DataFrame, order: Sequence[str]) -> None:
+    """Insert all raw track rows into the model at once (static entities must be loaded)."""
     spark = ms.spark
     names = ["track_name", "artist_name"]
     clean = M.clean_tracks(rows)
     new_keys = M.track_keys(clean, order)
     if ms.has("track_keys"):
         new_keys = new_keys.join(ms.read("track_keys").select(*names), names, "left_anti")
-    new_keys.withColumn("loaded_in", F.lit(batch_no).cast("long")).write.mode("append").parquet(ms.path("track_keys"))
-    known = ms.read("track_keys")
-    all_keys = known.select(*names, "canonical_track_id")
-    resolved = M.attach_canonical_ids(M.link_columns(clean, order), all_keys)
-    unresolved_root = ms.path("_unresolved")
-    if batch_no != FULL_LOAD and store.exists(spark, unresolved_root):
-        waiting = spark.read.parquet(unresolved_root).filter(F.col("b") < batch_no).drop("b")
-        # keys that this batch brings, also those stored by a run of it that stopped half way
-        relinked = waiting.join(known.filter(F.col("loaded_in") == batch_no).select(*names), names, "left_semi")
-        resolved = resolved.unionByName(M.attach_canonical_ids(relinked, all_keys))
-    staged_path = ms.path(f"_staged/b={batch_no}")
+    new_keys.withColumn("loaded_in", F.lit(FULL_LOAD).cast("long")).write.mode("append").parquet(ms.path("track_keys"))
+    resolved = M.attach_canonical_ids(M.link_columns(clean, order), ms.read("track_keys").select(*names, "canonical_track_id"))
+    staged_path = ms.path(f"_staged/b={FULL_LOAD}")
     resolved.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.schema(resolved.schema).parquet(staged_path)
 
-    # albums, artists and genres of relinked rows came with the batch of those rows
     entities = {
         "tracks": M.build_tracks(staged, order),
         "albums": M.build_albums(clean, order),
@@ -189,42 +169,124 @@ def load_batch(
         "playlist_tracks": lambda: M.bridge_playlist_tracks(staged, ms.read("playlists")),
         "track_genres": lambda: M.bridge_track_genres(staged),
         "album_playlist": lambda: M.bridge_album_playlist(clean, ms.read("playlists")),
+        "artist_nationalities": lambda: M.bridge_artist_nationalities(raw_artist_nationalities, ms.read("artists"), ms.read("nationalities")),
     }
-    if raw_artist_nationalities is not None:
-        bridges["artist_nationalities"] = lambda: M.bridge_artist_nationalities(
-            raw_artist_nationalities, ms.read("artists"), ms.read("nationalities")
-        )
-
-    def append_bridge(name: str) -> None:
-        keyed = M.BRIDGE_KEYS[name]
-        natural = bridges[name]()
-        if ms.has(name):
-            natural = natural.join(ms.read(name).select(*keyed), keyed, "left_anti")
-        bridge_with_ids(ms, name, natural).write.mode("append").parquet(ms.path(name))
-
     # entity tables, then each bridge as soon as the entity tables it references are written
-    with ThreadPoolExecutor(max_workers=len(entities) + len(bridges) + 1) as pool:
+    with ThreadPoolExecutor(max_workers=len(entities) + len(bridges)) as pool:
         written = {t: pool.submit(ms.append_new, t, df, M.ENTITY_KEYS[t], ENTITY_IDS[t]) for t, df in entities.items()}
-        started = []
-        if batch_no != FULL_LOAD:
-            # relinked rows carry the number of their own, earlier batch
-            pending = staged.filter(
-                (F.col("batch_no") == batch_no) & F.col("canonical_track_id").isNull() & F.col("track_name").isNotNull() & F.col("artist_name").isNotNull()
-            ).drop("canonical_track_id")
-            started.append(pool.submit(lambda: pending.write.mode("overwrite").parquet(f"{unresolved_root}/b={batch_no}")))
 
         def after(deps: Sequence[str], name: str) -> None:
             for d in deps:
                 written[d].result()
-            append_bridge(name)
+            append_links(ms, name, bridges[name]())
 
-        for name in bridges:
-            deps = [side[0] for side in BRIDGE_SIDES[name] if side[0] in written]
-            started.append(pool.submit(after, deps, name))
+        started = [pool.submit(after, [side[0] for side in BRIDGE_SIDES[name] if side[0] in written], name) for name in bridges]
         for f in [*written.values(), *started]:
             f.result()
 
 
+def append_links(ms: ModelStore, bridge: str, natural: DataFrame) -> None:
+    """Append the links of ``natural`` that the bridge lacks."""
+    bridge_with_ids(ms, bridge, absent(ms, bridge, natural)).write.mode("append").parquet(ms.path(bridge))
+
+
+def absent(ms: ModelStore, table: str, rows: DataFrame) -> DataFrame:
+    """The rows whose natural key the table lacks."""
+    key = M.ENTITY_KEYS.get(table) or M.BRIDGE_KEYS[table]
+    return rows.join(ms.read(table).select(*key), key, "left_anti") if ms.has(table) else rows
+
+
+class PendingModel(ModelStore):
+    """A model as it will be once its pending batches are loaded.
+
+    What they add is worked out for all of them at once: each new row with the batch (``load``) that brings it.  So the
+    stored tables are looked through once a run, not once a batch, and a batch is loaded by appending its own rows.
+    """
+
+    def __init__(self, ms: ModelStore):
+        super().__init__(ms.spark, ms.root)
+        self.stored = ms
+        self.added: dict[str, DataFrame] = {}
+
+    def read(self, table: str) -> DataFrame:
+        if table not in self.added:
+            return self.stored.read(table)
+        new = self.added[table].drop("load")
+        return self.stored.read(table).unionByName(new) if self.stored.has(table) else new
+
+    def add(self, table: str, rows: DataFrame) -> None:
+        path = self.path(f"_pending/{table}")
+        rows.write.mode("overwrite").partitionBy("load").parquet(path)
+        self.added[table] = self.spark.read.schema(rows.schema).parquet(path)
+
+    def add_entities(self, table: str, rows: DataFrame) -> None:
+        new_id = F.monotonically_increasing_id() + F.lit(self.stored.max_id(table, ENTITY_IDS[table]) + 1)
+        self.add(table, absent(self.stored, table, rows).select(new_id.cast("long").alias(ENTITY_IDS[table]), *rows.columns))
+
+    def add_links(self, bridge: str, links: DataFrame) -> None:
+        """Add links, each with the first batch that brings it; a link may be given many times."""
+        key = M.BRIDGE_KEYS[bridge]
+        firsts = absent(self.stored, bridge, links.groupBy(*key).agg(F.min("load").alias("load")))
+        self.add(bridge, bridge_with_ids(self, bridge, firsts, "load"))
+
+    def append(self, table: str, batch_no: int) -> None:
+        """Append what a batch adds to a stored table."""
+        self.added[table].filter(F.col("load") == batch_no).drop("load").write.mode("append").parquet(self.path(table))
+
+
+def sort_out(ms: ModelStore, rows: DataFrame, done: set[int]) -> PendingModel:
+    """Work out what each pending batch adds to the model (static entities must be loaded).
+
+    A row takes effect with its own batch, or if its (track_name, artist_name) pair has no track id by then, with the
+    later batch that brings the pair's first id.  Rows that still wait for an id when their batch is loaded are kept in
+    ``_unresolved``, so a later run reads only those of earlier batches.
+    """
+    spark, order = ms.spark, M.BATCH_ORDER
+    names = ["track_name", "artist_name"]
+    pending = PendingModel(ms)
+    clean = M.clean_tracks(rows)
+    new_keys = M.track_keys(clean, order, "batch_no")
+    if ms.has("track_keys"):
+        new_keys = new_keys.join(ms.read("track_keys").select(*names), names, "left_anti")
+    pending.add("track_keys", new_keys.select(*names, "canonical_track_id", F.col("batch_no").cast("long").alias("loaded_in"), F.col("batch_no").alias("load")))
+    # keys of a batch that stopped half way are stored, but come with that batch all the same
+    since = F.when(~F.col("loaded_in").isin(sorted(done)), F.col("loaded_in").cast("int"))
+    keys = pending.read("track_keys").select(*names, "canonical_track_id", since.alias("since"))
+    linked = M.link_columns(clean, order)
+    resolved = M.attach_canonical_ids(linked, keys)
+    unresolved = ms.path("_unresolved")
+    if done and store.exists(spark, unresolved):
+        waiting = spark.read.schema(StructType(list(linked.schema)).add("b", IntegerType())).parquet(unresolved).filter(F.col("b").isin(sorted(done)))
+        resolved = resolved.unionByName(waiting.drop("b").join(keys.filter("since is not null"), names))
+    staged_path = ms.path("_pending/_staged")
+    resolved = resolved.select("*", F.greatest("batch_no", "since").alias("load")).drop("since")
+    resolved.write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.schema(resolved.schema).parquet(staged_path)
+    clean = clean.withColumn("load", F.col("batch_no"))
+
+    late = staged.filter("track_name is not null and artist_name is not null and (canonical_track_id is null or load > batch_no)")
+    late = late.filter(~F.col("batch_no").isin(sorted(done))).select(F.col("batch_no").alias("b"), *linked.columns)
+    in_parallel(
+        [
+            lambda: late.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("b").parquet(unresolved),
+            lambda: pending.add_entities("tracks", M.build_tracks(staged, ("load", *order), "load")),
+            lambda: pending.add_entities("albums", M.build_albums(clean, order, "load")),
+            lambda: pending.add_entities("artists", M.build_artists(clean, order, "load")),
+            lambda: pending.add_entities("genres", M.genres_met(clean, "load").groupBy("genre_name").agg(F.min("load").alias("load"))),
+        ]
+    )
+    credits = staged.filter("canonical_track_id is not null").select("canonical_track_id", "artist_name", "load")
+    in_parallel(
+        [
+            lambda: pending.add_links("artist_tracks", credits.join(pending.read("artists").select("artist_name"), "artist_name", "left_semi")),
+            lambda: pending.add_links("playlist_tracks", M.in_playlists(M.playlist_track_links(staged, "load"), ms.read("playlists"))),
+            lambda: pending.add_links("track_genres", M.track_genre_links(staged, "load")),
+            lambda: pending.add_links("album_playlist", M.in_playlists(M.album_playlist_links(clean, "load"), ms.read("playlists"))),
+        ]
+    )
+    return pending
+
+
 def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {name: read_source(spark, source_dir, name) for name in MODEL_SOURCES}
 
@@ -235,7 +297,7 @@ def load_full(
     """Load every raw row of ``src`` into the model of ``ms`` ('first' = lowest in ``order``); rejects too."""
     spark = ms.spark
     load_static(ms, src["raw_playlists"], src["countries"], playlist_order)
-    load_batch(ms, FULL_LOAD, src["raw_tracks"], src["raw_artist_nationalities"], order)
+    load_rows(ms, src["raw_tracks"], src["raw_artist_nationalities"], order)
     rejects = M.constraint_rejects(ms.staged(), ms.read("playlists"), ms.read("artists"), order)
     rejects.write.mode("overwrite").parquet(ms.path("rejects"))
     store.write_marker(spark, f"{ms.root}/_complete", "full load")
@@ -274,8 +336,8 @@ def load_batches_incremental(
     tables are written; a stop before that re-runs the batch, which adds only what
     is missing.  ``max_batches`` stops after that many batches (to resume later).
     Every run looks for batches not committed yet, also ones that arrived since the
-    last run, and splits their rows by batch_no into ``_inbox`` (one pass), so each
-    batch reads only its own rows.  Rows added to a committed batch are not loaded;
+    last run, keeps their rows by batch_no in ``_inbox`` and works out what each adds
+    (see :func:`sort_out`).  Rows added to a committed batch are not loaded;
     a warning names such batches.  The last batch of a run links the nationalities of
     all artists; a run that stops earlier leaves a batch to load, and so a next run to link them.
     """
@@ -299,9 +361,14 @@ def load_batches_incremental(
     pending.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_no").parquet(inbox)
     raw = spark.read.schema(src["raw_tracks"].schema).parquet(inbox).select(*src["raw_tracks"].columns)
     load_static(ms, src["raw_playlists"], src["countries"])
+    batches = sort_out(ms, raw.filter(F.col("batch_no").isin(todo)), done)
+    entities = [t for t in batches.added if t not in BRIDGE_SIDES]
     for b in todo:
-        nationality_rows = src["raw_artist_nationalities"] if b == todo[-1] else None
-        load_batch(ms, b, raw.filter(F.col("batch_no") == b), nationality_rows, M.BATCH_ORDER)
+        # entities before the bridges that reference them
+        for tables in (entities, [t for t in batches.added if t in BRIDGE_SIDES]):
+            in_parallel([lambda t=t: batches.append(t, b) for t in tables])
+        if b == todo[-1]:
+            append_links(ms, "artist_nationalities", M.bridge_artist_nationalities(src["raw_artist_nationalities"], ms.read("artists"), ms.read("nationalities")))
         ms.commit_batch(b)
     return ms
 

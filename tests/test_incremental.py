@@ -95,6 +95,34 @@ def test_stop_and_resume_equals_one_ordered_load(spark, source_dir):
         assert len(ids) == len(set(ids)) and min(ids) > 0
 
 
+def test_a_batch_that_stopped_half_way_is_finished(spark, source_dir, monkeypatch):
+    root = os.path.join(tempfile.mkdtemp(prefix="curatio-incremental-stopped-"), "model")
+    append = W.PendingModel.append
+
+    def stop(pending, table, batch_no):
+        if (table, batch_no) == ("playlist_tracks", 1):
+            raise RuntimeError("stopped")
+        append(pending, table, batch_no)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(W.PendingModel, "append", stop)
+        W.load_batches_incremental(spark, source_dir, root)
+    ms = W.load_batches_incremental(spark, source_dir, root)
+    assert ms.committed_batches() == {0, 1, 2}
+    want = expected_tables(spark, source_dir)
+    for table in M.MODEL_TABLES:
+        assert natural(ms, table) == natural(want, table), table
+
+
+def test_stored_links_are_looked_through_once_for_all_pending_batches(spark, source_dir, monkeypatch):
+    root = os.path.join(tempfile.mkdtemp(prefix="curatio-incremental-reads-"), "model")
+    W.load_batches_incremental(spark, source_dir, root, max_batches=1)
+    reads, read = [], W.ModelStore.read
+    monkeypatch.setattr(W.ModelStore, "read", lambda ms, table: reads.append(table) or read(ms, table))
+    W.load_batches_incremental(spark, source_dir, root)
+    assert [reads.count(t) for t in ("artist_tracks", "playlist_tracks", "track_genres", "album_playlist")] == [1] * 4
+
+
 def test_batches_that_arrive_later_are_loaded(spark, source_dir):
     folder = tempfile.mkdtemp(prefix="curatio-incremental-growing-")
     for name in SOURCE_SCHEMAS:
