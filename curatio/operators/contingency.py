@@ -59,21 +59,20 @@ def cells_of(long: DataFrame, row: str, col: str = "category") -> DataFrame:
 class Margins:
     """Row totals R, column totals C and per-dimension sizes of a sparse table.
 
-    ``rows`` also carries t = sum over the row's stored cells of n^2 / C, so that
-    sum_stored O^2/E = N * sum_rows t / R needs no per-cell join to the grand total.
+    With ``squares``, ``rows`` also carries t = sum over the row's stored cells of n^2 / C, so that
+    sum_stored O^2/E = N * sum_rows t / R needs no per-cell join to the grand total.  Without, the
+    totals need no join of the cells.
     """
 
-    def __init__(self, cells: DataFrame, row: str, col: str):
+    def __init__(self, cells: DataFrame, row: str, col: str, squares: bool = False):
         self.cells, self.row, self.col = cells, row, col
         self.cols = cells.groupBy(DIM, col).agg(F.sum("n").cast("double").alias("col_total"))
-        with_c = cells.join(self.cols, [DIM, col])
-        self.rows = with_c.groupBy(DIM, row).agg(
-            F.sum("n").cast("double").alias("row_total"),
-            F.sum(F.col("n").cast("double") * F.col("n") / F.col("col_total")).alias("_t"),
-        )
+        t = [F.sum(F.col("n").cast("double") * F.col("n") / F.col("col_total")).alias("_t")] if squares else []
+        counted = cells.join(self.cols, [DIM, col]) if squares else cells
+        self.rows = counted.groupBy(DIM, row).agg(F.sum("n").cast("double").alias("row_total"), *t)
         row_stats = self.rows.groupBy(DIM).agg(
             F.sum("row_total").alias("grand_total"), F.count(F.lit(1)).alias("n_rows"), F.min("row_total").alias("_min_r"),
-            F.sum(F.sqrt("row_total")).alias("_sum_sqrt_r"), F.sum(F.col("_t") / F.col("row_total")).alias("_q_per_n"),
+            F.sum(F.sqrt("row_total")).alias("_sum_sqrt_r"), *[F.sum(F.col("_t") / F.col("row_total")).alias("_q_per_n") for _ in t],
         )
         col_stats = self.cols.groupBy(DIM).agg(F.count(F.lit(1)).alias("n_cols"), F.min("col_total").alias("_min_c"))
         self.sizes = row_stats.join(col_stats, DIM)
@@ -103,7 +102,7 @@ class Margins:
 
 def chi2_statistics(cells: DataFrame, row: str, col: str = "category") -> DataFrame:
     """Per dimension: chi2 (corrected when dof is 1), dof, p_value, min_expected, n_rows, n_cols, grand_total, status."""
-    m = Margins(cells, row, col)
+    m = Margins(cells, row, col, squares=True)
     out = m.sizes.withColumn("_q", F.col("grand_total") * F.col("_q_per_n")).join(m.yates_two_by_two(), DIM, "left")
     ok = (F.col("n_rows") >= 2) & (F.col("n_cols") >= 2)
     dof = ((F.col("n_rows") - 1) * (F.col("n_cols") - 1)).cast("long")

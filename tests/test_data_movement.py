@@ -35,6 +35,13 @@ def test_contingency_table_moves_cells_once(spark, unbroadcast):
     assert not [keys for keys in moves(table) if "spotify_playlist_id" in keys]
 
 
+def test_residuals_need_one_join_of_the_cells_for_each_margin(spark, unbroadcast):
+    cells = spark.createDataFrame([("genre", p, c, 1) for p in "ab" for c in "xy"], "dimension string, spotify_playlist_id string, category string, n long")
+    plan = X.Margins(cells, "spotify_playlist_id", "category").rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+    assert {r.residual for r in X.stored_cell_residuals(cells, "spotify_playlist_id").collect()} == {0.0}
+
+
 def test_audience_exposure_moves_cells_once(spark, unbroadcast):
     long = spark.createDataFrame([("genre", "p1", "Mix", "jazz", 2), ("genre", "p1", "Mix", "jazz", 1), ("genre", "p1", "Mix", "pop", 1)], LONG)
     shares = I.audience_exposure(long, spark.createDataFrame([("p1", 10)], "spotify_playlist_id string, number_of_followers long"))
