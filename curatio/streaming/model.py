@@ -112,8 +112,13 @@ def _revise(ms: StreamedModel, table: str, affected: DataFrame, now: DataFrame)
     if was is None:
         ms.write(table, now.withColumn("present", F.lit(True)))
         return
-    changed = now.exceptAll(was.select(*now.columns)).withColumn("present", F.lit(True))
-    ms.write(table, changed.unionByName(was.join(now, key, "left_anti").select(*now.columns, F.lit(False).alias("present"))))
+    rest = [c for c in now.columns if c not in key]
+    row, none = F.struct(F.lit(True).alias("there"), *rest), F.lit(None)
+    # both sides meet in one grouping, so each is worked out once
+    sides = now.select(*key, row.alias("now"), none.alias("was")).unionByName(was.select(*key, none.alias("now"), row.alias("was")))
+    met = sides.groupBy(*key).agg(F.first("now", ignorenulls=True).alias("now"), F.first("was", ignorenulls=True).alias("was"))
+    changed = met.filter(~F.col("now").eqNullSafe(F.col("was"))).withColumn("row", F.coalesce("now", "was"))
+    ms.write(table, changed.select(*key, *[f"row.{c}" for c in rest], F.col("now").isNotNull().alias("present")))
 
 
 def apply_batch(ms: StreamedModel, raw_tracks: DataFrame, raw_playlists: DataFrame, raw_artist_nationalities: DataFrame, countries: DataFrame) -> None:
