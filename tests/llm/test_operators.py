@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -192,6 +193,19 @@ def test_repeated_bytes_are_removed(docs, empty, length, crowded, monkeypatch):
     assert suffixes.remove_repeats(empty, length).count() == 0
 
 
+def test_filing_a_large_batch_of_texts_takes_little_memory():
+    texts = [prose(600, i) for i in range(20)] * 100
+    batch = pa.RecordBatch.from_pydict({"id": range(len(texts)), "body": texts})
+    tracemalloc.start()
+    try:
+        filed = sum(int(windows.sum()) for _, (_, _, windows, _, _) in suffixes.file_texts(iter([batch]), 400))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert filed == sum(len(t.encode()) - 399 for t in texts)
+    assert batch.nbytes > 4 << 20 and peak < 100 << 20
+
+
 def test_texts_that_share_a_phrase_only_are_not_compared(spark, monkeypatch):
     monkeypatch.setattr(suffixes, "CROWDED", 4)
     phrase = prose(30, 70)[:120]
